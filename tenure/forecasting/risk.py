@@ -4,37 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenure.model.tables import Table
+from tenure.sources.scratch import materialize
 
 MODEL_QUALITY = Table("model_quality", "model string, measure string, value double", key=("model", "measure"))
 
-_HASHED_FEATURES = 2048
+_VOCABULARY_SIZE = 256
 _PENALTY = 1e-3
 
 
 def with_risk(rows: DataFrame, examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Add `risk` to rows: the probability of `label`, as learned from `examples`.
 
-    The examples are counted per combination of features in one pass, and the optimizer iterates
-    over those weighted counts only. Hashing gives unseen values a neutral weight. One featureless
+    The examples are counted per combination of features in one pass, and the solver iterates over
+    those weighted shares only. Rare and unseen values get no weight of their own. One featureless
     example of each class keeps the model defined when the history is empty or one-sided.
     """
-    cells = examples.groupBy(*features, F.col(label).cast("double").alias("label")).count()
-    prior = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
-    training = cells.sortWithinPartitions(*features, "label").unionByName(prior, allowMissingColumns=True)
-
-    hasher = FeatureHasher(
-        inputCols=list(features), categoricalCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
+    traits = F.expr("array(" + ", ".join(f"concat_ws('=', '{name}', string({name}))" for name in features) + ")")
+    prior = rows.sparkSession.sql("SELECT array('') AS traits, explode(array(0D, 1D)) AS label")
+    cells = materialize(
+        examples.select(traits.alias("traits"), F.col(label).cast("double").alias("label"))
+        .unionByName(prior)
+        .groupBy("traits")
+        .agg(F.avg("label").alias("label"), F.count("*").alias("count"))
+        .sortWithinPartitions("traits")
+    )
+    commonest = (
+        cells.select(F.explode("traits").alias("trait"), "count")
+        .groupBy("trait")
+        .sum("count")
+        .orderBy(F.desc("sum(count)"), "trait")
+        .take(_VOCABULARY_SIZE)
+    )
+    encoder = CountVectorizerModel.from_vocabulary([row.trait for row in commonest], "traits", "features")
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", predictionCol="risk", regParam=_PENALTY, tol=1e-2
     )
-    learner = LogisticRegression(weightCol="count", regParam=_PENALTY, standardization=False, tol=1e-5)
-    scored = learner.fit(hasher.transform(training)).transform(hasher.transform(rows))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    model = learner.fit(encoder.transform(cells))
+    return model.transform(encoder.transform(rows.withColumn("traits", traits))).select(*rows.columns, "risk")
 
 
 def risk_quality(scored: DataFrame, label: str) -> DataFrame:

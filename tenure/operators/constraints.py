@@ -29,6 +29,7 @@ from tenure.model.fields import Derived, Field, Kind
 from tenure.model.tables import WAREHOUSE_TABLES, WarehouseTable
 from tenure.operators.ordered import with_serial_ids
 from tenure.sources.scratch import materialize
+from tenure.sources.store import Snapshot
 
 KEY_COLUMNS = ("table_name", "column_name", "key_value")
 
@@ -130,13 +131,11 @@ def key_collisions(staged: DataFrame, tables: Mapping[WarehouseTable, DataFrame]
     )
 
 
-def apply_defaults(
-    staged: DataFrame, table: WarehouseTable, now: utc.Moment, stored: DataFrame | None = None
-) -> DataFrame:
+def apply_defaults(staged: DataFrame, table: WarehouseTable, now: utc.Moment, warehouse: Snapshot) -> DataFrame:
     """Type the staged objects bound for a table and fill the columns that they omit.
 
     An explicit null and an unreadable value stay null. An omitted UUID is a hash of the staged
-    row. Omitted serial ids continue after the highest that is supplied or in `stored`.
+    row. Omitted serial ids continue after the highest that is supplied or in the `warehouse`.
     """
     parsed = with_object(staged.where(F.col("target_table") == table.name), "row_json")
     typed = with_fields(
@@ -158,7 +157,7 @@ def apply_defaults(
         return filled.selectExpr("stage_id", *table.columns)
 
     rows = materialize(filled.selectExpr("stage_id", *table.columns, f"{is_absent_sql('id')} AS needs_id"))
-    taken = rows.select("id") if stored is None else rows.select("id").union(stored.select("id"))
+    taken = rows.select("id").union(warehouse.read(table).select("id"))
     numbered = with_serial_ids(rows.where("needs_id"), ["stage_id"], taken)
     return rows.where("NOT needs_id").unionByName(numbered).drop("needs_id")
 

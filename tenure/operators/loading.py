@@ -50,7 +50,7 @@ def load_staged_rows(commit: Commit, staged: DataFrame, now: utc.Moment) -> None
     loaded = judged.where("outcome = 'loaded'")
 
     def append(table: WarehouseTable) -> None:
-        commit.append(table, apply_defaults(loaded, table, now, stored=commit.read(table)))
+        commit.append(table, apply_defaults(loaded, table, now, commit))
 
     concurrently(
         commit.spark,

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenure.operators.skew import SLICE, hot_key_test, ordered_slices
+from tenure.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -68,11 +69,8 @@ def following(column: str) -> Running:
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add window columns over the rows of each key, in the ascending `order`, which has no ties.
-
-    With no `keys`, all rows form one sequence.
-    """
-    hot = hot_key_test(rows, keys) if keys else F.lit(True)
+    """Add window columns over the rows of each key, in the ascending `order`, which has no ties."""
+    hot = hot_key_test(rows, keys)
     if hot is None:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns(
@@ -93,10 +91,29 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
     )
 
 
+def with_numbers(rows: DataFrame, order: Sequence[str], column: str, first: int = 1) -> DataFrame:
+    """Number all rows consecutively in an `order` without ties, with one shuffle and no window.
+
+    The rows are sorted across partitions and written out with their partition and their place in
+    it. Only the size of each partition comes back, to say where the next one starts.
+    """
+    placed = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", f"spark_partition_id() AS {SLICE}", "monotonically_increasing_id() AS _place")
+    )
+    shifts, start = {}, first
+    for number, size, first_place in sorted(placed.groupBy(SLICE).agg(F.count("*"), F.min("_place")).collect()):
+        shifts[number] = start - first_place
+        start += size
+    by_slice = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return placed.withColumn(column, F.expr(f"_place + array({by_slice})[{SLICE}]")).drop(SLICE, "_place")
+
+
 def with_serial_ids(rows: DataFrame, order: Sequence[str], existing: DataFrame) -> DataFrame:
     """Add `id`, counting on without gaps from the highest `id` in `existing`."""
-    highest = existing.agg(F.max("id")).first()[0] or 0
-    return with_running(rows, [], order, id=row_number()).withColumn("id", F.col("id") + highest)
+    highest = existing.select("id").orderBy(F.desc_nulls_last("id")).first()
+    return with_numbers(rows, order, "id", first=(highest and highest.id or 0) + 1)
 
 
 def _carries(

@@ -12,7 +12,7 @@ from tenure.model.tables import DEAD_LETTERS, LEDGER, SUBSCRIPTIONS, TRAIL, Tabl
 from tenure.operators.effects import changed_subscriptions, ledger_rows, trail_rows
 from tenure.operators.messages import decode_records, is_valid
 from tenure.operators.replay import opening_statuses, replay, same_rows
-from tenure.operators.skew import lookup
+from tenure.operators.skew import lookup, only_keys_of
 from tenure.session import concurrently
 from tenure.sources.scratch import materialize
 from tenure.sources.store import Commit
@@ -81,7 +81,7 @@ def close_in_passes(letters: DataFrame, statuses: DataFrame, ledger: DataFrame)
         .where("shared")
     )
     rivalry = not shared_keys.isEmpty()
-    used_keys = ledger.select(*_KEY).join(letters, _KEY, "left_semi")
+    used_keys = only_keys_of(letters, ledger.select(*_KEY), _KEY)
 
     passes = []
     while True:

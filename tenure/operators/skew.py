@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenure.sources.files import input_bytes
 from tenure.sources.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.tenure.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
+DEFAULT_HOT_KEY_ROWS = 250_000
 
 # Any key outside the heaviest MAX_HOT_KEYS holds less than 1/MAX_HOT_KEYS of the rows, so it can
 # take the ordinary path.
@@ -25,15 +26,19 @@ MAX_HOT_KEYS = 10_000
 SLICE = "_slice"
 
 _PROBES_PER_HOT_KEY = 200
+_BYTES_PER_ROW = 100
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], patience: int = 1) -> Column | None:
     """A condition on `keys` that holds for the hot ones, or None if there are none.
 
-    A key is hot when it has more than about `spark.tenure.hotKeyRows` rows. The counts are
-    estimated in one job that reads only the key columns and shuffles a small fraction of them.
+    A key is hot when it has more than about `spark.tenure.hotKeyRows` rows, times `patience`. The
+    counts are estimated in one job that reads only the key columns and shuffles a small fraction
+    of them. Input of a few megabytes, such as most micro-batches, is not worth that job.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = patience * int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if input_bytes(rows) < threshold * _BYTES_PER_ROW:
+        return None
     fraction = min(1.0, _PROBES_PER_HOT_KEY / threshold)
     key_hash = f"xxhash64({', '.join(keys)})"
     heaviest = (
@@ -63,6 +68,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.where(~hot).join(table, keys, how).unionByName(in_place)
 
 
+def only_keys_of(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table that a batch concerns.
+
+    While the batch's files are within Spark's broadcast limit, the table is not shuffled at all.
+    """
+    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def ordered_slices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add SLICE, a number that rises with `columns` and cuts the rows into even pieces.
 

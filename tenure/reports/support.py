@@ -11,7 +11,7 @@ from tenure.functions import utc
 from tenure.functions.business import actor_kind, agent_id, event_actor, is_agent, names_agent, total
 from tenure.model.lifecycle import CANCELLATION, CANCELLED, REFUND
 from tenure.operators.messages import with_payload
-from tenure.operators.ordered import following, row_number, with_running
+from tenure.operators.ordered import following, row_number, with_numbers, with_running
 from tenure.operators.skew import lookup
 
 
@@ -45,10 +45,10 @@ def filter_subscriptions(
 def all_pages(subscriptions: DataFrame, page_size: int) -> DataFrame:
     """The subscriptions in pages by id. Pages and the rows within them count from 1."""
     listed = subscriptions.select("id", "customer_id", "plan", "expires_at", "amount_usd")
-    return with_running(listed, [], ["id"], position=row_number()).selectExpr(
+    return with_numbers(listed, ["id"], "position", first=0).selectExpr(
         "id",
-        f"(position - 1) div {page_size:d} + 1 AS page_no",
-        f"int((position - 1) % {page_size:d} + 1) AS row_no",
+        f"position div {page_size:d} + 1 AS page_no",
+        f"int(position % {page_size:d} + 1) AS row_no",
         "* EXCEPT (id, position)",
     )
 

@@ -8,7 +8,22 @@ from pyspark.sql import functions as F
 from tenure.functions import utc
 from tenure.functions.business import total
 from tenure.model.lifecycle import ACTIVE
+from tenure.model.tables import CUSTOMERS, DEAD_LETTERS, SUBSCRIPTIONS, TRAIL, WAREHOUSE_TABLES
 from tenure.operators.skew import lookup
+from tenure.sources.store import Snapshot
+
+
+def register_views(tables: Snapshot, as_of: utc.Moment) -> None:
+    """Offer a warehouse's tables under their names, and its views as `v_<name>`, to Spark SQL."""
+    subscriptions = tables.read(SUBSCRIPTIONS)
+    offered = {table.name: tables.read(table) for table in WAREHOUSE_TABLES} | {
+        "v_subscription_summary": subscription_summary(subscriptions, tables.read(CUSTOMERS), tables.read(TRAIL)),
+        "v_expiring_soon": expiring_soon(subscriptions, as_of),
+        "v_dlq_summary": dlq_summary(tables.read(DEAD_LETTERS)),
+        "v_revenue_by_plan": revenue_by_plan(subscriptions),
+    }
+    for name, rows in offered.items():
+        rows.createOrReplaceTempView(name)
 
 
 def subscription_summary(subscriptions: DataFrame, customers: DataFrame, trail: DataFrame) -> DataFrame:

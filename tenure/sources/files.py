@@ -1,10 +1,19 @@
-"""Small files on whatever file system the session is set up for, through Hadoop's client."""
+"""Sizes and small files, on whatever file system the session is set up for.
+
+PySpark has no API for these, so this module, and no other, calls the JVM's.
+"""
 
 from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that `rows` are computed from, without running a job; huge if unknown."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
 
 
 class Folder:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tenure.functions import utc
 from tenure.model.tables import CUSTOMERS, LEDGER, SUBSCRIPTIONS, Table
+from tenure.sources.files import input_bytes
 from tenure.sources.store import Commit, Snapshot, split_value
 
 LAKE_CUSTOMERS = Table("lake_customers", CUSTOMERS.ddl, key=("id",))
@@ -19,6 +20,8 @@ LAKE_TRANSACTIONS = Table(
     "lake_transactions", f"{LEDGER.ddl}, processed_day date", key=("id",), split_by="processed_day"
 )
 
+_SMALL_LEDGER_BYTES = 128 * 2**20
+
 
 def export_customers(lake: Commit, customers: DataFrame) -> None:
     lake.replace(LAKE_CUSTOMERS, customers)
@@ -32,8 +35,8 @@ def export_subscriptions(lake: Commit, subscriptions: DataFrame) -> None:
 def export_transactions(lake: Commit, ledger: DataFrame, until: utc.Moment | None = None) -> None:
     """Export ledger rows from the start of the last exported day, which may be incomplete.
 
-    Earlier days are neither read nor written. Rebalancing gives each day few files while still
-    splitting a very large one. A run whose `until` the lake has already passed does nothing.
+    Earlier days are neither read nor written. A run whose `until` the lake has already passed
+    does nothing.
     """
     resume_day = max(exported_days(lake), default=None)
     if resume_day and until is not None:
@@ -41,10 +44,18 @@ def export_transactions(lake: Commit, ledger: DataFrame, until: utc.Moment | Non
         if not last_day.where(utc.during("processed_at", until, None)).isEmpty():
             return
     rows = ledger.where(utc.during("processed_at", resume_day, until))
-    by_day = rows.withColumn("processed_day", utc.day("processed_at")).hint("rebalance", "processed_day")
-    lake.replace_splits(LAKE_TRANSACTIONS, by_day, first_value=resume_day or "")
+    dated = rows.withColumn("processed_day", utc.day("processed_at"))
+    lake.replace_splits(LAKE_TRANSACTIONS, _gather_days(dated), first_value=resume_day or "")
 
 
 def exported_days(lake: Snapshot) -> dict[str, str]:
     """The folder of each exported ledger day, by ISO date."""
     return {split_value(location): location for location in lake.locations(LAKE_TRANSACTIONS)}
+
+
+def _gather_days(rows: DataFrame) -> DataFrame:
+    """Give each day few files. Rebalancing does that and still splits a very large day, but it would
+    leave all the folders of a small ledger to one task."""
+    if input_bytes(rows) > _SMALL_LEDGER_BYTES:
+        return rows.hint("rebalance", "processed_day")
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "processed_day")

@@ -10,7 +10,7 @@ from tenure.functions import utc
 from tenure.model.lifecycle import CHARGE_TYPES, EXPIRY, NEW_SUBSCRIPTION, REFUND, RENEWAL
 from tenure.model.tables import ARRIVAL_ORDER, CUSTOMERS, QUEUE_ORDER, Table
 from tenure.operators.messages import decode_records, is_valid, on_event_topics, validate_events
-from tenure.operators.skew import lookup
+from tenure.operators.skew import lookup, only_keys_of
 from tenure.sources.scratch import materialize
 from tenure.sources.store import Commit, Store
 from tenure.streaming.firsts import first_ever
@@ -48,8 +48,7 @@ def start_notifications(
     def write(commit: Commit, batch: DataFrame) -> None:
         new = materialize(batch)
         emails = commit.read(CUSTOMERS).selectExpr("id AS customer_id", "email")
-        needed = emails.join(new.select("customer_id").distinct(), "customer_id", "left_semi")
-        commit.append(NOTICES, lookup(new, needed, ["customer_id"]))
+        commit.append(NOTICES, lookup(new, only_keys_of(new, emails, ["customer_id"]), ["customer_id"]))
 
     firsts = first_ever(notices, ["idempotency_key"], QUEUE_ORDER)
     return write_to_store(firsts, store, checkpoint, trigger, write, output_mode="update")

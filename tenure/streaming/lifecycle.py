@@ -15,7 +15,7 @@ from tenure.model.tables import DEAD_LETTERS, OUTBOX, QUEUE_ORDER, SUBSCRIPTIONS
 from tenure.operators.dead_letters import as_letters, rejection_reason
 from tenure.operators.messages import encode_events, is_valid, validate_events
 from tenure.operators.replay import opening_statuses, replay, with_verdicts
-from tenure.operators.skew import lookup
+from tenure.operators.skew import lookup, only_keys_of
 from tenure.session import concurrently
 from tenure.sources.exports import unseen, without_copies
 from tenure.sources.scratch import materialize
@@ -57,13 +57,12 @@ def _advance(commit: Commit, batch: DataFrame) -> None:
     new = without_copies(unseen(batch, history, QUEUE_ORDER), OUTBOX)
     events = materialize(validate_events(new).where(is_valid()))
 
-    touched = events.select("subscription_id").distinct()
-    live = commit.read(LIVE_STATUSES).join(touched, "subscription_id", "left_semi")
-    stored = opening_statuses(commit.read(SUBSCRIPTIONS)).join(touched, "subscription_id", "left_semi")
+    live = only_keys_of(events, commit.read(LIVE_STATUSES), ["subscription_id"])
+    stored = only_keys_of(events, opening_statuses(commit.read(SUBSCRIPTIONS)), ["subscription_id"])
     opening = live.unionByName(stored.join(live, "subscription_id", "left_anti"), allowMissingColumns=True)
 
     key = ["subscription_id", "idempotency_key"]
-    used_keys = history.where(f"outcome = '{APPLIED}'").join(events.select(*key).distinct(), key, "left_semi")
+    used_keys = only_keys_of(events, history.where(f"outcome = '{APPLIED}'"), key)
     screened = lookup(events, used_keys.selectExpr(*key, f"'{DUPLICATE}' AS refusal"), key)
     verdicts = materialize(replay(screened, QUEUE_ORDER, opening, reject_late=True))
 
