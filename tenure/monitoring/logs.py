@@ -23,10 +23,10 @@ from tenure.model.logs import (
 from tenure.model.tables import COORDINATES, SERVICE_LOGS, Table
 from tenure.operators.messages import on_event_topics
 from tenure.operators.ordered import row_number, with_running
-from tenure.operators.skew import lookup
+from tenure.operators.skew import lookup, spread
 from tenure.sources.exports import without_copies
 from tenure.sources.scratch import materialize
-from tenure.sources.topics import PARTITION, join_per_partition
+from tenure.sources.topics import PARTITION
 
 _KINDS = {field.name: field.kind for field in LOG_FIELDS}
 _FIELDS_DDL = ", ".join(f"{DELIVERY_COLUMNS.get(name, name)} {kind.sql_type}" for name, kind in _KINDS.items())
@@ -64,7 +64,7 @@ def log_fields(lines: DataFrame, *names: str) -> DataFrame:
 
     The row passes through a generator, so that filters on it do not read the fields once more.
     """
-    read = with_fields(with_object(lines, "log_line"), {name: _KINDS[name] for name in names})
+    read = with_fields(with_object(spread(lines), "log_line"), {name: _KINDS[name] for name in names})
     return read.selectExpr("line_id", f"inline(array(struct({', '.join(f'`{name}`' for name in names)})))")
 
 
@@ -72,11 +72,10 @@ def lines_saying(lines: DataFrame, messages: Sequence[str], *names: str) -> Data
     """`log_fields` and `msg` of the distinct lines whose `msg` is one of `messages`.
 
     A line holds its message either literally or with a Unicode escape, so a substring test rules
-    out most others before they are shuffled and parsed.
+    out most others before they are parsed.
     """
     might_match = " OR ".join(f"contains(log_line, {literal_sql(text)})" for text in (*messages, "\\u"))
-    candidates = without_copies(lines.where(might_match), SERVICE_LOGS)
-    return log_fields(candidates, "msg", *names).where(f"msg IN ({list_sql(messages)})")
+    return log_fields(lines.where(might_match), "msg", *names).where(f"msg IN ({list_sql(messages)})").distinct()
 
 
 def intake_trail(lines: DataFrame, event_type: str | None = None) -> DataFrame:
@@ -135,7 +134,7 @@ def consumer_lag(records: DataFrame, lines: DataFrame) -> DataFrame:
     )
     is_waiting = "(kafka_offset > received_offset) IS NOT FALSE"
     return (
-        join_per_partition(on_event_topics(records), received)
+        lookup(on_event_topics(records), materialize(received), PARTITION)
         .groupBy(*PARTITION)
         .agg(
             F.max("kafka_offset").alias("end_offset"),

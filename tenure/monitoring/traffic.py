@@ -11,10 +11,10 @@ from tenure.functions.identifiers import day_key
 from tenure.functions.json_values import value_sql
 from tenure.functions.literals import literal_sql, mapped
 from tenure.model.events import DEAD_LETTER_SUFFIX, EVENT_TOPICS, EXPECTED_MIX
-from tenure.model.tables import COORDINATES, TOPIC_RECORDS, Table
+from tenure.model.tables import COORDINATES, Table
 from tenure.operators.messages import inspect_records, is_valid, on_event_topics
 from tenure.operators.ordered import running_max, with_running
-from tenure.sources.exports import without_copies
+from tenure.operators.skew import spread
 
 HEALTH_CHECKS = Table("topic_health_checks", "kafka_topic string, check_name string, found bigint, passed boolean")
 
@@ -34,13 +34,15 @@ def topic_health(records: DataFrame) -> DataFrame:
         "misrouted": F.col("kafka_topic") != event_topic(),
     }
     found = (
-        inspect_records(without_copies(on_event_topics(records), TOPIC_RECORDS))
-        .groupBy("kafka_topic")
-        .agg(
-            F.count("*").alias("records"),
-            F.count("error_reason").alias("invalid"),
-            *(F.count_if(is_valid() & fault).alias(name) for name, fault in faults.items()),
+        inspect_records(spread(on_event_topics(records)))
+        .select(
+            *COORDINATES,
+            (~is_valid()).alias("invalid"),
+            *((is_valid() & fault).alias(name) for name, fault in faults.items()),
         )
+        .distinct()
+        .groupBy("kafka_topic")
+        .agg(F.count("*").alias("records"), *(F.count_if(name).alias(name) for name in ("invalid", *faults)))
     )
     sources = {topic + DEAD_LETTER_SUFFIX: topic for topic in EVENT_TOPICS}
     dead = (

@@ -28,6 +28,7 @@ from tenure.functions.literals import case_sql, list_sql, literal_sql, mapped_sq
 from tenure.model.fields import Derived, Field, Kind
 from tenure.model.tables import WAREHOUSE_TABLES, WarehouseTable
 from tenure.operators.ordered import with_serial_ids
+from tenure.operators.skew import spread
 from tenure.sources.scratch import materialize
 from tenure.sources.store import Snapshot
 
@@ -87,7 +88,7 @@ def violations_text() -> Column:
 def check_staged_rows(staged: DataFrame) -> DataFrame:
     """Staged rows with their parsed `OBJECT` and their `violations` of the target's column rules."""
     columns = {table.name: table.fields for table in WAREHOUSE_TABLES}
-    return with_violations(with_object(staged, "row_json"), columns)
+    return with_violations(_parse(staged), columns)
 
 
 def column_violations(staged: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def stored_keys(tables: Mapping[WarehouseTable, DataFrame]) -> DataFrame:
 
 def key_collisions(staged: DataFrame, tables: Mapping[WarehouseTable, DataFrame]) -> DataFrame:
     """The key values that more than one row would hold if all staged rows were loaded."""
-    claimed = with_object(staged, "row_json").select(F.inline(staged_keys()), F.lit(True).alias("is_staged"))
+    claimed = _parse(staged).select(F.inline(staged_keys()), F.lit(True).alias("is_staged"))
     return (
         claimed.unionByName(stored_keys(tables).withColumn("is_staged", F.lit(False)))
         .groupBy(*KEY_COLUMNS)
@@ -137,7 +138,7 @@ def apply_defaults(staged: DataFrame, table: WarehouseTable, now: utc.Moment, wa
     An explicit null and an unreadable value stay null. An omitted UUID is a hash of the staged
     row. Omitted serial ids continue after the highest that is supplied or in the `warehouse`.
     """
-    parsed = with_object(staged.where(F.col("target_table") == table.name), "row_json")
+    parsed = _parse(staged.where(F.col("target_table") == table.name))
     typed = with_fields(
         parsed.select("stage_id", "row_json", OBJECT).where(f"{OBJECT} IS NOT NULL"),
         {field.name: field.kind for field in table.fields},
@@ -162,6 +163,10 @@ def apply_defaults(staged: DataFrame, table: WarehouseTable, now: utc.Moment, wa
     return rows.where("NOT needs_id").unionByName(numbered).drop("needs_id")
 
 
+def _parse(staged: DataFrame) -> DataFrame:
+    return with_object(spread(staged), "row_json")
+
+
 def _rules_sql(fields: Iterable[Field]) -> str:
     """A map from column name to its rules."""
     entries = (

@@ -1,4 +1,8 @@
-"""Looking into raw records: their envelopes, their faults and the fields nobody expects."""
+"""Looking into raw records: their envelopes, their faults and the fields nobody expects.
+
+The records may include copies. These are removed from the findings, which are much smaller, so
+that the log itself need not be shuffled.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +14,10 @@ from tenure.functions.json_values import ENTRIES_SQL, is_string_sql, with_fields
 from tenure.functions.literals import list_sql
 from tenure.model.events import ENVELOPE_COLUMNS
 from tenure.model.fields import Kind
-from tenure.model.tables import COORDINATES
-from tenure.operators.messages import inspect_records, is_valid, parse_records
+from tenure.model.lifecycle import EVENT_TYPES
+from tenure.model.tables import ARRIVAL_ORDER, COORDINATES
+from tenure.operators.messages import allowed_names_sql, inspect_records, is_valid, parse_records, record_type_sql
+from tenure.operators.skew import spread
 
 WHOLE_RECORD = "record"
 
@@ -20,10 +26,9 @@ _IN_ENVELOPE = f"field IN ({list_sql([WHOLE_RECORD, *ENVELOPE_COLUMNS])})"
 
 def peek_envelope(records: DataFrame) -> DataFrame:
     """The envelope fields exactly as written, and the topics that the record's type belongs on."""
-    read = with_fields(parse_records(records), dict.fromkeys(ENVELOPE_COLUMNS, Kind.TEXT))
-    return read.selectExpr(*COORDINATES, *ENVELOPE_COLUMNS).withColumns(
-        {"route_topic": event_topic(), "dlq_topic": dead_letter_topic(event_topic())}
-    )
+    read = with_fields(parse_records(spread(records)), dict.fromkeys(ENVELOPE_COLUMNS, Kind.TEXT))
+    envelopes = read.selectExpr(*COORDINATES, *ENVELOPE_COLUMNS).distinct()
+    return envelopes.withColumns({"route_topic": event_topic(), "dlq_topic": dead_letter_topic(event_topic())})
 
 
 def field_faults(records: DataFrame) -> DataFrame:
@@ -42,10 +47,11 @@ def field_faults(records: DataFrame) -> DataFrame:
         WHEN {_IN_ENVELOPE} AND NOT {is_string_sql("entries[field]")} THEN 'type'
         ELSE 'value' END"""
     return (
-        inspect_records(records)
+        inspect_records(spread(records))
         .where(~is_valid())
         .selectExpr(*COORDINATES, "event_type", f"{ENTRIES_SQL} AS entries", f"inline({faults})")
         .selectExpr(*COORDINATES, "event_type", "field", f"coalesce(code, {why_refused}) AS code")
+        .distinct()
     )
 
 
@@ -59,10 +65,13 @@ def payload_faults(records: DataFrame) -> DataFrame:
 
 def schema_drift(records: DataFrame) -> DataFrame:
     """How often, and from when to when, each event type came with each unexpected field."""
+    read = with_fields(parse_records(spread(records)), {"event_type": Kind.TEXT})
+    unexpected = f"array_except(map_keys({ENTRIES_SQL}), {allowed_names_sql()})"
+    if_typed = f"IF(event_type IN ({list_sql(EVENT_TYPES)}), {unexpected}, NULL)"
     return (
-        inspect_records(records)
-        .selectExpr("event_type", "arrived_at", "explode_outer(unexpected) AS field")
-        .where("field IS NOT NULL")
+        read.withColumn("event_type", F.expr(record_type_sql()))
+        .selectExpr(*ARRIVAL_ORDER, "event_type", f"explode({if_typed}) AS field")
+        .distinct()
         .groupBy("event_type", "field")
         .agg(
             F.count("*").alias("records"),

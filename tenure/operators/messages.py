@@ -41,6 +41,7 @@ from tenure.model.events import (
 from tenure.model.fields import Derived, Field, Kind
 from tenure.model.lifecycle import EVENT_TYPES, REFUND
 from tenure.model.tables import COORDINATES
+from tenure.operators.skew import spread
 
 FAULT_COLUMNS = ("missing", "refused", "unexpected", "exceeds")
 NOT_UTF8 = "not_utf8"
@@ -52,6 +53,7 @@ _ALLOWED = {key: [field.name for field in fields] for key, fields in _FIELDS.ite
 _REQUIRED = {key: [field.name for field in fields if field.required] for key, fields in _FIELDS.items()}
 _BITS = {name: 1 << position for position, name in enumerate(EVENT_COLUMNS)}
 
+_UNTYPED = f"event_type IS NULL AND {is_absent_sql('event_type')}"
 _WRITABLE_TIMES = "TIMESTAMP'0001-01-01 00:00:00Z' AND TIMESTAMP'9999-12-31 23:59:59.999999Z'"
 
 
@@ -69,19 +71,28 @@ def parse_records(records: DataFrame) -> DataFrame:
     return with_object(records, "try_validate_utf8(string(record_value))")
 
 
+def record_type_sql() -> str:
+    """The type of a parsed record whose `event_type` has been read: the topic's if it names none."""
+    topic_type = mapped_sql("kafka_topic", dict(zip(EVENT_TOPICS, EVENT_TYPES)))
+    return f"IF({_UNTYPED}, {topic_type}, event_type)"
+
+
+def allowed_names_sql() -> str:
+    """The names of the fields that a message of the row's `event_type` may have."""
+    return _per_type_sql(_ALLOWED)
+
+
 def inspect_records(records: DataFrame, identity: Iterable[str] = COORDINATES) -> DataFrame:
     """Decode and validate raw records, keeping the parsed object and the detailed verdict.
 
     An absent type is the topic's, an absent time the arrival time, and an absent event id a hash
     of the `identity` columns. `unparsed` says why a record holds no JSON object.
     """
-    topic_type = mapped_sql("kafka_topic", dict(zip(EVENT_TOPICS, EVENT_TYPES)))
-    untyped = f"event_type IS NULL AND {is_absent_sql('event_type')}"
     bad_bytes = "NOT is_valid_utf8(string(record_value))"
     read = _update(
         with_fields(parse_records(records), EVENT_KINDS),
-        event_type=f"IF({untyped}, {topic_type}, event_type)",
-        supplied=f"concat(map_keys({ENTRIES_SQL}), IF({untyped}, array('event_type'), array()))",
+        event_type=record_type_sql(),
+        supplied=f"concat(map_keys({ENTRIES_SQL}), IF({_UNTYPED}, array('event_type'), array()))",
         unparsed=f"IF({OBJECT} IS NULL, IF({bad_bytes}, '{NOT_UTF8}', '{NOT_OBJECT}'), NULL)",
     )
     fresh_id = stable_uuid_sql("record", *identity)
@@ -141,7 +152,8 @@ def with_payload(trail: DataFrame, *names: str) -> DataFrame:
 
     A field is null if it is unreadable or belongs to other types only.
     """
-    read = with_fields(with_object(trail, "event_payload"), {name: EVENT_KINDS[name] for name in names})
+    parsed = with_object(spread(trail), "event_payload")
+    read = with_fields(parsed, {name: EVENT_KINDS[name] for name in names})
 
     def reading(field: Field) -> str:
         if field.default is None:
@@ -165,7 +177,7 @@ def _judge(read: DataFrame, other_reason: str) -> DataFrame:
         f"(~readable & {_per_type_sql(_REQUIRED, _bits)}) = 0 "
         f"AND bit_count(readable & {_per_type_sql(_ALLOWED, _bits)}) = size(supplied) AS sound",
     )
-    is_allowed = f"array_contains({_per_type_sql(_ALLOWED)}, _name)"
+    is_allowed = f"array_contains({allowed_names_sql()}, _name)"
     is_unreadable = f"(readable & {literal_sql(_BITS)}[_name]) = 0"
 
     def faulty(names: str, test: str) -> str:

@@ -12,7 +12,7 @@ from tenure.model.tables import DEAD_LETTERS, LEDGER, SUBSCRIPTIONS, TRAIL, Tabl
 from tenure.operators.effects import changed_subscriptions, ledger_rows, trail_rows
 from tenure.operators.messages import decode_records, is_valid
 from tenure.operators.replay import opening_statuses, replay, same_rows
-from tenure.operators.skew import lookup, only_keys_of
+from tenure.operators.skew import lookup, only_keys_of, spread
 from tenure.session import concurrently
 from tenure.sources.scratch import materialize
 from tenure.sources.store import Commit
@@ -33,7 +33,7 @@ def redrive(commit: Commit) -> None:
     partition and offset, so its ledger row has no log coordinates.
     """
     unresolved = commit.read(DEAD_LETTERS).where("resolved IS NOT TRUE")
-    records = unresolved.selectExpr(
+    records = spread(unresolved).selectExpr(
         "id AS letter_id",
         "binary(event_payload) AS record_value",
         "source_topic AS kafka_topic",
@@ -81,11 +81,11 @@ def close_in_passes(letters: DataFrame, statuses: DataFrame, ledger: DataFrame)
         .where("shared")
     )
     rivalry = not shared_keys.isEmpty()
-    used_keys = only_keys_of(letters, ledger.select(*_KEY), _KEY)
+    used_keys = only_keys_of(letters, ledger.select(*_KEY).distinct(), _KEY)
 
     passes = []
     while True:
-        refusals = used_keys.distinct().withColumn("refusal", F.lit(DUPLICATE))
+        refusals = used_keys.withColumn("refusal", F.lit(DUPLICATE))
         screened = lookup(letters, refusals, _KEY)
         visited = _visit_rivals(screened, statuses, shared_keys) if rivalry else _visit(screened, statuses)
         passes.append(visited.withColumn("pass_no", F.lit(len(passes) + 1)))

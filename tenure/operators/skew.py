@@ -26,7 +26,8 @@ MAX_HOT_KEYS = 10_000
 SLICE = "_slice"
 
 _PROBES_PER_HOT_KEY = 200
-_BYTES_PER_ROW = 100
+_BYTES_PER_ROW = 40
+_MEGABYTE = 2**20
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str], patience: int = 1) -> Column | None:
@@ -76,6 +77,18 @@ def only_keys_of(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of the rows, ahead of costly work on each of them.
+
+    A scan has at most one task per Parquet row group, and a million rows may form a single one.
+    Only moderate input is shuffled for this: more splits by itself, and less is not worth it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not _MEGABYTE < input_bytes(rows) < cores * 64 * _MEGABYTE:
+        return rows
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def ordered_slices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add SLICE, a number that rises with `columns` and cuts the rows into even pieces.
 

@@ -11,10 +11,9 @@ from tenure.functions.business import lower_hex
 from tenure.functions.utc import Moment
 from tenure.model.events import RETENTION_HOURS
 from tenure.model.tables import COORDINATES, LEDGER, OUTBOX, TOPIC_RECORDS
-from tenure.operators import idempotency, inspection, intake
+from tenure.operators import event_log, idempotency, inspection, intake
 from tenure.operators.messages import on_event_topics
 from tenure.plans.dates import END_OF_QUARTER
-from tenure.sources import topics as topic_logs
 from tenure.sources.exports import read_feed, read_table
 from tenure.sources.store import Store
 from tenure.sources.topics import Offsets
@@ -40,7 +39,7 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peek_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read only the envelope of each record, and name the topics that it belongs on."""
-    return inspection.peek_envelope(read_feed(spark, data_dir, TOPIC_RECORDS))
+    return inspection.peek_envelope(read_table(spark, data_dir, TOPIC_RECORDS))
 
 
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +62,14 @@ def scan_event_log(
     """
     records = read_table(spark, data_dir, TOPIC_RECORDS)
     if start_offsets is None:
-        start = topic_logs.offsets_after(read_table(spark, data_dir, LEDGER))
+        start = event_log.offsets_after(read_table(spark, data_dir, LEDGER))
     else:
-        start = topic_logs.offsets_table(spark, start_offsets)
+        start = event_log.offsets_table(spark, start_offsets)
     if end_offsets is None:
-        end = topic_logs.offsets_at(records, until)
+        end = event_log.offsets_at(records, until)
     else:
-        end = topic_logs.offsets_table(spark, end_offsets)
-    return topic_logs.scan_log(records, topics, start, end).select(
+        end = event_log.offsets_table(spark, end_offsets)
+    return event_log.scan_log(records, topics, start, end).select(
         *COORDINATES,
         "arrived_at",
         lower_hex("record_key").alias("key_hex"),
@@ -88,7 +87,7 @@ def apply_retention(
 ) -> DataFrame:
     """Write the recent part of the landed log, and report what was kept and dropped."""
     store = Store(spark, store_dir, data_dir)
-    return topic_logs.apply_retention(store, read_table(spark, data_dir, TOPIC_RECORDS), as_of, hours)
+    return event_log.apply_retention(store, read_table(spark, data_dir, TOPIC_RECORDS), as_of, hours)
 
 
 def stamp_idempotency_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +108,4 @@ def skip_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _event_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_event_topics(read_feed(spark, data_dir, TOPIC_RECORDS))
+    return on_event_topics(read_table(spark, data_dir, TOPIC_RECORDS))

@@ -24,7 +24,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
-    """A feed that is delivered at least once, with the copies of each row removed."""
+    """A feed that is delivered at least once, with each row only once."""
     return without_copies(read_table(spark, data_dir, feed), feed)
 
 
@@ -34,13 +34,19 @@ def without_copies(rows: DataFrame, feed: Table) -> DataFrame:
 
 
 def unseen(rows: DataFrame, history: DataFrame, identity: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The rows of a feed that `history` lacks. The first `identity` column is the arrival time.
+    """The distinct rows of a feed that `history` lacks. The first `identity` column is the arrival time.
 
     Copies share that time, so history from before the earliest of `rows` is skipped, for the most
     part by file statistics alone.
     """
     earliest = rows.select(F.min(identity[0])).scalar()
-    return rows.join(history.where(F.col(identity[0]) >= earliest), list(identity), "left_anti")
+    recent = history.where(F.col(identity[0]) >= earliest)
+    return rows.dropDuplicates(list(identity)).join(recent, list(identity), "left_anti")
+
+
+def conform(rows: DataFrame, table: Table) -> DataFrame:
+    """Exactly the table's columns, in their order and with their declared types."""
+    return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in table.types.items()))
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:

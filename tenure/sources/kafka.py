@@ -75,24 +75,20 @@ def send(records: DataFrame, servers: str) -> None:
 
 
 def relay(store: Store, deliver: Callable[[DataFrame], None], name: str = "kafka") -> int:
-    """Hand the publications that `name` has not had yet to `deliver`, oldest first.
+    """Hand the published records that `name` has not had yet to `deliver`; return their number.
 
-    Progress is noted after each delivery, so a failure means that one is sent again and never that
-    one is lost; consumers absorb the repeat by its idempotency keys. Returns how many were sent.
+    Progress is noted afterwards, so after a failure records are sent again and never lost.
+    Consumers absorb the repeats by their idempotency keys.
     """
     marker = f"relay:{name}"
-    tables = store.snapshot()
-    done = tables.manifest.progress.get(marker, 0)
-    waiting = tables.locations(TOPIC_LOG)[done:]
-    for number, location in enumerate(waiting, start=done + 1):
-        try:
-            deliver(store.spark.read.schema(TOPIC_LOG.ddl).parquet(location))
-        except Exception:
-            logger.exception("Delivery of %s failed and will be repeated by the next relay", location)
-            raise
-        with store.commit() as commit:
-            commit.next.progress[marker] = number
-    return len(waiting)
+    with store.commit() as commit:
+        waiting = commit.read(TOPIC_LOG).where(f"kafka_offset > {commit.manifest.progress.get(marker, -1)}")
+        records, last_offset = waiting.selectExpr("count(*)", "max(kafka_offset)").first()
+        if records:
+            deliver(waiting)
+            commit.next.progress[marker] = last_offset
+    logger.info("Relayed %d records to %s", records, name)
+    return records
 
 
 def _subscription(servers: str, topics: Sequence[str]) -> dict[str, str]:

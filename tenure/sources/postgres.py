@@ -9,6 +9,7 @@ from uuid import UUID
 from pyspark.sql import DataFrame, SparkSession
 
 from tenure.model.tables import LEDGER, WarehouseTable
+from tenure.sources.exports import conform
 
 _DATABASE_NAMES = {LEDGER: "transactions"}
 
@@ -24,13 +25,12 @@ def read_table(
         extent = f"(SELECT coalesce(min(id), 0) AS low, coalesce(max(id), 0) AS high FROM {name}) AS extent"
         low, high = spark.read.jdbc(url, extent, properties=dict(properties)).first()
         cuts = [str(low + (high - low) * number // connections) for number in range(1, connections)]
-    rows = spark.read.jdbc(url, name, predicates=range_predicates(cuts), properties=dict(properties))
-    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()))
+    return conform(spark.read.jdbc(url, name, predicates=range_predicates(cuts), properties=dict(properties)), table)
 
 
 def append_rows(rows: DataFrame, url: str, table: WarehouseTable, properties: Mapping[str, str]) -> None:
     """Insert rows. Text is sent untyped, for the server to read as uuid, enum or jsonb."""
-    rows.select(*table.columns).write.jdbc(
+    conform(rows, table).write.jdbc(
         url,
         _DATABASE_NAMES.get(table, table.name),
         mode="append",

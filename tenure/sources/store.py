@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenure.model.tables import Table, WarehouseTable
-from tenure.sources.exports import empty_table, read_table
+from tenure.sources.exports import conform, empty_table, read_table
 from tenure.sources.files import Folder
 from tenure.sources.scratch import fresh_location, scratch_scope
 
-# Upserts are merged when a table is read. After this many, the merged table is written instead.
-MAX_PENDING_UPSERTS = 16
+# A stream writes a folder per table and micro-batch. This many at a time are merged into one.
+MERGE_FAN_IN = 16
 
 
 @dataclass
@@ -39,6 +39,7 @@ class Manifest:
     replaced: list[str] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
     upserts: dict[str, list[str]] = field(default_factory=dict)
+    appends: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
 
@@ -95,7 +96,18 @@ class Commit(Snapshot):
         self.next.version += 1
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.next.folders.setdefault(table.name, []).append(self._write(table, rows))
+        """Add rows. Every 16th append takes in the 15 before it, and every 256th also the 15 merged
+        ones before those, and so on. So folders stay few, and a row is rewritten only a few times."""
+        folders = self.next.folders.setdefault(table.name, [])
+        number = self.next.appends[table.name] = self.next.appends.get(table.name, 0) + 1
+        taken_in = 0
+        while number % MERGE_FAN_IN == 0:
+            number //= MERGE_FAN_IN
+            taken_in += MERGE_FAN_IN - 1
+        if taken_in:
+            rows = conform(self._scan(table, folders[-taken_in:]), table).union(conform(rows, table))
+            del folders[-taken_in:]
+        folders.append(self._write(table, rows))
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key no earlier job has written, which makes a rerun harmless."""
@@ -104,13 +116,15 @@ class Commit(Snapshot):
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.next.folders[table.name] = [self._write(table, rows)]
         self.next.upserts.pop(table.name, None)
+        self.next.appends.pop(table.name, None)
         if table.name not in self.next.replaced:
             self.next.replaced.append(table.name)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or overwrite rows by key, mostly without rewriting the table. Once per commit."""
+        """Insert or overwrite rows by key, at most once per table and commit. Only these rows are
+        written, and readers merge them in, until enough are pending to rewrite the table."""
         pending = self.manifest.upserts.get(table.name, [])
-        if len(pending) < MAX_PENDING_UPSERTS:
+        if len(pending) < MERGE_FAN_IN:
             self.next.upserts[table.name] = [*pending, self._write(table, rows)]
         else:
             untouched = self.read(table).join(rows, list(table.key), "left_anti")
@@ -126,8 +140,7 @@ class Commit(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/write=v{self.next.version:010d}-{uuid4().hex[:12]}"
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
-        typed.write.parquet(f"{self.root}/{folder}", partitionBy=table.split_by)
+        conform(rows, table).write.parquet(f"{self.root}/{folder}", partitionBy=table.split_by)
         return folder
 
 

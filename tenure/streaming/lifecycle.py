@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenure.model.lifecycle import APPLIED, DUPLICATE, ILLEGAL, LATE
-from tenure.model.tables import DEAD_LETTERS, OUTBOX, QUEUE_ORDER, SUBSCRIPTIONS, Table
+from tenure.model.tables import DEAD_LETTERS, QUEUE_ORDER, SUBSCRIPTIONS, Table
 from tenure.operators.dead_letters import as_letters, rejection_reason
 from tenure.operators.messages import encode_events, is_valid, validate_events
 from tenure.operators.replay import opening_statuses, replay, with_verdicts
 from tenure.operators.skew import lookup, only_keys_of
 from tenure.session import concurrently
-from tenure.sources.exports import unseen, without_copies
+from tenure.sources.exports import unseen
 from tenure.sources.scratch import materialize
 from tenure.sources.store import Commit, Store
 from tenure.streaming.runner import UNTIL_CAUGHT_UP, Trigger, write_to_store
@@ -54,8 +54,7 @@ def start_lifecycle(
 
 def _advance(commit: Commit, batch: DataFrame) -> None:
     history = commit.read(EVENT_OUTCOMES)
-    new = without_copies(unseen(batch, history, QUEUE_ORDER), OUTBOX)
-    events = materialize(validate_events(new).where(is_valid()))
+    events = materialize(validate_events(unseen(batch, history, QUEUE_ORDER)).where(is_valid()))
 
     live = only_keys_of(events, commit.read(LIVE_STATUSES), ["subscription_id"])
     stored = only_keys_of(events, opening_statuses(commit.read(SUBSCRIPTIONS)), ["subscription_id"])

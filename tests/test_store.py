@@ -51,7 +51,7 @@ def test_the_second_of_two_overlapping_writers_fails(spark, store_dir):
 
 
 def test_the_newest_upsert_wins_before_and_after_merging(spark, store_dir, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
     store, expected = Store(spark, store_dir), {}
     for number in range(4):
         with store.commit() as commit:
@@ -62,6 +62,17 @@ def test_the_newest_upsert_wins_before_and_after_merging(spark, store_dir, monke
     assert_same_rows(store.snapshot(version=1).read(FIRST), [(0, "v0"), (100, "v0")])
 
 
+def test_appends_are_merged_into_few_folders(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
+    store, folder_counts = Store(spark, store_dir), []
+    for number in range(5):
+        with store.commit() as commit:
+            commit.append(SECOND, labelled(spark, "a", number))
+        folder_counts.append(len(store.snapshot().locations(SECOND)))
+    assert folder_counts == [1, 1, 2, 1, 2]
+    assert_same_rows(store.read(SECOND), [(number, "a") for number in range(5)])
+
+
 def test_folder_names_keep_awkward_values(spark, store_dir):
     labels = ["", "007", "a/b=c", "50% *", "größe"]
     store = Store(spark, store_dir)

@@ -7,10 +7,10 @@ import pytest
 
 from tenure.model.tables import CUSTOMERS, SUBSCRIPTIONS, TOPIC_RECORDS, WAREHOUSE_TABLES
 from tenure.monitoring.logs import TYPED_LOGS
+from tenure.operators.event_log import RETAINED_LOG, apply_retention
 from tenure.operators.quarantine import QUARANTINE
 from tenure.plans import monitoring, records, upkeep
 from tenure.sources.store import Store
-from tenure.sources.topics import RETAINED_LOG, apply_retention
 from tests import brute_force
 from tests.rows import CUSTOMER, START, subscription, subscription_id
 from tests.tables import assert_same_rows, at, rows_of, write_tables
