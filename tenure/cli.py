@@ -56,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_warehouse_options(consume)
     consume.add_argument("--progress", required=True, help="folder for the stream's checkpoint")
     consume.add_argument("--every", type=int, metavar="SECONDS", help="keep running; default: stop when caught up")
+    consume.add_argument("--batch-bytes", type=int, help="the most that a micro-batch reads from --source")
 
     relay = command("relay", _relay)
     _add_warehouse_options(relay)
@@ -84,7 +85,7 @@ def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.kafka:
         records = kafka.stream_topics(spark, arguments.kafka)
     else:
-        records = stream_folder(spark, arguments.source, TOPIC_RECORDS)
+        records = stream_folder(spark, arguments.source, TOPIC_RECORDS, arguments.batch_bytes)
     trigger = {"processingTime": f"{arguments.every} seconds"} if arguments.every else UNTIL_CAUGHT_UP
     run_until_signalled(start_consumer(records, _warehouse(spark, arguments), arguments.progress, trigger))
 

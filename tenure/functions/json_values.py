@@ -40,8 +40,8 @@ _FALSE = r"(?i)\A(?:false|f|no|n|off|0)\z"
 def evaluated_once_sql(expression: str) -> str:
     """Wrap a costly expression in a one-row generator.
 
-    Filters that are pushed through a projection repeat its expressions at every reference. They
-    stop at a generator.
+    Filters that are pushed through a projection repeat its expressions at every use. They stop at
+    a generator.
     """
     return f"explode_outer(array({expression}))"
 

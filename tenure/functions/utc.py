@@ -67,6 +67,16 @@ def month_start(time: str) -> Column:
     return F.trunc(day(time), "month")
 
 
+def month_number(time: str, year: int) -> Column:
+    """0 for January of `year`, negative before it."""
+    return F.expr(f"(year({day_sql(time)}) - {year:d}) * 12 + month({day_sql(time)}) - 1")
+
+
+def numbered_month(number: str, year: int) -> Column:
+    """The first day of the month with that `month_number`."""
+    return F.add_months(F.lit(date(year, 1, 1)), F.col(number))
+
+
 def plus_days(time: str, days: str) -> Column:
     """A time plus 24 hours for each day; null if that is not representable."""
     shift = f"try_multiply(bigint({days}), {MICROS_PER_DAY})"

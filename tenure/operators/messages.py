@@ -30,14 +30,7 @@ from tenure.functions.json_values import (
 )
 from tenure.functions.literals import case_sql, list_sql, literal_sql, mapped_sql
 from tenure.functions.utc import JSON_TIME_OPTIONS
-from tenure.model.events import (
-    ENVELOPE,
-    EVENT_COLUMNS,
-    EVENT_KINDS,
-    EVENT_TOPICS,
-    PAYLOADS,
-    payload_definitions,
-)
+from tenure.model.events import ENVELOPE, EVENT_COLUMNS, EVENT_KINDS, EVENT_TOPICS, PAYLOADS, payload_definitions
 from tenure.model.fields import Derived, Field, Kind
 from tenure.model.lifecycle import EVENT_TYPES, REFUND
 from tenure.model.tables import COORDINATES
@@ -130,9 +123,7 @@ def merge_feeds(feeds: Iterable[DataFrame]) -> DataFrame:
 
 def event_json() -> Column:
     """A valid event as JSON. Money is written as text, so that no reader makes a float of it."""
-    fields = (
-        f"string({name}) AS {name}" if kind is Kind.AMOUNT else name for name, kind in EVENT_KINDS.items()
-    )
+    fields = (f"string({name}) AS {name}" if kind is Kind.AMOUNT else name for name, kind in EVENT_KINDS.items())
     return F.to_json(F.expr(f"struct({', '.join(fields)})"), {**JSON_TIME_OPTIONS, "ignoreNullFields": "true"})
 
 

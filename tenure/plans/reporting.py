@@ -123,6 +123,11 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.customer_value(*read_tables(spark, data_dir, CUSTOMERS, SUBSCRIPTIONS, LEDGER))
 
 
+def revenue_recognition(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
+    """Spread each charge over the term that it pays for: billed, earned and deferred revenue by month."""
+    return revenue.revenue_recognition(read_table(spark, data_dir, TRAIL), year)
+
+
 def paying_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct paying customers of each day and of its trailing 30 days."""
     return revenue.paying_customers(read_table(spark, data_dir, LEDGER))
@@ -143,6 +148,11 @@ def expiry_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.expiry_cohorts(read_table(spark, data_dir, TRAIL))
 
 
+def subscriptions_as_of(spark: SparkSession, data_dir: str, *, as_of: Moment = "2024-07-01") -> DataFrame:
+    """Every subscription as it stood at a past moment, rebuilt from the audit trail, for disputes."""
+    return timeline.subscriptions_as_of(read_table(spark, data_dir, TRAIL), as_of)
+
+
 def daily_status_counts(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """How many subscriptions were in each status at the end of every day of a year."""
     return timeline.daily_status_counts(read_table(spark, data_dir, TRAIL), year)

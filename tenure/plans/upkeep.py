@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenure.functions.utc import Moment
 from tenure.model.tables import (
+    CHARGES,
     CUSTOMERS,
     LEDGER,
     ROW_CHANGES,
@@ -15,7 +16,7 @@ from tenure.model.tables import (
     WAREHOUSE_TABLES,
     WarehouseTable,
 )
-from tenure.operators import constraints, coverage, integrity, loading, patches
+from tenure.operators import billing, constraints, coverage, integrity, loading, patches
 from tenure.plans.dates import CORRECTION_DAY, LOAD_DAY
 from tenure.sources.exports import read_feed, read_table, read_tables
 from tenure.sources.store import Store
@@ -90,6 +91,11 @@ def reconcile_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.reconcile_refunds(*read_tables(spark, data_dir, TRAIL, LEDGER))
 
 
+def double_charges(spark: SparkSession, data_dir: str, *, minutes: int = 60) -> DataFrame:
+    """Find the customers who were charged twice for the same thing, so that they can be refunded."""
+    return billing.double_charges(read_feed(spark, data_dir, CHARGES), minutes)
+
+
 def expiry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each subscription's expiries to find its unbroken stretches of coverage."""
     return coverage.expiry_chains(read_table(spark, data_dir, TRAIL))

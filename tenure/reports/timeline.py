@@ -1,6 +1,6 @@
 """The subscriber base over time, rebuilt from the audit trail.
 
-Each report first aggregates the trail to one row per subscription and day or month, which bounds
+Each series first aggregates the trail to one row per subscription and day or month, which bounds
 its windows by the calendar even for a hot subscription. It then sums the changes between those
 rows, so subscriptions are never multiplied by the periods in which nothing happened to them.
 """
@@ -15,12 +15,28 @@ from pyspark.sql import functions as F
 from tenure.functions import utc
 from tenure.functions.business import total
 from tenure.functions.literals import literal_sql
-from tenure.model.lifecycle import ACTIVE, STATUSES
+from tenure.model.lifecycle import ACTIVE, EXPIRY, STATUSES
 from tenure.operators.messages import with_payload
 
 _MONTHS = 12
 
 
+def subscriptions_as_of(trail: DataFrame, as_of: utc.Moment) -> DataFrame:
+    """Each subscription's status, plan, price and expiry as the trail had them just before a moment."""
+    known = trail.where(utc.during("created_at", None, as_of))
+    return (
+        with_payload(known, "plan", "amount_usd", "expires_at", "new_expiry")
+        .groupBy("subscription_id")
+        .agg(
+            _latest("new_status").alias("status"),
+            _latest(f"IF(event_type = '{EXPIRY}', NULL, plan)").alias("plan"),
+            _latest("amount_usd").alias("amount_usd"),
+            _latest("coalesce(expires_at, new_expiry)").alias("expires_at"),
+            F.max("created_at").alias("last_event_at"),
+        )
+    )
+
+
 def daily_status_counts(trail: DataFrame, year: int) -> DataFrame:
     """How many subscriptions held each status at the end of each day of a year."""
     day = F.greatest(utc.day("created_at"), F.lit(date(year, 1, 1)))
@@ -45,7 +61,7 @@ def mrr_movements(trail: DataFrame, year: int) -> DataFrame:
     """For each month of a year, the bridge from opening to closing monthly recurring revenue."""
     monthly = (
         with_payload(_through(trail, year), "amount_usd")
-        .groupBy("subscription_id", _month_number("created_at", year).alias("period"))
+        .groupBy("subscription_id", utc.month_number("created_at", year).alias("period"))
         .agg(_latest("new_status").alias("status"), _latest("amount_usd").alias("amount"))
     )
     window = _by_period()
@@ -76,7 +92,7 @@ def mrr_movements(trail: DataFrame, year: int) -> DataFrame:
         total(F.expr(f"IF(period = month AND movement = '{name}', abs(change), NULL)")).alias(f"{name}_usd")
         for name in ("new", "reactivated", "expansion", "contraction", "churned")
     )
-    return by_month.groupBy(_month_start("month", year).alias("month_start")).agg(
+    return by_month.groupBy(utc.numbered_month("month", year).alias("month_start")).agg(
         total(F.expr("IF(period < month, change, NULL)")).alias("opening_usd"),
         *movements,
         total("change").alias("closing_usd"),
@@ -86,7 +102,7 @@ def mrr_movements(trail: DataFrame, year: int) -> DataFrame:
 def cohort_retention(subscriptions: DataFrame, trail: DataFrame, year: int) -> DataFrame:
     """The share of each monthly start cohort of a year that is active at each later month's end."""
     members = subscriptions.where(utc.during("started_at", date(year, 1, 1), date(year + 1, 1, 1))).select(
-        F.col("id").alias("subscription_id"), _month_number("started_at", year).alias("cohort")
+        F.col("id").alias("subscription_id"), utc.month_number("started_at", year).alias("cohort")
     )
     is_active = (F.col("status") == ACTIVE).cast("int")
     changes = (
@@ -100,7 +116,7 @@ def cohort_retention(subscriptions: DataFrame, trail: DataFrame, year: int) -> D
         .groupBy("cohort", "period")
         .agg(F.sum("change").alias("change"), F.sum("joined").alias("joined"))
         .selectExpr("*", f"explode(sequence(period, {_MONTHS - 1})) AS month")
-        .groupBy(_month_start("cohort", year).alias("cohort_month"), F.expr("month - cohort AS months_since"))
+        .groupBy(utc.numbered_month("cohort", year).alias("cohort_month"), F.expr("month - cohort AS months_since"))
         .agg(F.sum("joined").alias("cohort_size"), F.sum("change").alias("active_count"))
         .selectExpr("*", "active_count / cohort_size AS retention")
     )
@@ -158,7 +174,7 @@ def _closing_statuses(trail: DataFrame, year: int, period: Column) -> DataFrame:
 
 def _month_end_statuses(trail: DataFrame, year: int) -> DataFrame:
     """Closing statuses by month number. Rows from earlier years count as January's."""
-    return _closing_statuses(trail, year, F.greatest(_month_number("created_at", year), F.lit(0)))
+    return _closing_statuses(trail, year, F.greatest(utc.month_number("created_at", year), F.lit(0)))
 
 
 def _through(trail: DataFrame, year: int) -> DataFrame:
@@ -171,13 +187,3 @@ def _latest(column: str) -> Column:
 
 def _by_period() -> WindowSpec:
     return Window.partitionBy("subscription_id").orderBy("period")
-
-
-def _month_number(time: str, year: int) -> Column:
-    """0 for January of `year`, negative before it."""
-    day = utc.day_sql(time)
-    return F.expr(f"(year({day}) - {year:d}) * {_MONTHS} + month({day}) - 1")
-
-
-def _month_start(number: str, year: int) -> Column:
-    return F.add_months(F.lit(date(year, 1, 1)), F.col(number))

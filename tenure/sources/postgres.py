@@ -1,4 +1,4 @@
-"""The warehouse tables in PostgreSQL. Needs the PostgreSQL JDBC driver on the cluster."""
+"""The warehouse tables in PostgreSQL. Needs PostgreSQL's JDBC jar on the cluster."""
 
 from __future__ import annotations
 

@@ -1,8 +1,11 @@
 """Reports that read the payloads in the audit trail."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
+from fractions import Fraction
 from itertools import pairwise
+from math import floor
 
 from tests.brute_force.rules import PLANS, STATUSES, grouped, last, payload
 from tests.tables import at
@@ -156,6 +159,37 @@ def expiry_chains(tables):
             yield row.id, subscription, parent, root, depth + 1
 
 
+def subscriptions_as_of(tables):
+    known = _in_time_order(row for row in tables.lifecycle_events if row.created_at < at("2024-07-01"))
+    for subscription, rows in grouped(known, lambda row: row.subscription_id).items():
+        charges = [row for row in rows if row.event_type in ("new_subscription", "renewal")]
+        terms = [last(payload(row, name) for row in charges) for name in ("plan", "amount_usd")]
+        yield subscription, last(row.new_status for row in rows), *terms, last(map(_expiry, rows)), rows[-1].created_at
+
+
+def revenue_recognition(tables):
+    def term(row):
+        return row.subscription_id, payload(row, "amount_usd"), payload(row, "previous_expiry"), _expiry(row)
+
+    def earned(moment, billed_at, amount, start, end):
+        if moment <= billed_at or moment >= end:
+            return 0 if moment <= billed_at else amount
+        tick = timedelta(microseconds=1)
+        share = Fraction((moment - start) // tick, (end - start) // tick) if moment > start else 0
+        return Decimal(floor(int(amount * 100) * share + Fraction(1, 2))) / 100
+
+    months = defaultdict(Counter)
+    boundaries = [at(f"2024-{month:02}-01") for month in range(1, 13)] + [_AS_OF]
+    for (_, amount, start, end), rows in grouped(_in_time_order(tables.lifecycle_events), term).items():
+        billed_at = rows[0].created_at
+        for opening, closing in pairwise(boundaries):
+            if amount and end and billed_at < closing and max(billed_at, end) >= opening:
+                before, after = (earned(t, billed_at, amount, start or billed_at, end) for t in (opening, closing))
+                billed = amount if billed_at >= opening else 0
+                months[opening.date()].update(billed=billed, earned=after - before, deferred=amount - after)
+    return [(month, sums["billed"], sums["earned"], sums["deferred"]) for month, sums in months.items()]
+
+
 def mrr_movements(tables):
     bridge = [Counter() for _ in range(12)]
     for rows in _histories(tables).values():

@@ -121,9 +121,12 @@ class _Drawer:
             del fields[self.pick(list(fields))]
         return fields
 
+    def text(self, value: object) -> str:
+        return value.isoformat(self.mostly("T", " ")) if isinstance(value, datetime) else str(value)
+
     def document(self, fields: dict, faults: float = 0.2) -> str | None:
         """An object as JSON text, now and then with an odd value, an extra field or broken syntax."""
-        values = {name: json.dumps(value, default=str) for name, value in fields.items()}
+        values = {name: json.dumps(value, default=self.text) for name, value in fields.items()}
         if values and self.chance(faults):
             values[self.pick(list(values))] = self.pick(ODD_VALUES)
         if self.chance(faults / 4):
@@ -323,6 +326,10 @@ def write_odd_tables(folder: Path, seed: int) -> Tables:
     subscriptions = [draw.subscription_row(subscription_id) for subscription_id in SUBSCRIPTIONS[:24]]
     subscriptions[21].update(status="active", plan="gold", auto_renew=False, expires_at=at("2025-01-15"))
     subscriptions[22]["status"], subscriptions[23]["status"] = "", "on hold/50%"
+    charges = [draw.charge_row(charge_id) for charge_id in range(260)]
+    for charge in charges[:40]:
+        later = charge["charged_at"] + timedelta(hours=draw.pick([0, 1]), microseconds=draw.pick([0, 1]))
+        charges.append(charge | {"charge_id": len(charges), "charged_at": later})
     return write_tables(
         folder,
         customers=[draw.customer_row(customer_id) for customer_id in CUSTOMERS[:6] + TRANSACTIONS[60:]],
@@ -333,7 +340,7 @@ def write_odd_tables(folder: Path, seed: int) -> Tables:
         topic_records=draw.repeated([draw.record_row(offset) for offset in range(800)]),
         outbox_events=draw.repeated([draw.outbox_row(number) for number in range(400)]),
         service_logs=draw.repeated([draw.log_row(line_id) for line_id in range(600)]),
-        billing_charges=draw.repeated([draw.charge_row(charge_id) for charge_id in range(300)]),
+        billing_charges=draw.repeated(charges),
         cs_requests=draw.repeated([draw.request_row(request_id) for request_id in range(250)]),
         staged_rows=[draw.staged_row(stage_id) for stage_id in range(500)],
         row_changes=draw.repeated([draw.change_row(change_id) for change_id in range(250)]),
