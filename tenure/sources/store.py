@@ -26,20 +26,25 @@ from tenure.sources.exports import conform, empty_table, read_table
 from tenure.sources.files import Folder
 from tenure.sources.scratch import fresh_location, scratch_scope
 
-# A stream writes a folder per table and micro-batch. This many at a time are merged into one.
+# A stream writes a folder per table and micro-batch. This many small ones are merged into one.
 MERGE_FAN_IN = 16
+SMALL_FOLDER_BYTES = 128 * 2**20
 
 
 @dataclass
 class Manifest:
-    """The live folders of each table, relative to the root, and how far each job has come."""
+    """The live folders of each table, relative to the root, and how far each stream has come.
+
+    A table is its export in `seed_dir` unless it was `replaced`, plus its `folders`, overridden by
+    key by its `upserts`. `small_folders` are those of `folders` that are waiting to be merged.
+    """
 
     version: int = 0
     seed_dir: str | None = None
     replaced: list[str] = field(default_factory=list)
     folders: dict[str, list[str]] = field(default_factory=dict)
+    small_folders: dict[str, list[str]] = field(default_factory=dict)
     upserts: dict[str, list[str]] = field(default_factory=dict)
-    appends: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
 
@@ -96,18 +101,17 @@ class Commit(Snapshot):
         self.next.version += 1
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. Every 16th append takes in the 15 before it, and every 256th also the 15 merged
-        ones before those, and so on. So folders stay few, and a row is rewritten only a few times."""
-        folders = self.next.folders.setdefault(table.name, [])
-        number = self.next.appends[table.name] = self.next.appends.get(table.name, 0) + 1
-        taken_in = 0
-        while number % MERGE_FAN_IN == 0:
-            number //= MERGE_FAN_IN
-            taken_in += MERGE_FAN_IN - 1
-        if taken_in:
-            rows = conform(self._scan(table, folders[-taken_in:]), table).union(conform(rows, table))
-            del folders[-taken_in:]
-        folders.append(self._write(table, rows))
+        """Add rows. When small folders have piled up, this write takes their rows in as well."""
+        folders = self.next.folders.get(table.name, [])
+        small = self.next.small_folders.setdefault(table.name, [])
+        if len(small) >= MERGE_FAN_IN:
+            rows = conform(self._scan(table, small), table).union(conform(rows, table))
+            folders = [folder for folder in folders if folder not in small]
+            small.clear()
+        added = self._write(table, rows)
+        self.next.folders[table.name] = [*folders, added]
+        if Folder(self.spark, f"{self.root}/{added}").size() < SMALL_FOLDER_BYTES:
+            small.append(added)
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key no earlier job has written, which makes a rerun harmless."""
@@ -116,7 +120,7 @@ class Commit(Snapshot):
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.next.folders[table.name] = [self._write(table, rows)]
         self.next.upserts.pop(table.name, None)
-        self.next.appends.pop(table.name, None)
+        self.next.small_folders.pop(table.name, None)
         if table.name not in self.next.replaced:
             self.next.replaced.append(table.name)
 

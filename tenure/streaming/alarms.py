@@ -77,10 +77,11 @@ def _update_alarms(commit: Commit, lines: DataFrame) -> None:
     receipts = told.where(F.col("msg") == RECEIVED).withColumnRenamed("ts", "received_at")
     waiting = commit.read(STALLED_MESSAGES).unionByName(receipts.select(*STALLED_MESSAGES.columns))
     outcomes = told.where(F.col("msg") != RECEIVED).select(*LOGGED_OUTCOMES.columns)
-    all_outcomes = commit.read(LOGGED_OUTCOMES).unionByName(outcomes)
+    # Standing alarms have been checked against the earlier outcomes; only new receipts need them.
+    earlier = commit.read(LOGGED_OUTCOMES).where(F.col("ts") >= receipts.select(F.min("received_at")).scalar())
     concurrently(
         commit.spark,
-        lambda: commit.replace(STALLED_MESSAGES, _unanswered(waiting, all_outcomes).distinct()),
+        lambda: commit.replace(STALLED_MESSAGES, _unanswered(waiting, earlier.unionByName(outcomes)).distinct()),
         lambda: commit.append(LOGGED_OUTCOMES, outcomes),
     )
 

@@ -62,15 +62,17 @@ def test_the_newest_upsert_wins_before_and_after_merging(spark, store_dir, monke
     assert_same_rows(store.snapshot(version=1).read(FIRST), [(0, "v0"), (100, "v0")])
 
 
-def test_appends_are_merged_into_few_folders(spark, store_dir, monkeypatch):
+def test_small_appends_are_merged_and_large_ones_left_alone(spark, store_dir, monkeypatch):
     monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
-    store, folder_counts = Store(spark, store_dir), []
-    for number in range(5):
+    monkeypatch.setattr(store_module, "SMALL_FOLDER_BYTES", 10_000)
+    store, locations = Store(spark, store_dir), []
+    for ids in (range(-9000, 0), range(1), range(1, 2), range(2, 3), range(3, 4)):
         with store.commit() as commit:
-            commit.append(SECOND, labelled(spark, "a", number))
-        folder_counts.append(len(store.snapshot().locations(SECOND)))
-    assert folder_counts == [1, 1, 2, 1, 2]
-    assert_same_rows(store.read(SECOND), [(number, "a") for number in range(5)])
+            commit.append(SECOND, spark.range(ids.start, ids.stop, 1, 1).selectExpr("id", "'a' AS label"))
+        locations.append(store.snapshot().locations(SECOND))
+    assert [len(folders) for folders in locations] == [1, 2, 3, 2, 3]
+    assert locations[-1][0] == locations[0][0]
+    assert_same_rows(store.read(SECOND), [(number, "a") for number in range(-9000, 4)])
 
 
 def test_folder_names_keep_awkward_values(spark, store_dir):
