@@ -43,7 +43,7 @@ FROM_CONSUMER = f"service = '{CONSUMER}'"
 
 def type_logs(lines: DataFrame) -> DataFrame:
     """Raw lines as TYPED_LOGS. Unknown fields are kept as JSON, and unparsable lines as they are."""
-    parsed = with_object(without_copies(lines, SERVICE_LOGS), "log_line")
+    parsed = with_object(spread(without_copies(lines, SERVICE_LOGS)), "log_line")
     extras = f"map_filter({ENTRIES_SQL}, (name, value) -> name NOT IN ({list_sql(_KINDS)}))"
     return (
         with_fields(parsed, _KINDS)

@@ -14,7 +14,6 @@ from tenure.model.events import DEAD_LETTER_SUFFIX, EVENT_TOPICS, EXPECTED_MIX
 from tenure.model.tables import COORDINATES, Table
 from tenure.operators.messages import inspect_records, is_valid, on_event_topics
 from tenure.operators.ordered import running_max, with_running
-from tenure.operators.skew import spread
 
 HEALTH_CHECKS = Table("topic_health_checks", "kafka_topic string, check_name string, found bigint, passed boolean")
 
@@ -34,7 +33,7 @@ def topic_health(records: DataFrame) -> DataFrame:
         "misrouted": F.col("kafka_topic") != event_topic(),
     }
     found = (
-        inspect_records(spread(on_event_topics(records)))
+        inspect_records(on_event_topics(records))
         .select(
             *COORDINATES,
             (~is_valid()).alias("invalid"),

@@ -34,6 +34,9 @@ from tenure.sources.store import Snapshot
 
 KEY_COLUMNS = ("table_name", "column_name", "key_value")
 
+# A supplied id this high does not move the sequence, which would otherwise have no room left.
+_SERIAL_CEILING = 2**62
+
 
 def with_violations(
     parsed: DataFrame, columns_by_table: Mapping[str, Sequence[Field]], whole_rows: bool = True
@@ -159,7 +162,7 @@ def apply_defaults(staged: DataFrame, table: WarehouseTable, now: utc.Moment, wa
 
     rows = materialize(filled.selectExpr("stage_id", *table.columns, f"{is_absent_sql('id')} AS needs_id"))
     taken = rows.select("id").union(warehouse.read(table).select("id"))
-    numbered = with_serial_ids(rows.where("needs_id"), ["stage_id"], taken)
+    numbered = with_serial_ids(rows.where("needs_id"), ["stage_id"], taken.where(F.col("id") < _SERIAL_CEILING))
     return rows.where("NOT needs_id").unionByName(numbered).drop("needs_id")
 
 

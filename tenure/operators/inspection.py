@@ -17,7 +17,6 @@ from tenure.model.fields import Kind
 from tenure.model.lifecycle import EVENT_TYPES
 from tenure.model.tables import ARRIVAL_ORDER, COORDINATES
 from tenure.operators.messages import allowed_names_sql, inspect_records, is_valid, parse_records, record_type_sql
-from tenure.operators.skew import spread
 
 WHOLE_RECORD = "record"
 
@@ -26,7 +25,7 @@ _IN_ENVELOPE = f"field IN ({list_sql([WHOLE_RECORD, *ENVELOPE_COLUMNS])})"
 
 def peek_envelope(records: DataFrame) -> DataFrame:
     """The envelope fields exactly as written, and the topics that the record's type belongs on."""
-    read = with_fields(parse_records(spread(records)), dict.fromkeys(ENVELOPE_COLUMNS, Kind.TEXT))
+    read = with_fields(parse_records(records), dict.fromkeys(ENVELOPE_COLUMNS, Kind.TEXT))
     envelopes = read.selectExpr(*COORDINATES, *ENVELOPE_COLUMNS).distinct()
     return envelopes.withColumns({"route_topic": event_topic(), "dlq_topic": dead_letter_topic(event_topic())})
 
@@ -47,7 +46,7 @@ def field_faults(records: DataFrame) -> DataFrame:
         WHEN {_IN_ENVELOPE} AND NOT {is_string_sql("entries[field]")} THEN 'type'
         ELSE 'value' END"""
     return (
-        inspect_records(spread(records))
+        inspect_records(records)
         .where(~is_valid())
         .selectExpr(*COORDINATES, "event_type", f"{ENTRIES_SQL} AS entries", f"inline({faults})")
         .selectExpr(*COORDINATES, "event_type", "field", f"coalesce(code, {why_refused}) AS code")
@@ -65,7 +64,7 @@ def payload_faults(records: DataFrame) -> DataFrame:
 
 def schema_drift(records: DataFrame) -> DataFrame:
     """How often, and from when to when, each event type came with each unexpected field."""
-    read = with_fields(parse_records(spread(records)), {"event_type": Kind.TEXT})
+    read = with_fields(parse_records(records), {"event_type": Kind.TEXT})
     unexpected = f"array_except(map_keys({ENTRIES_SQL}), {allowed_names_sql()})"
     if_typed = f"IF(event_type IN ({list_sql(EVENT_TYPES)}), {unexpected}, NULL)"
     return (

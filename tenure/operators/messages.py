@@ -61,7 +61,7 @@ def on_event_topics(records: DataFrame) -> DataFrame:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the JSON object in `record_value`."""
-    return with_object(records, "try_validate_utf8(string(record_value))")
+    return with_object(spread(records), "try_validate_utf8(string(record_value))")
 
 
 def record_type_sql() -> str:

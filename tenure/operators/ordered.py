@@ -112,8 +112,8 @@ def with_numbers(rows: DataFrame, order: Sequence[str], column: str, first: int
 
 def with_serial_ids(rows: DataFrame, order: Sequence[str], existing: DataFrame) -> DataFrame:
     """Add `id`, counting on without gaps from the highest `id` in `existing`."""
-    highest = existing.select("id").orderBy(F.desc_nulls_last("id")).first()
-    return with_numbers(rows, order, "id", first=(highest and highest.id or 0) + 1)
+    newest = existing.select("id").dropna().orderBy(F.desc("id")).first()
+    return with_numbers(rows, order, "id", first=newest.id + 1 if newest else 1)
 
 
 def _carries(

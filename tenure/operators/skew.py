@@ -27,7 +27,8 @@ SLICE = "_slice"
 
 _PROBES_PER_HOT_KEY = 200
 _BYTES_PER_ROW = 40
-_MEGABYTE = 2**20
+_MIN_SPREAD_BYTES = 256 * 2**10
+_MAX_SPREAD_BYTES_PER_CORE = 64 * 2**20
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str], patience: int = 1) -> Column | None:
@@ -85,7 +86,7 @@ def spread(rows: DataFrame) -> DataFrame:
     Only moderate input is shuffled for this: more splits by itself, and less is not worth it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not _MEGABYTE < input_bytes(rows) < cores * 64 * _MEGABYTE:
+    if rows.isStreaming or not _MIN_SPREAD_BYTES < input_bytes(rows) < cores * _MAX_SPREAD_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 

@@ -29,7 +29,10 @@ def read_table(
 
 
 def append_rows(rows: DataFrame, url: str, table: WarehouseTable, properties: Mapping[str, str]) -> None:
-    """Insert rows. Text is sent untyped, for the server to read as uuid, enum or jsonb."""
+    """Insert rows. Text is sent untyped, for the server to read as uuid, enum or jsonb.
+
+    Each task is one transaction. If one is repeated after its commit, the primary key refuses it.
+    """
     conform(rows, table).write.jdbc(
         url,
         _DATABASE_NAMES.get(table, table.name),

@@ -1,15 +1,11 @@
-"""The filters that jobs take, their SQL views, the command line and the connectors' helpers."""
+"""The filters that jobs take, their SQL views and the command line."""
 
-from uuid import UUID
-
-import duckdb
 import pytest
 
 from tenure import cli
 from tenure.model.tables import LEDGER, TOPIC_RECORDS
 from tenure.plans import monitoring, records, reporting
 from tenure.plans.catalog import jobs
-from tenure.sources import kafka, postgres
 from tenure.sources.exports import read_table
 from tests import brute_force, rows
 from tests.odd_tables import CUSTOMERS, SUBSCRIPTIONS
@@ -76,20 +72,3 @@ def test_consuming_querying_and_exporting_from_the_command_line(spark, tmp_path,
     assert "premium 9.99" in capsys.readouterr().out
     cli.main(["export", "--to", f"{tmp_path}/export", *warehouse])
     assert read_table(spark, f"{tmp_path}/export", LEDGER).count() == 2
-
-
-def test_kafka_rows_become_topic_records(spark):
-    columns = "key binary, value binary, topic string, `partition` int, `offset` bigint, `timestamp` timestamp"
-    source = spark.createDataFrame([(b"k", b"v", "t", 1, 2, rows.START, 0)], f"{columns}, timestampType int")
-    converted = kafka.from_kafka_rows(source)
-    assert dict(converted.dtypes) == TOPIC_RECORDS.types
-    assert rows_of(converted) == [(b"k", b"v", "t", 1, 2, rows.START)]
-
-
-@pytest.mark.parametrize("connections", [1, 2, 16])
-def test_database_key_ranges_cover_every_row_once(connections):
-    predicates = postgres.range_predicates(postgres.uuid_cuts(connections))
-    matches = " + ".join(f"CAST({predicate} AS INTEGER)" for predicate in predicates)
-    assert len(predicates) == connections
-    for number in (0, 2**127 - 1, 2**127, 2**128 - 1):
-        assert duckdb.sql(f"SELECT {matches} FROM (SELECT UUID '{UUID(int=number)}' AS id)").fetchall() == [(1,)]

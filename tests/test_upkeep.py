@@ -35,6 +35,7 @@ def test_tables_hold_their_stored_rows_plus_exactly_the_loaded_ones(spark, odd,
 
 def test_defaults_fill_omitted_columns_but_not_nulls(spark, tmp_path):
     documents = ['{"id": 41, "event_payload": {"a": [1]}}', '{"retry_count": null}', '{"id": null, "resolved": "y"}']
+    documents.append('{"id": 9223372036854775807}')
     staged = [{"stage_id": n, "target_table": "dlq_events", "row_json": text} for n, text in enumerate(documents)]
     typed = upkeep.apply_table_defaults(spark, write_tables(tmp_path, staged_rows=staged).folder, table="dlq_events")
     now = at("2025-01-02")
@@ -42,6 +43,7 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark, tmp_path):
         (0, 41, '{"a":[1]}', 0, False, now),
         (1, 42, None, None, False, now),
         (2, None, None, 0, True, now),
+        (3, 2**63 - 1, None, 0, False, now),
     ]
 
 
