@@ -73,18 +73,19 @@ def with_fields(parsed: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:
     for name, kind in kinds.items():
         names_by_kind[kind].append(name)
 
-    readings = {}
+    cells, readings = [], {}
     for kind, names in names_by_kind.items():
-        values = ", ".join(f"_values.`{name}`" for name in names)
-        pairs = f"transform(array({values}), _value -> struct(_value AS value, string(_value) AS text))"
-        reader = f"IF(_field.text IS NULL, NULL, {read_sql(kind, '_field.value', '_field.text')})"
-        readings[f"_{kind.name}"] = f"transform({pairs}, _field -> {reader})"
+        values = f"array({', '.join(f'_fields.`{name}`' for name in names)})"
+        cells.append(f"struct({values} AS values, CAST({values} AS array<string>) AS texts) AS {kind.name}")
+        reader = f"(_value, _text) -> IF(_text IS NULL, NULL, {read_sql(kind, '_value', '_text')})"
+        readings[f"_{kind.name}"] = f"zip_with(_cells.{kind.name}.values, _cells.{kind.name}.texts, {reader})"
 
     wanted = ", ".join(f"`{name}`: variant" for name in kinds)
     columns = (f"get(_{kind.name}, {names_by_kind[kind].index(name)}) AS `{name}`" for name, kind in kinds.items())
     return (
-        parsed.selectExpr("*", f"try_variant_get({OBJECT}, '$[0]', 'struct<{wanted}>') AS _values")
-        .selectExpr("* EXCEPT (_values)", *(f"{sql} AS {column}" for column, sql in readings.items()))
+        parsed.selectExpr("*", f"try_variant_get({OBJECT}, '$[0]', 'struct<{wanted}>') AS _fields")
+        .selectExpr("* EXCEPT (_fields)", evaluated_once_sql(f"struct({', '.join(cells)})") + " AS _cells")
+        .selectExpr("* EXCEPT (_cells)", *(f"{sql} AS {column}" for column, sql in readings.items()))
         .selectExpr(f"* EXCEPT ({', '.join(readings)})", *columns)
     )
 

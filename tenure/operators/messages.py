@@ -28,7 +28,7 @@ from tenure.functions.json_values import (
     with_fields,
     with_object,
 )
-from tenure.functions.literals import case_sql, list_sql, literal_sql, mapped_sql
+from tenure.functions.literals import case_sql, list_sql, literal_sql
 from tenure.functions.utc import JSON_TIME_OPTIONS
 from tenure.model.events import ENVELOPE, EVENT_COLUMNS, EVENT_KINDS, EVENT_TOPICS, PAYLOADS, payload_definitions
 from tenure.model.fields import Derived, Field, Kind
@@ -66,8 +66,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def record_type_sql() -> str:
     """The type of a parsed record whose `event_type` has been read: the topic's if it names none."""
-    topic_type = mapped_sql("kafka_topic", dict(zip(EVENT_TOPICS, EVENT_TYPES)))
-    return f"IF({_UNTYPED}, {topic_type}, event_type)"
+    return f"IF({_UNTYPED}, {literal_sql(dict(zip(EVENT_TOPICS, EVENT_TYPES)))}[kafka_topic], event_type)"
 
 
 def allowed_names_sql() -> str:
@@ -163,8 +162,8 @@ def _judge(read: DataFrame, other_reason: str) -> DataFrame:
     """Add the verdict to rows with the event columns, null where unreadable, and `supplied` names."""
     listed = {field.name: _listed_sql(field) for field in ENVELOPE if field.choices}
     for name in EVENT_COLUMNS:
-        if any(field.choices for field in payload_definitions(name).values()):
-            listed[name] = _by_type_sql(name, _listed_sql)
+        if choices := {key: field.choices for key, field in payload_definitions(name).items() if field.choices}:
+            listed[name] = f"IF(array_contains({literal_sql(choices)}[event_type], {name}), {name}, NULL)"
 
     # Most messages are sound, which a few bit operations show. Names are listed only for the rest.
     readable = " | ".join(f"IF({name} IS NULL, 0, {bit})" for name, bit in _BITS.items())
@@ -229,7 +228,7 @@ def _checked_sql(name: str, kind: Kind) -> str:
 def _listed_sql(field: Field) -> str:
     if not field.choices:
         return field.name
-    return f"IF({field.name} IN ({list_sql(field.choices)}), {field.name}, NULL)"
+    return f"IF(array_contains({literal_sql(field.choices)}, {field.name}), {field.name}, NULL)"
 
 
 def _by_type_sql(name: str, expression: Callable[[Field], str]) -> str:
@@ -241,7 +240,7 @@ def _by_type_sql(name: str, expression: Callable[[Field], str]) -> str:
 def _per_type_sql(names: dict[str | None, list[str]], form: Callable[[list[str]], object] = list) -> str:
     """The names that go with the row's event type, in the given form."""
     by_type = {event_type: form(names[event_type]) for event_type in EVENT_TYPES}
-    return mapped_sql("event_type", by_type, form(names[None]))
+    return f"coalesce({literal_sql(by_type)}[event_type], {literal_sql(form(names[None]))})"
 
 
 def _bits(names: Iterable[str]) -> int:

@@ -9,6 +9,7 @@ import pytest
 from tenure.model.tables import LEDGER, TOPIC_RECORDS, TRAIL
 from tenure.sources import kafka, postgres
 from tests.rows import START
+from tests.tables import rows_of
 
 # Both addresses are made up for the test.
 SERVERS = "broker.example:9092"

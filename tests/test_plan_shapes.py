@@ -54,5 +54,10 @@ def test_a_message_is_parsed_once_however_it_is_filtered(spark, odd, plan_of):
     assert plan_of(decoded.where(is_valid()).where("amount_usd > 5")).count("parseJson") == 1
 
 
+def test_the_generated_decoder_is_small_enough_for_the_jvm_to_compile(spark, odd, capsys):
+    decode_records(read_table(spark, odd.folder, TOPIC_RECORDS)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_the_latest_rows_are_picked_before_the_shuffle(spark, odd, plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(reporting.recent_transactions(spark, odd.folder)))
