@@ -31,21 +31,24 @@ def with_risk(rows: DataFrame, examples: DataFrame, features: Sequence[str], lab
         examples.select(traits.alias("traits"), F.col(label).cast("double").alias("label"))
         .unionByName(prior)
         .groupBy("traits")
-        .agg(F.avg("label").alias("label"), F.count("*").alias("count"))
+        .agg(F.avg("label").alias("label"), F.count("*").alias("examples"))
         .sortWithinPartitions("traits")
     )
     commonest = (
-        cells.select(F.explode("traits").alias("trait"), "count")
+        cells.select(F.explode("traits").alias("trait"), "examples")
         .groupBy("trait")
-        .sum("count")
-        .orderBy(F.desc("sum(count)"), "trait")
+        .agg(F.sum("examples").alias("examples"))
+        .orderBy(F.desc("examples"), "trait")
         .take(_VOCABULARY_SIZE)
     )
     encoder = CountVectorizerModel.from_vocabulary([row.trait for row in commonest], "traits", "features")
+
+    # Weights of at most 1 make the solver start near even odds. From extreme ones it can diverge.
+    weighted = cells.withColumn("weight", F.col("examples") / commonest[0].examples)
     learner = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", predictionCol="risk", regParam=_PENALTY, tol=1e-2
+        family="binomial", weightCol="weight", predictionCol="risk", regParam=_PENALTY, tol=1e-2
     )
-    model = learner.fit(encoder.transform(cells))
+    model = learner.fit(encoder.transform(weighted))
     return model.transform(encoder.transform(rows.withColumn("traits", traits))).select(*rows.columns, "risk")
 
 

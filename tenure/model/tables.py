@@ -37,7 +37,7 @@ class Table:
 
 @dataclass(frozen=True)
 class WarehouseTable(Table):
-    """A table with column rules, unique columns and references to the ids of parent tables."""
+    """A table with column rules, unique columns and foreign keys to the ids of parent tables."""
 
     fields: tuple[Field, ...] = ()
     unique: tuple[str, ...] = ()

@@ -40,7 +40,7 @@ BUSINESS_RULES = {
 
 
 def orphans(tables: Mapping[WarehouseTable, DataFrame]) -> DataFrame:
-    """One row per reference whose parent is missing. All foreign keys share one anti join."""
+    """One row per child row and column whose parent is missing. All foreign keys share one anti join."""
     references, parents = [], {}
     for table, rows in tables.items():
         if table.parents:
@@ -78,8 +78,8 @@ def audit_chain_breaks(trail: DataFrame) -> DataFrame:
         "illegal": "expected IS NOT NULL",
         "wrong_result": "expected IS NULL OR expected <=> result",
     }
-    judged = chained.withColumn("expected", next_status("previous_status"))
-    return _broken(judged, rules, "id", "subscription_id").select("id", "rule", "subscription_id")
+    decided = chained.withColumn("expected", next_status("previous_status"))
+    return _broken(decided, rules, "id", "subscription_id").select("id", "rule", "subscription_id")
 
 
 def warehouse_mismatches(subscriptions: DataFrame, trail: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from tenure.sources.store import Commit
 
 LOAD_OUTCOMES = Table("load_outcomes", "stage_id bigint, target_table string, outcome string", key=("stage_id",))
 
-_REFERENCES = list(dict.fromkeys(column for table in WAREHOUSE_TABLES for column, _ in table.parents))
+_FOREIGN_KEYS = list(dict.fromkeys(column for table in WAREHOUSE_TABLES for column, _ in table.parents))
 
 
 def load_staged_rows(commit: Commit, staged: DataFrame, now: utc.Moment) -> None:
@@ -43,11 +43,11 @@ def load_staged_rows(commit: Commit, staged: DataFrame, now: utc.Moment) -> None
             *STAGED_ROWS.columns,
             violations_text().alias("error_reason"),
             staged_keys().alias("keys"),
-            *(F.expr(staged_value_sql(Field(name, Kind.UUID))).alias(name) for name in ("id", *_REFERENCES)),
+            *(F.expr(staged_value_sql(Field(name, Kind.UUID))).alias(name) for name in ("id", *_FOREIGN_KEYS)),
         )
     )
-    judged = _judge_parents_first(commit, checked)
-    loaded = judged.where("outcome = 'loaded'")
+    decided = _decide_parents_first(commit, checked)
+    loaded = decided.where("outcome = 'loaded'")
 
     def append(table: WarehouseTable) -> None:
         commit.append(table, apply_defaults(loaded, table, now, commit))
@@ -55,29 +55,29 @@ def load_staged_rows(commit: Commit, staged: DataFrame, now: utc.Moment) -> None
     concurrently(
         commit.spark,
         *(partial(append, table) for table in WAREHOUSE_TABLES),
-        lambda: commit.append(LOAD_OUTCOMES, judged),
-        lambda: quarantine(commit, judged, STAGED_ROWS.name, "stage_id", "row_json"),
+        lambda: commit.append(LOAD_OUTCOMES, decided),
+        lambda: quarantine(commit, decided, STAGED_ROWS.name, "stage_id", "row_json"),
     )
 
 
-def _judge_parents_first(commit: Commit, checked: DataFrame) -> DataFrame:
-    """Add `outcome`. Tables with the same parents are judged together, after those parents."""
+def _decide_parents_first(commit: Commit, checked: DataFrame) -> DataFrame:
+    """Add `outcome`. Tables with the same parents are decided together, after those parents."""
     generations = defaultdict(list)
     for table in WAREHOUSE_TABLES:
         generations[table.parents].append(table)
 
-    judged = [checked.where("error_reason IS NOT NULL").withColumn("outcome", F.lit("bad_row"))]
+    decided = [checked.where("error_reason IS NOT NULL").withColumn("outcome", F.lit("bad_row"))]
     known_ids: dict[WarehouseTable, DataFrame] = {}
     for parents, tables in generations.items():
         rows = checked.where(F.isnull("error_reason") & F.col("target_table").isin([t.name for t in tables]))
         for column, parent in parents:
             rows = _refuse_orphans(rows, column, known_ids[parent])
-        decided = materialize(_refuse_duplicates(rows, stored_keys({t: commit.read(t) for t in tables})))
-        judged.append(decided)
+        generation = materialize(_refuse_duplicates(rows, stored_keys({t: commit.read(t) for t in tables})))
+        decided.append(generation)
         for table in tables:
-            added = decided.where(f"outcome = 'loaded' AND target_table = '{table.name}' AND id IS NOT NULL")
+            added = generation.where(f"outcome = 'loaded' AND target_table = '{table.name}' AND id IS NOT NULL")
             known_ids[table] = commit.read(table).selectExpr("string(id) AS id").union(added.select("id"))
-    return reduce(DataFrame.unionByName, judged)
+    return reduce(DataFrame.unionByName, decided)
 
 
 def _refuse_orphans(rows: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ FAULT_COLUMNS = ("missing", "refused", "unexpected", "exceeds")
 NOT_UTF8 = "not_utf8"
 NOT_OBJECT = "not_object"
 
-# Field names by event type. Of a message without a known type, only the envelope is judged.
+# Field names by event type. Of a message without a known type, only the envelope is checked.
 _FIELDS = {None: ENVELOPE} | {event_type: ENVELOPE + fields for event_type, fields in PAYLOADS.items()}
 _ALLOWED = {key: [field.name for field in fields] for key, fields in _FIELDS.items()}
 _REQUIRED = {key: [field.name for field in fields if field.required] for key, fields in _FIELDS.items()}
@@ -88,7 +88,7 @@ def inspect_records(records: DataFrame, identity: Iterable[str] = COORDINATES) -
         unparsed=f"IF({OBJECT} IS NULL, IF({bad_bytes}, '{NOT_UTF8}', '{NOT_OBJECT}'), NULL)",
     )
     fresh_id = stable_uuid_sql("record", *identity)
-    return _fill_defaults(_judge(read, "concat('record: ', unparsed)"), fresh_id, now="arrived_at")
+    return _fill_defaults(_with_verdict(read, "concat('record: ', unparsed)"), fresh_id, now="arrived_at")
 
 
 def decode_records(records: DataFrame, identity: Iterable[str] = COORDINATES) -> DataFrame:
@@ -116,8 +116,8 @@ def validate_events(events: DataFrame) -> DataFrame:
     }
     earlier_reason = "error_reason" if "error_reason" in columns else "string(NULL)"
     read = _update(events, **checked, supplied=supplied, earlier_reason=earlier_reason).drop("error_reason")
-    judged = _fill_defaults(_judge(read, "earlier_reason"), fresh_id="NULL", now="NULL")
-    return judged.drop("earlier_reason", *FAULT_COLUMNS)
+    decided = _fill_defaults(_with_verdict(read, "earlier_reason"), fresh_id="NULL", now="NULL")
+    return decided.drop("earlier_reason", *FAULT_COLUMNS)
 
 
 def merge_feeds(feeds: Iterable[DataFrame]) -> DataFrame:
@@ -158,7 +158,7 @@ def with_payload(trail: DataFrame, *names: str) -> DataFrame:
     return _update(read, **{name: _by_type_sql(name, reading) for name in names}).drop(OBJECT)
 
 
-def _judge(read: DataFrame, other_reason: str) -> DataFrame:
+def _with_verdict(read: DataFrame, other_reason: str) -> DataFrame:
     """Add the verdict to rows with the event columns, null where unreadable, and `supplied` names."""
     listed = {field.name: _listed_sql(field) for field in ENVELOPE if field.choices}
     for name in EVENT_COLUMNS:
@@ -195,7 +195,7 @@ def _judge(read: DataFrame, other_reason: str) -> DataFrame:
     return faults.selectExpr("* EXCEPT (supplied, readable, sound)", f"{reason} AS error_reason")
 
 
-def _fill_defaults(judged: DataFrame, fresh_id: str, now: str) -> DataFrame:
+def _fill_defaults(decided: DataFrame, fresh_id: str, now: str) -> DataFrame:
     """Fill the nulls that have a default. In a valid message, every null is an absent field."""
     derived = {
         Derived.FRESH_ID: fresh_id,
@@ -211,7 +211,7 @@ def _fill_defaults(judged: DataFrame, fresh_id: str, now: str) -> DataFrame:
     for name in EVENT_COLUMNS:
         if not all(field.required for field in payload_definitions(name).values()):
             defaults[name] = _by_type_sql(name, lambda field: literal_sql(field.default))
-    return _update(judged, **{name: f"coalesce({name}, {default})" for name, default in defaults.items()})
+    return _update(decided, **{name: f"coalesce({name}, {default})" for name, default in defaults.items()})
 
 
 def _checked_sql(name: str, kind: Kind) -> str:

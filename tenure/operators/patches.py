@@ -42,12 +42,11 @@ def apply_changes(commit: Commit, table: WarehouseTable, changes: DataFrame, now
     required = [field for field in table.fields if field.required]
     can_insert = " AND ".join(f"new_{field.name} IS NOT NULL" if field in fields else "false" for field in required)
     combined = _last_values(edits, fields).withColumn("can_insert", F.expr(can_insert))
-    homeless = combined.where("NOT can_insert").join(stored, "id", "left_anti").selectExpr(
-        "id", "'no such row' AS id_fault"
-    )
+    unknown = combined.where("NOT can_insert").join(stored, "id", "left_anti")
 
     def quarantine_refused() -> None:
-        refused = lookup(edits, homeless, ["id"]).withColumn("error_reason", F.coalesce("error_reason", "id_fault"))
+        matched = lookup(edits, unknown.selectExpr("id", "'no such row' AS id_fault"), ["id"])
+        refused = matched.withColumn("error_reason", F.coalesce("error_reason", "id_fault"))
         quarantine(commit, refused, ROW_CHANGES.name, "change_id", "patch_json")
 
     concurrently(commit.spark, lambda: commit.replace(table, _merge(stored, combined, fields, now)), quarantine_refused)

@@ -42,20 +42,20 @@ def redrive(commit: Commit) -> None:
     letters = materialize(decode_records(records, identity=["letter_id"]).drop("record_value"))
     subscriptions = commit.read(SUBSCRIPTIONS)
     closed = close_in_passes(letters.where(is_valid()), opening_statuses(subscriptions), commit.read(LEDGER))
-    judged = materialize(
+    decided = materialize(
         letters.join(closed, "letter_id", "left").withColumn(
             "outcome", F.expr(f"coalesce(outcome, IF(error_reason IS NULL, '{STUCK}', '{INVALID}'))")
         )
     )
 
-    report = judged.selectExpr("letter_id AS id", "outcome", "pass_no")
+    report = decided.selectExpr("letter_id AS id", "outcome", "pass_no")
     updated = unresolved.join(report, "id").withColumns(
         {
             "resolved": F.expr("pass_no IS NOT NULL"),
             "retry_count": F.expr("IF(pass_no IS NULL, try_add(coalesce(retry_count, 0), 1), retry_count)"),
         }
     )
-    applied = judged.where(f"outcome = '{APPLIED}'").withColumns(
+    applied = decided.where(f"outcome = '{APPLIED}'").withColumns(
         dict.fromkeys(("kafka_topic", "kafka_partition", "kafka_offset"), F.lit(None).cast("string"))
     )
     concurrently(

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT DISTINCT r.*, s.customer_id,
            CASE WHEN (agent_role IN ('agent', 'admin')) IS NOT TRUE THEN 'forbidden'
                 WHEN s.id IS NULL THEN 'not_found'
@@ -14,7 +14,7 @@ WITH judged AS (
            sha256(
                concat_ws('|', subscription_id, 'cancellation', CAST(requested_at AT TIME ZONE 'UTC' AS DATE))
            ) AS idempotency_key
-    FROM judged
+    FROM decided
     WHERE outcome = 'published'
 )
-SELECT * FROM (SELECT request_id, outcome FROM judged) LEFT JOIN published USING (request_id)
+SELECT * FROM (SELECT request_id, outcome FROM decided) LEFT JOIN published USING (request_id)

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT DISTINCT r.*, s.expires_at, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day,
            CASE WHEN (agent_role IN ('agent', 'admin')) IS NOT TRUE THEN 'forbidden'
                 WHEN s.id IS NULL THEN 'not_found'
@@ -10,7 +10,7 @@ WITH judged AS (
     WHERE request_kind = 'extend'
 ), firsts AS (
     SELECT *
-    FROM judged
+    FROM decided
     WHERE refusal IS NULL
     QUALIFY row_number() OVER (PARTITION BY subscription_id, day ORDER BY requested_at, request_id) = 1
 ), published AS (
@@ -27,5 +27,5 @@ WITH judged AS (
 SELECT j.request_id,
        coalesce(refusal, CASE WHEN p.request_id IS NULL THEN 'repeat' ELSE 'published' END) AS outcome,
        p.* EXCLUDE (request_id)
-FROM judged j
+FROM decided j
 LEFT JOIN published p ON p.request_id = j.request_id

@@ -2,7 +2,7 @@ WITH events AS (
     SELECT DISTINCT event_id, event_type, subscription_id, occurred_at, queued_at,
            epoch_us(queued_at) - epoch_us(occurred_at) AS delay
     FROM outbox_events
-), judged AS (
+), decided AS (
     SELECT *, EXISTS (
         SELECT 1 FROM events other
         WHERE other.subscription_id = e.subscription_id
@@ -14,5 +14,5 @@ WITH events AS (
 SELECT CAST(queued_at AT TIME ZONE 'UTC' AS DATE) AS queued_day, event_type, count(*) AS event_count,
        count(*) FILTER (overtaken) AS out_of_order, count(*) FILTER (delay > 3600000000) AS over_one_hour,
        max(delay) AS max_delay_us
-FROM judged
+FROM decided
 GROUP BY queued_day, event_type

@@ -7,7 +7,7 @@ WITH priced AS (
         ON t.id = r.transaction_id
        AND t.event_type IN ('new_subscription', 'renewal') AND t.status = 'success' AND t.amount_usd > 0
     WHERE request_kind = 'refund'
-), judged AS (
+), decided AS (
     -- Half-even: a remainder of exactly 50 rounds up only from an odd number of cents.
     SELECT *, (hundredths_of_cents + 49 + hundredths_of_cents // 100 % 2) // 100 * 0.01 AS refund,
            CASE WHEN agent_role IS DISTINCT FROM 'admin' THEN 'forbidden'
@@ -24,7 +24,7 @@ WITH priced AS (
            sha256(
                concat_ws('|', subscription_id, 'refund', CAST(requested_at AT TIME ZONE 'UTC' AS DATE))
            ) AS idempotency_key
-    FROM judged
+    FROM decided
     WHERE outcome = 'published'
 )
-SELECT * FROM (SELECT request_id, outcome FROM judged) LEFT JOIN published USING (request_id)
+SELECT * FROM (SELECT request_id, outcome FROM decided) LEFT JOIN published USING (request_id)

@@ -23,7 +23,7 @@ def start_consumer(
     """
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        judged = consume_in_arrival_order(commit, batch)
-        logger.info("Consumed a batch: %s", outcome_counts(judged).first().asDict())
+        decided = consume_in_arrival_order(commit, batch)
+        logger.info("Consumed a batch: %s", outcome_counts(decided).first().asDict())
 
     return write_to_store(records, warehouse, checkpoint, trigger, write)

@@ -34,7 +34,7 @@ def sample():
 
 @pytest.fixture(scope="session")
 def large_sample():
-    """Realistic tables that are large enough to judge estimates and models by."""
+    """Realistic tables that are large enough to measure estimates and models on."""
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -1,4 +1,4 @@
-"""Models are judged on what follows their cut, and never see it."""
+"""Models are measured on what follows their cut, and never see it."""
 
 from statistics import fmean
 
