@@ -61,6 +61,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join `rows` to a `table` that has at most one row per key.
 
     Rows of hot keys are not shuffled. Their partners, at most MAX_HOT_KEYS rows, are broadcast.
+    `how` is left, inner or left_anti.
     """
     keys = list(keys)
     hot = hot_key_test(rows, keys)

@@ -82,11 +82,11 @@ def relay(store: Store, deliver: Callable[[DataFrame], None], name: str = "kafka
     """
     marker = f"relay:{name}"
     with store.commit() as commit:
-        waiting = commit.read(TOPIC_LOG).where(f"kafka_offset > {commit.manifest.progress.get(marker, -1)}")
+        waiting = commit.read(TOPIC_LOG).where(f"kafka_offset > {commit.progress(marker)}")
         records, last_offset = waiting.selectExpr("count(*)", "max(kafka_offset)").first()
         if records:
             deliver(waiting)
-            commit.next.progress[marker] = last_offset
+            commit.note_progress(marker, last_offset)
     logger.info("Relayed %d records to %s", records, name)
     return records
 

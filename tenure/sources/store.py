@@ -82,6 +82,10 @@ class Snapshot:
         """The folders behind `written`, for readers outside this library."""
         return [f"{self.root}/{folder}" for folder in self.manifest.folders.get(table.name, [])]
 
+    def progress(self, reader: str) -> int:
+        """How far a stream or relay has come, by its own numbering; -1 before it has begun."""
+        return self.manifest.progress.get(reader, -1)
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(table.ddl).option("basePath", f"{self.root}/{table.name}")
         rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
@@ -142,6 +146,9 @@ class Commit(Snapshot):
         added = [f"{written}/{name}" for name in names if name.startswith(f"{table.split_by}=")]
         self.next.folders[table.name] = kept + added
 
+    def note_progress(self, reader: str, position: int) -> None:
+        self.next.progress[reader] = position
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/write=v{self.next.version:010d}-{uuid4().hex[:12]}"
         conform(rows, table).write.parquet(f"{self.root}/{folder}", partitionBy=table.split_by)

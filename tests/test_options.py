@@ -1,5 +1,8 @@
 """The filters that jobs take, their SQL views and the command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tenure import cli
@@ -51,6 +54,11 @@ def test_scanning_given_offset_ranges(spark, odd):
     assert_same_rows(rows_of(scanned, "kafka_partition", "kafka_offset"), expected)
 
 
+def test_every_job_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(jobs())
+
+
 def test_the_command_line_converts_job_options():
     command = 'run scan_event_log --data d --topics a b --end-offsets {"a":{"0":5}}'
     arguments = cli.build_parser().parse_args(command.split())
