@@ -17,6 +17,7 @@ from tenure.model.fields import Kind
 from tenure.model.lifecycle import EVENT_TYPES
 from tenure.model.tables import ARRIVAL_ORDER, COORDINATES
 from tenure.operators.messages import allowed_names_sql, inspect_records, is_valid, parse_records, record_type_sql
+from tenure.operators.suspects import suspects
 
 WHOLE_RECORD = "record"
 
@@ -46,7 +47,7 @@ def field_faults(records: DataFrame) -> DataFrame:
         WHEN {_IN_ENVELOPE} AND NOT {is_string_sql("entries[field]")} THEN 'type'
         ELSE 'value' END"""
     return (
-        inspect_records(records)
+        inspect_records(suspects(records))
         .where(~is_valid())
         .selectExpr(*COORDINATES, "event_type", f"{ENTRIES_SQL} AS entries", f"inline({faults})")
         .selectExpr(*COORDINATES, "event_type", "field", f"coalesce(code, {why_refused}) AS code")
@@ -64,7 +65,7 @@ def payload_faults(records: DataFrame) -> DataFrame:
 
 def schema_drift(records: DataFrame) -> DataFrame:
     """How often, and from when to when, each event type came with each unexpected field."""
-    read = with_fields(parse_records(records), {"event_type": Kind.TEXT})
+    read = with_fields(parse_records(suspects(records)), {"event_type": Kind.TEXT})
     unexpected = f"array_except(map_keys({ENTRIES_SQL}), {allowed_names_sql()})"
     if_typed = f"IF(event_type IN ({list_sql(EVENT_TYPES)}), {unexpected}, NULL)"
     return (

@@ -12,8 +12,10 @@ from tenure.functions import business, utc
 from tenure.functions.identifiers import day_key, stable_uuid
 from tenure.functions.json_values import OBJECT, with_fields, with_object
 from tenure.model.fields import Kind
+from tenure.operators.suspects import suspects
 from tests.brute_force import rules
 from tests.odd_tables import NON_MESSAGES, ODD_VALUES, WRAPPINGS
+from tests.rows import event
 from tests.tables import assert_same_rows, at, rows_of
 
 ID = "0123abcd-4567-89ef-0123-456789abcdef"
@@ -86,6 +88,25 @@ def test_only_exactly_one_object_is_an_object(spark):
     assert_same_rows(rows_of(parsed, "text", f"{OBJECT} IS NOT NULL"), expected)
 
 
+def test_the_first_look_clears_usual_messages_and_no_invalid_one(spark):
+    near_misses = ['"0.00"', '"100000000.00"', '"9.9"', "01", '"a\\"', '"a"b"', f'"{ID[:-1]}"', '"renewal"', '"fraud"']
+    near_misses += [f'"2025-{month:02}-{day:02}T00:00:00Z"' for month in range(14) for day in (0, 28, 29, 30, 31, 32)]
+    usual, changed = [], []
+    for event_type, payload in rules.PAYLOADS.items():
+        optional = {"event_version": "1.0", "idempotency_key": "key"} | {n: v for (_, n), v in rules.DEFAULTS.items()}
+        values = {name: (optional | event(event_type))[name] for name in rules.ENVELOPE | payload}
+        fields = {name: value.isoformat() if isinstance(value, date) else value for name, value in values.items()}
+        usual.append(json.dumps(fields, default=str))
+        changed += [wrapping % usual[-1] for wrapping in WRAPPINGS]
+        for name, value in product(fields, ODD_VALUES + near_misses):
+            changed.append(json.dumps(fields | {name: "?"}, default=str).replace('"?"', value))
+
+    log = spark.createDataFrame([(text.encode(),) for text in usual + changed], "record_value binary")
+    cleared = {*usual, *changed} - {value.decode() for (value,) in rows_of(suspects(log))}
+    assert len(cleared.intersection(usual)) == 5
+    assert all(rules.read_message(rules.parse_object(text)).valid for text in cleared)
+
+
 def test_seventeen_transitions_are_legal(spark):
     cells = list(product([None, *rules.STATUSES, "Active"], [*rules.TYPES, "pause"]))
     pairs = spark.createDataFrame(cells, "status string, event_type string")
