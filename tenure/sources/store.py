@@ -131,12 +131,10 @@ class Commit(Snapshot):
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or overwrite rows by key, at most once per table and commit. Only these rows are
         written, and readers merge them in, until enough are pending to rewrite the table."""
-        pending = self.manifest.upserts.get(table.name, [])
-        if len(pending) < MERGE_FAN_IN:
-            self.next.upserts[table.name] = [*pending, self._write(table, rows)]
-        else:
-            untouched = self.read(table).join(rows, list(table.key), "left_anti")
-            self.replace(table, untouched.unionByName(rows.select(*table.columns)))
+        pending = self.next.upserts.setdefault(table.name, [])
+        pending.append(self._write(table, rows))
+        if len(pending) > MERGE_FAN_IN:
+            self.replace(table, Snapshot(self.spark, self.root, self.next).read(table))
 
     def replace_splits(self, table: Table, rows: DataFrame, first_value: str) -> None:
         """Replace the `split_by` folders whose value, as text, is `first_value` or sorts after it."""
