@@ -1,4 +1,4 @@
-"""The default business dates of the jobs. No job reads the clock, so any run can be repeated."""
+"""The default business dates of the jobs. No result depends on the clock, so any run can be repeated."""
 
 REPORT_YEAR = 2024
 CLOSE_OF_BOOKS = "2025-01-01"
