@@ -78,17 +78,15 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
         )
 
     sliced = ordered_slices(rows.where(hot), [*keys, *order])
-    everything = sliced.unionByName(rows.where(~hot), allowMissingColumns=True)
-    window = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    local = everything.withColumns({name: running.within(window) for name, running in columns.items()})
-    carries = F.broadcast(_carries(sliced, keys, order, columns))
-    return (
-        local.join(carries, F.struct(*keys, SLICE) == F.col("_piece"), "left")
-        .withColumns(
-            {name: running.combine(F.col(name), F.col("_carry")[name]) for name, running in columns.items()}
-        )
-        .drop(SLICE, "_piece", "_carry")
-    )
+    return _over_slices(sliced.unionByName(rows.where(~hot), allowMissingColumns=True), sliced, keys, order, columns)
+
+
+def with_running_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+) -> DataFrame:
+    """Like `with_running`, for rows that are known to crowd on few keys: all of them are sliced."""
+    sliced = ordered_slices(rows, [*keys, *order])
+    return _over_slices(sliced, sliced, keys, order, columns)
 
 
 def with_numbers(rows: DataFrame, order: Sequence[str], column: str, first: int = 1) -> DataFrame:
@@ -116,17 +114,35 @@ def with_serial_ids(rows: DataFrame, order: Sequence[str], existing: DataFrame)
     return with_numbers(rows, order, "id", first=newest.id + 1 if newest else 1)
 
 
+def _over_slices(
+    rows: DataFrame, sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+) -> DataFrame:
+    """Add the window columns to `rows`, of which those in `sliced` have a slice number."""
+    window = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    local = rows.withColumns({name: running.within(window) for name, running in columns.items()})
+    carries = F.broadcast(_carries(sliced, keys, order, columns))
+    return (
+        local.join(carries, F.struct(*keys, SLICE) == F.col("_piece"), "left")
+        .withColumns(
+            {name: running.combine(F.col(name), F.col("_carry")[name]) for name, running in columns.items()}
+        )
+        .drop(SLICE, "_piece", "_carry")
+    )
+
+
 def _carries(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
-    """One row per hot key and slice: at most the number of hot keys plus shuffle partitions."""
+    """One row per slice of each key that spans several: at most two per shuffle partition."""
     position = F.struct(*order)
     summaries = sliced.groupBy(*keys, SLICE).agg(
         *(running.summary(position).alias(name) for name, running in columns.items())
     )
     slices = Window.partitionBy(*keys).orderBy(SLICE)
     carry = F.struct(*(running.carry(F.col(name), slices).alias(name) for name, running in columns.items()))
-    return summaries.select(F.struct(*keys, SLICE).alias("_piece"), carry.alias("_carry"))
+    is_cut = F.count("*").over(Window.partitionBy(*keys)) > 1
+    carries = summaries.select(F.struct(*keys, SLICE).alias("_piece"), carry.alias("_carry"), is_cut.alias("_is_cut"))
+    return carries.where("_is_cut").drop("_is_cut")
 
 
 def _neighbour(column: str, shift: Callable[..., Column], edge: Callable[..., Column]) -> Running:

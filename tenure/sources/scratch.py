@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenure.session import session_settings
 from tenure.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -59,3 +60,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         folder.remove()
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees each query's shuffle files when it ends, not at some later garbage collection."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
