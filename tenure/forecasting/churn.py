@@ -12,16 +12,14 @@ from tenure.forecasting.states import IS_CHURN, active_states
 from tenure.functions import utc
 from tenure.sources.scratch import materialize
 
-TRAINING_PERIODS = 5
-
 
 def churn_risk(trail: DataFrame, cut: utc.Moment, horizon_days: int = 30) -> DataFrame:
     """The `risk` that each subscription active at `cut` churns within the horizon, and whether it did.
 
-    The risk rests on rows from before `cut` only. Subscriptions mostly leave when a term ends, so
+    The risk rests on all rows from before `cut`. Subscriptions mostly leave when a term ends, so
     the main features are crossed with whether one ends within the horizon.
     """
-    states = materialize(active_states(trail, cut, horizon_days, TRAINING_PERIODS))
+    states = materialize(active_states(trail, cut, horizon_days))
     days_left = f"(unix_micros(expiry) - unix_micros(as_of)) / {utc.MICROS_PER_DAY}"
     term = f"""CASE
         WHEN expiry IS NULL THEN 'unknown'

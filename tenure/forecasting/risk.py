@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,42 +15,31 @@ from tenure.sources.scratch import materialize
 
 MODEL_QUALITY = Table("model_quality", "model string, measure string, value double", key=("model", "measure"))
 
-_VOCABULARY_SIZE = 256
-_PENALTY = 1e-3
+_HASHED_FEATURES = 2**18
 
 
 def with_risk(rows: DataFrame, examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Add `risk` to rows: the probability of `label`, as learned from `examples`.
 
     The examples are counted per combination of features in one pass, and the solver iterates over
-    those weighted shares only. Rare and unseen values get no weight of their own. One featureless
-    example of each class keeps the model defined when the history is empty or one-sided.
+    those counts only. Values are hashed, so each can earn a weight however many there are, and a
+    weight shrinks towards 0 as far as its examples are few. One featureless example of each class
+    keeps the model defined when the history is empty or one-sided.
     """
     traits = F.expr("array(" + ", ".join(f"concat_ws('=', '{name}', string({name}))" for name in features) + ")")
     prior = rows.sparkSession.sql("SELECT array('') AS traits, explode(array(0D, 1D)) AS label")
     cells = materialize(
         examples.select(traits.alias("traits"), F.col(label).cast("double").alias("label"))
         .unionByName(prior)
-        .groupBy("traits")
-        .agg(F.avg("label").alias("label"), F.count("*").alias("examples"))
-        .sortWithinPartitions("traits")
+        .groupBy("traits", "label")
+        .agg(F.count("*").alias("examples"))
+        .sortWithinPartitions("traits", "label")
     )
-    commonest = (
-        cells.select(F.explode("traits").alias("trait"), "examples")
-        .groupBy("trait")
-        .agg(F.sum("examples").alias("examples"))
-        .orderBy(F.desc("examples"), "trait")
-        .take(_VOCABULARY_SIZE)
-    )
-    encoder = CountVectorizerModel.from_vocabulary([row.trait for row in commonest], "traits", "features")
-
-    # Weights of at most 1 make the solver start near even odds. From extreme ones it can diverge.
-    weighted = cells.withColumn("weight", F.col("examples") / commonest[0].examples)
-    learner = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", predictionCol="risk", regParam=_PENALTY, tol=1e-2
-    )
-    model = learner.fit(encoder.transform(weighted))
-    return model.transform(encoder.transform(rows.withColumn("traits", traits))).select(*rows.columns, "risk")
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES)
+    penalty = 1 / cells.agg(F.sum("examples")).first()[0]
+    learner = LogisticRegression(weightCol="examples", regParam=penalty, standardization=False, tol=1e-5)
+    scored = learner.fit(encoder.transform(cells)).transform(encoder.transform(rows.withColumn("traits", traits)))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("risk"))
 
 
 def risk_quality(scored: DataFrame, label: str) -> DataFrame:

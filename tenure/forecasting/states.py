@@ -24,19 +24,18 @@ _LATEST = {
 _COUNTED = {"renewals": f"event_type = '{RENEWAL}'", "refunds": f"event_type = '{REFUND}'", "lapses": IS_CHURN}
 
 
-def active_states(trail: DataFrame, cut: utc.Moment, period_days: int, periods: int) -> DataFrame:
-    """One row per `periods_ago`, from 0 to `periods`, and subscription that was then active.
+def active_states(trail: DataFrame, cut: utc.Moment, period_days: int) -> DataFrame:
+    """One row per `periods_ago`, from 0 back to the start of the trail, and subscription then active.
 
     It has the moment `as_of`; the latest expiry, auto_renew, plan and source; the numbers of
     renewals, refunds and lapses so far; and whether it `churned` in the period that followed,
     which is false for the last. No row from `cut` onwards is read.
     """
-    period_micros = period_days * utc.MICROS_PER_DAY
     known = with_payload(
         trail.where(utc.during("created_at", None, cut)), "expires_at", "new_expiry", "auto_renew", "plan", "source"
     ).withColumn("cut", utc.instant(cut))
 
-    age = f"int(least((unix_micros(cut) - unix_micros(created_at) - 1) div {period_micros}, {periods}))"
+    age = f"int((unix_micros(cut) - unix_micros(created_at) - 1) div {period_days * utc.MICROS_PER_DAY})"
     per_period = known.groupBy("subscription_id", "cut", F.expr(age).alias("age")).agg(
         *(
             F.expr(f"max(IF({value} IS NULL, NULL, struct(created_at, id, {value} AS value))) AS {name}")
@@ -45,17 +44,22 @@ def active_states(trail: DataFrame, cut: utc.Moment, period_days: int, periods:
         *(F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTED.items()),
     )
 
-    # A period is history to every moment from its end on, and the sequel of the one at its start.
-    is_history = "age >= periods_ago"
+    # The state after a period with rows holds until the next such period. Even a hot subscription
+    # has just one row per period in this window.
+    history = "OVER (PARTITION BY subscription_id ORDER BY age DESC)"
     return (
-        per_period.selectExpr("*", f"explode(sequence(0, least(age + 1, {periods}))) AS periods_ago")
-        .groupBy("subscription_id", "cut", "periods_ago")
-        .agg(
-            *(F.expr(f"max(IF({is_history}, {name}, NULL)).value AS {name}") for name in _LATEST),
-            *(F.expr(f"sum(IF({is_history}, {name}, 0)) AS {name}") for name in _COUNTED),
-            F.expr(f"bool_or(NOT {is_history} AND lapses > 0) AS churned"),
+        per_period.selectExpr(
+            "subscription_id",
+            "cut",
+            "age",
+            *(f"(max({name}) {history}).value AS {name}" for name in _LATEST),
+            *(f"sum({name}) {history} AS {name}" for name in _COUNTED),
+            f"lead(age, 1, -1) {history} + 1 AS youngest",
+            f"lead(lapses, 1, 0) {history} > 0 AS lapses_next",
         )
         .where(F.col("status") == ACTIVE)
+        .withColumn("periods_ago", F.explode(F.sequence("youngest", "age")))
+        .withColumn("churned", F.expr("lapses_next AND periods_ago = youngest"))
         .withColumn("as_of", utc.plus_days("cut", f"-periods_ago * {period_days}"))
-        .drop("cut", "status")
+        .drop("cut", "status", "age", "youngest", "lapses_next")
     )

@@ -12,8 +12,6 @@ from tenure.functions import utc
 from tenure.model.lifecycle import RENEWAL
 from tenure.sources.scratch import materialize
 
-TRAINING_PERIODS = 6
-
 # A renewal follows the end of its term by up to this many days, retries included.
 _MAX_LAG_DAYS = 3
 
@@ -26,13 +24,13 @@ _PREDICTORS = {
 def renewal_forecast(trail: DataFrame, first_day: utc.Moment, days: int = 28) -> DataFrame:
     """The `forecast` and the `actual` number of renewals for each of `days` UTC days.
 
-    Most renewals are announced by the expiries on record. A regression learns, from earlier
+    Most renewals are announced by the expiries on record. A regression learns, from all earlier
     stretches of the same length, how the terms that end on a day turn into renewals on it and on
     the next few. It sees only rows from before `first_day`.
     """
     start = utc.as_utc(first_day).date()
     due = (
-        active_states(trail, start, days, TRAINING_PERIODS)
+        active_states(trail, start, days)
         .groupBy("periods_ago", utc.day("expiry").alias("due_day"), F.expr("auto_renew IS NOT FALSE AS automatic"))
         .agg(F.count("*").alias("terms"))
         .selectExpr("*", f"explode(sequence(0, {_MAX_LAG_DAYS})) AS lag")
@@ -40,14 +38,14 @@ def renewal_forecast(trail: DataFrame, first_day: utc.Moment, days: int = 28) ->
         .where(f"floor(day_no / {days:d}) = -periods_ago")
         .select("day_no", "automatic", "lag", "terms")
     )
-    renewals = trail.where(F.col("event_type") == RENEWAL).select(
-        F.datediff(utc.day("created_at"), F.lit(start)).alias("day_no"), F.lit(1).alias("renewal")
-    )
-    calendar = trail.sparkSession.range(-TRAINING_PERIODS * days, days, numPartitions=1).toDF("day_no")
+    day_no = F.datediff(utc.day("created_at"), F.lit(start))
+    renewals = trail.where(F.col("event_type") == RENEWAL).select(day_no.alias("day_no"), F.lit(1).alias("renewal"))
+    first_day_no = min(trail.agg(F.min(day_no)).first()[0] or 0, -days)
+    calendar = trail.sparkSession.range(first_day_no, days, numPartitions=1).toDF("day_no")
     daily = materialize(
         calendar.unionByName(due, allowMissingColumns=True)
         .unionByName(renewals, allowMissingColumns=True)
-        .where(F.col("day_no").between(-TRAINING_PERIODS * days, days - 1))
+        .where(F.col("day_no") < days)
         .groupBy("day_no")
         .agg(
             F.count("renewal").alias("actual"),
