@@ -12,20 +12,23 @@ from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenure.model.events import ALL_TOPICS, PARTITIONS_PER_TOPIC
 from tenure.model.tables import TOPIC_RECORDS, WAREHOUSE_TABLES
+from tenure.operators.relay import relay_published
 from tenure.plans.catalog import jobs
 from tenure.plans.dates import CLOSE_OF_BOOKS
 from tenure.reports.views import register_views
 from tenure.session import build_session
 from tenure.sources import kafka
 from tenure.sources.exports import table_path
+from tenure.sources.postgres import PostgresDatabase
 from tenure.sources.store import Store
-from tenure.streaming.runner import UNTIL_CAUGHT_UP, run_until_signalled, stream_folder
+from tenure.streaming.runner import BATCH_BYTES, UNTIL_CAUGHT_UP, run_until_signalled, stream_folder
 from tenure.streaming.warehouse import start_consumer
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tenure").setLevel(logging.INFO)
     arguments.handler(SparkSession.getActiveSession() or build_session(), arguments)
@@ -40,14 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler)
         return subparser
 
-    job_parsers = command("run", _run).add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
-        run = job_parsers.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        run.set_defaults(job=job)
-        run.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
-        _add_output_options(run)
-        for option, settings in _options(job).items():
-            run.add_argument(f"--{option.replace('_', '-')}", help="default: %(default)s", **settings)
+    add_job_commands(command("run", _run), jobs())
 
     consume = command("consume", _consume)
     source = consume.add_mutually_exclusive_group(required=True)
@@ -56,11 +52,25 @@ def build_parser() -> argparse.ArgumentParser:
     _add_warehouse_options(consume)
     consume.add_argument("--progress", required=True, help="folder for the stream's checkpoint")
     consume.add_argument("--every", type=int, metavar="SECONDS", help="keep running; default: stop when caught up")
-    consume.add_argument("--batch-bytes", type=int, help="the most that a micro-batch reads from --source")
+    consume.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="size of a micro-batch from --source")
 
     relay = command("relay", _relay)
     _add_warehouse_options(relay)
     relay.add_argument("--kafka", metavar="SERVERS", required=True, help="bootstrap servers")
+    relay.add_argument("--partitions", type=int, default=PARTITIONS_PER_TOPIC, help="of each topic on the broker")
+
+    land = command("land", _land)
+    land.add_argument("--kafka", metavar="SERVERS", required=True, help="bootstrap servers")
+    land.add_argument("--partitions", type=int, default=PARTITIONS_PER_TOPIC, help="of each topic on the broker")
+    land.add_argument("--topics", nargs="+", default=ALL_TOPICS)
+    land.add_argument("--start-offsets", type=json.loads, metavar="JSON", help="by topic and partition")
+    land.add_argument("--end-offsets", type=json.loads, metavar="JSON", help="by topic and partition")
+    land.add_argument("--to", required=True, help="data folder")
+
+    fetch = command("import", _import)
+    fetch.add_argument("--database", metavar="URL", required=True, help="JDBC URL of PostgreSQL")
+    fetch.add_argument("--properties", type=json.loads, default={}, metavar="JSON", help="connection settings")
+    fetch.add_argument("--to", required=True, help="new data folder")
 
     export = command("export", _export)
     _add_warehouse_options(export)
@@ -74,6 +84,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def add_job_commands(parser: argparse.ArgumentParser, named_jobs: Mapping[str, Callable[..., DataFrame]]) -> None:
+    """Give a parser a command for each job, with the job's keyword-only parameters as options."""
+    job_parsers = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in named_jobs.items():
+        run = job_parsers.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        run.set_defaults(handler=_run, job=job)
+        run.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
+        _add_output_options(run)
+        for option, settings in _options(job).items():
+            run.add_argument(f"--{option.replace('_', '-')}", help="default: %(default)s", **settings)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one job on a data folder."""
     options = {name: getattr(arguments, name) for name in _options(arguments.job)}
@@ -92,7 +114,22 @@ def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _relay(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Send what jobs have published since the last relay to Kafka."""
-    kafka.relay(_warehouse(spark, arguments), partial(kafka.send, servers=arguments.kafka))
+    send = partial(kafka.send, servers=arguments.kafka, partitions=arguments.partitions)
+    relay_published(_warehouse(spark, arguments), send)
+
+
+def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add a bounded range of Kafka's records to the landed log of a data folder."""
+    bounds = (arguments.start_offsets, arguments.end_offsets)
+    records = kafka.read_topics(spark, arguments.kafka, arguments.topics, *bounds, arguments.partitions)
+    records.write.parquet(table_path(arguments.to, TOPIC_RECORDS), mode="append")
+
+
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Copy the five warehouse tables from PostgreSQL to a data folder."""
+    database = PostgresDatabase(spark, arguments.database, arguments.properties)
+    for table in WAREHOUSE_TABLES:
+        database.read(table).write.parquet(table_path(arguments.to, table))
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:

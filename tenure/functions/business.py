@@ -15,6 +15,9 @@ from tenure.model.tables import SETTLED_STATUSES
 TOTAL_TYPE = "decimal(20,2)"
 UNKNOWN = "unknown"
 
+# The money that a valid event moves: negative if it goes out, and null for types without money.
+SIGNED_AMOUNT_SQL = "coalesce(amount_usd, -refund_amount)"
+
 _AGENT = "cs_agent"
 _AGENT_PREFIX = "cs_agent:"
 

@@ -41,3 +41,8 @@ def day_key_sql(occurred_at: str = "occurred_at") -> str:
 def day_key() -> Column:
     """The standard idempotency key: one per subscription, event type and UTC day."""
     return F.expr(day_key_sql())
+
+
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash of some columns that, unlike a plain one, tells which of them are null."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})")

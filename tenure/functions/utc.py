@@ -29,10 +29,13 @@ def as_utc(moment: Moment) -> datetime:
     return parsed.astimezone(timezone.utc) if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
+def micros(moment: Moment) -> int:
+    return (as_utc(moment) - _EPOCH) // timedelta(microseconds=1)
+
+
 def instant(moment: Moment, **shift: float) -> Column:
     """A timestamp literal, moved by the `timedelta` arguments in `shift`."""
-    micros = (as_utc(moment) + timedelta(**shift) - _EPOCH) // timedelta(microseconds=1)
-    return F.expr(f"timestamp_micros({micros})")
+    return F.expr(f"timestamp_micros({micros(as_utc(moment) + timedelta(**shift))})")
 
 
 def during(time: str, start: Moment | None, end: Moment | None) -> Column:

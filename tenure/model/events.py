@@ -89,6 +89,7 @@ TOPIC_PREFIX = "sub."
 DEAD_LETTER_SUFFIX = ".dlq"
 EVENT_TOPICS = tuple(TOPIC_PREFIX + event_type for event_type in EVENT_TYPES)
 AUDIT_TOPIC = "sub.audit_log"
+ALL_TOPICS = (*EVENT_TOPICS, *(topic + DEAD_LETTER_SUFFIX for topic in EVENT_TOPICS), AUDIT_TOPIC)
 PARTITIONS_PER_TOPIC = 3
 RETENTION_HOURS = 168
 

@@ -59,23 +59,23 @@ def type_logs(lines: DataFrame) -> DataFrame:
     )
 
 
-def log_fields(lines: DataFrame, *names: str) -> DataFrame:
-    """`line_id` and some fields of each raw line; null where absent or unreadable.
+def log_fields(lines: DataFrame, *names: str, kept: Sequence[str] = ("line_id",)) -> DataFrame:
+    """The `kept` columns and some fields of each raw line; null where absent or unreadable.
 
     The row passes through a generator, so that filters on it do not read the fields once more.
     """
     read = with_fields(with_object(spread(lines), "log_line"), {name: _KINDS[name] for name in names})
-    return read.selectExpr("line_id", f"inline(array(struct({', '.join(f'`{name}`' for name in names)})))")
+    return read.selectExpr(*kept, f"inline(array(struct({', '.join(f'`{name}`' for name in names)})))")
 
 
-def lines_saying(lines: DataFrame, messages: Sequence[str], *names: str) -> DataFrame:
-    """`log_fields` and `msg` of the distinct lines whose `msg` is one of `messages`.
+def lines_holding(lines: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Rule out, before parsing, the lines that hold none of some words, either literally or by a Unicode escape."""
+    return lines.where(" OR ".join(f"contains(log_line, {literal_sql(text)})" for text in (*texts, "\\u")))
 
-    A line holds its message either literally or with a Unicode escape, so a substring test rules
-    out most others before they are parsed.
-    """
-    might_match = " OR ".join(f"contains(log_line, {literal_sql(text)})" for text in (*messages, "\\u"))
-    return log_fields(lines.where(might_match), "msg", *names).where(f"msg IN ({list_sql(messages)})").distinct()
+
+def lines_saying(lines: DataFrame, messages: Sequence[str], *names: str) -> DataFrame:
+    """`log_fields` and `msg` of the distinct lines whose `msg` is one of `messages`."""
+    return log_fields(lines_holding(lines, messages), "msg", *names).where(f"msg IN ({list_sql(messages)})").distinct()
 
 
 def intake_trail(lines: DataFrame, event_type: str | None = None) -> DataFrame:
@@ -100,11 +100,11 @@ def dead_letter_lines(
     details = ("event_id", "source_topic", "dlq_reason", "retry_count")
     recent = (F.col("ts") >= utc.instant(as_of, hours=-hours)) & utc.during("ts", None, as_of)
     letters = materialize(lines_saying(lines, [DEAD_LETTERED], "ts", *details).where(recent))
+    mentions = log_fields(lines_holding(lines, ["subscription_id"]), "event_id", "subscription_id")
     subscriptions = (
-        log_fields(lines, "event_id", "subscription_id")
+        mentions.join(letters, "event_id", "left_semi")
         .groupBy("event_id")
         .agg(F.min("subscription_id").alias("subscription_id"))
-        .join(letters.select("event_id").distinct(), "event_id", "left_semi")
     )
     found = lookup(letters, subscriptions, ["event_id"]).select("line_id", "ts", "subscription_id", *details)
     return found if subscription_id is None else found.where(F.col("subscription_id") == subscription_id)

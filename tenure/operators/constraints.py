@@ -162,10 +162,24 @@ def apply_defaults(staged: DataFrame, table: WarehouseTable, now: utc.Moment, wa
 
     rows = materialize(filled.selectExpr("stage_id", *table.columns, f"{is_absent_sql('id')} AS needs_id"))
     taken = rows.select("id").union(warehouse.read(table).select("id"))
-    numbered = with_serial_ids(rows.where("needs_id"), ["stage_id"], taken.where(F.col("id") < _SERIAL_CEILING))
+    waiting = rows.where("needs_id")
+    numbered = with_serial_ids(waiting, ["stage_id"], _id_before_gap(taken, waiting))
     return rows.where("NOT needs_id").unionByName(numbered).drop("needs_id")
 
 
+def _id_before_gap(taken: DataFrame, waiting: DataFrame) -> int | None:
+    """The highest taken id below the ceiling, or a later one if the `waiting` rows would run into that."""
+    is_high = F.col("id") >= _SERIAL_CEILING
+    highest, obstacle = taken.agg(F.max(F.when(~is_high, F.col("id"))), F.min(F.when(is_high, F.col("id")))).first()
+    needed = 0 if obstacle is None else waiting.count()
+    while needed:
+        blocker = taken.where(F.col("id") <= (highest or 0) + needed).agg(F.max("id")).first()[0]
+        if blocker == highest:
+            break
+        highest = blocker
+    return highest
+
+
 def _parse(staged: DataFrame) -> DataFrame:
     return with_object(spread(staged), "row_json")
 

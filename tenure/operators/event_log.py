@@ -2,54 +2,55 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenure.functions import utc
+from tenure.functions.literals import literal_sql
 from tenure.model.events import RETENTION_HOURS
 from tenure.model.tables import COORDINATES, TOPIC_RECORDS, Table
-from tenure.operators.skew import lookup
 from tenure.sources.exports import without_copies
-from tenure.sources.scratch import materialize
 from tenure.sources.store import Store
 from tenure.sources.topics import PARTITION, Offsets
 
 RETAINED_LOG = Table("retained_log", TOPIC_RECORDS.ddl, key=COORDINATES, split_by="kafka_topic")
 
+_MAX_PUSHED_BOUNDS = 128
 
-def offsets_table(spark: SparkSession, offsets: Offsets) -> DataFrame:
-    """Given offsets as boundaries for `scan_log`."""
-    rows = [(topic, int(number), offset) for topic, ends in offsets.items() for number, offset in ends.items()]
-    return spark.createDataFrame(rows, "kafka_topic string, kafka_partition int, boundary bigint")
 
-
-def offsets_after(rows: DataFrame) -> DataFrame:
+def offsets_after(rows: DataFrame) -> Offsets:
     """The offset that follows the highest one that `rows` hold of each partition."""
-    return rows.groupBy(*PARTITION).agg((F.max("kafka_offset").cast("decimal(20,0)") + 1).alias("boundary"))
+    return _per_partition(rows, F.max("kafka_offset"), shift=1)
 
 
-def offsets_at(records: DataFrame, moment: utc.Moment) -> DataFrame:
+def offsets_at(records: DataFrame, moment: utc.Moment) -> Offsets:
     """The lowest offset of each partition that arrived at or after a moment."""
-    later = records.where(utc.during("arrived_at", moment, None))
-    return later.groupBy(*PARTITION).agg(F.min("kafka_offset").alias("boundary"))
+    return _per_partition(records.where(utc.during("arrived_at", moment, None)), F.min("kafka_offset"))
 
 
-def scan_log(
-    records: DataFrame, topics: Sequence[str], start: DataFrame | None = None, end: DataFrame | None = None
-) -> DataFrame:
-    """The distinct records of some topics, from the `start` offsets up to the `end` offsets.
+def between_offsets(records: DataFrame, start: Offsets, end: Offsets) -> DataFrame:
+    """The records from the `start` offsets up to the `end` offsets, without a join or a shuffle.
 
     A partition without a boundary is read from its beginning, or to its end.
     """
-    chosen = F.col("kafka_topic").isin(*topics)
-    records = records.where(chosen)
-    for offsets, inside in ((start, "kafka_offset >= boundary"), (end, "kafka_offset < boundary")):
-        if offsets is not None:
-            bounded = lookup(records, materialize(offsets.where(chosen)), PARTITION)
-            records = bounded.where(f"({inside}) IS NOT FALSE").select(*records.columns)
-    return without_copies(records, TOPIC_RECORDS)
+    return records.where(_bounded_sql(start, ">=", otherwise=True)).where(_bounded_sql(end, "<", otherwise=True))
+
+
+def before_offsets(records: DataFrame, end: Offsets) -> DataFrame:
+    """The records that a reader at the `end` offsets has passed: none of a partition without one."""
+    return records.where(_bounded_sql(end, "<", otherwise=False))
+
+
+def scan_log(records: DataFrame, topics: Sequence[str], start: Offsets, end: Offsets) -> DataFrame:
+    """The distinct records of some topics `between_offsets`."""
+    return without_copies(between_offsets(on_topics(records, topics), start, end), TOPIC_RECORDS)
+
+
+def on_topics(rows: DataFrame, topics: Sequence[str]) -> DataFrame:
+    return rows.where(F.col("kafka_topic").isin(*topics))
 
 
 def apply_retention(
@@ -72,3 +73,25 @@ def apply_retention(
             F.expr("min(kafka_offset) FILTER (WHERE is_kept) AS first_offset"),
         )
     )
+
+
+def _per_partition(rows: DataFrame, boundary: Column, shift: int = 0) -> Offsets:
+    """One number per topic partition, as a consumer group keeps them."""
+    offsets = defaultdict(dict)
+    for topic, partition, offset in rows.dropna(subset=list(COORDINATES)).groupBy(*PARTITION).agg(boundary).collect():
+        offsets[topic][partition] = offset + shift
+    return dict(offsets)
+
+
+def _bounded_sql(offsets: Offsets, comparison: str, otherwise: bool) -> str:
+    """A lookup of each row's boundary decides. Plain comparisons repeat some, for the scan to skip files by."""
+    bounds = [(topic, int(number), offset) for topic, ends in offsets.items() for number, offset in ends.items()]
+    if not bounds:
+        return str(otherwise)
+    by_partition = ", ".join(f"{literal_sql(f'{number}:{topic}')}, {offset}BD" for topic, number, offset in bounds)
+    boundary = f"map({by_partition})[concat(kafka_partition, ':', kafka_topic)]"
+    pushed = (
+        f"(kafka_topic != {literal_sql(topic)} OR kafka_partition != {number} OR kafka_offset {comparison} {offset})"
+        for topic, number, offset in bounds[:_MAX_PUSHED_BOUNDS]
+    )
+    return " AND ".join([*pushed, f"coalesce(kafka_offset {comparison} {boundary}, {otherwise})"])

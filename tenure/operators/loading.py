@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenure.functions import utc
+from tenure.functions.identifiers import normal_uuid_sql
 from tenure.model.fields import Field, Kind
 from tenure.model.tables import STAGED_ROWS, WAREHOUSE_TABLES, Table, WarehouseTable
 from tenure.operators.constraints import (
@@ -72,14 +73,20 @@ def _decide_parents_first(commit: Commit, checked: DataFrame) -> DataFrame:
         rows = checked.where(F.isnull("error_reason") & F.col("target_table").isin([t.name for t in tables]))
         for column, parent in parents:
             rows = _refuse_orphans(rows, column, known_ids[parent])
-        generation = materialize(_refuse_duplicates(rows, stored_keys({t: commit.read(t) for t in tables})))
+        stored = {table: _with_normal_ids(commit.read(table)) for table in tables}
+        generation = materialize(_refuse_duplicates(rows, stored_keys(stored)))
         decided.append(generation)
         for table in tables:
             added = generation.where(f"outcome = 'loaded' AND target_table = '{table.name}' AND id IS NOT NULL")
-            known_ids[table] = commit.read(table).selectExpr("string(id) AS id").union(added.select("id"))
+            known_ids[table] = stored[table].select("id").union(added.select("id")).distinct()
     return reduce(DataFrame.unionByName, decided)
 
 
+def _with_normal_ids(stored: DataFrame) -> DataFrame:
+    """Ids as text, with UUIDs spelled as the staged ones are read. Two stored rows may then share one."""
+    return stored.withColumn("id", F.expr(f"coalesce({normal_uuid_sql('string(id)')}, string(id))"))
+
+
 def _refuse_orphans(rows: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
     found = lookup(rows, parent_ids.selectExpr(f"id AS {column}", "true AS has_parent"), [column])
     reason = f"coalesce(error_reason, IF(has_parent, NULL, '{column}: no such parent'))"

@@ -96,11 +96,6 @@ def decode_records(records: DataFrame, identity: Iterable[str] = COORDINATES) ->
     return inspect_records(records, identity).drop(OBJECT, "unparsed", *FAULT_COLUMNS)
 
 
-def without_sound_bytes(decoded: DataFrame) -> DataFrame:
-    """Clear `record_value` where there is no `error_reason`. Only a dead letter needs it again."""
-    return decoded.withColumn("record_value", F.when(~is_valid(), F.col("record_value")))
-
-
 def validate_events(events: DataFrame) -> DataFrame:
     """Validate typed events, in which a null or omitted column is an absent field.
 

@@ -8,7 +8,7 @@ other slices contribute.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -60,6 +60,11 @@ def running_max(column: str) -> Running:
     )
 
 
+def preceding_max(column: str) -> Running:
+    """The greatest value before each row."""
+    return replace(running_max(column), within=lambda window: F.max(column).over(_before(window)))
+
+
 def previous(column: str) -> Running:
     return _neighbour(column, F.lag, F.max_by)
 
@@ -108,10 +113,9 @@ def with_numbers(rows: DataFrame, order: Sequence[str], column: str, first: int
     return placed.withColumn(column, F.expr(f"_place + array({by_slice})[{SLICE}]")).drop(SLICE, "_place")
 
 
-def with_serial_ids(rows: DataFrame, order: Sequence[str], existing: DataFrame) -> DataFrame:
-    """Add `id`, counting on without gaps from the highest `id` in `existing`."""
-    newest = existing.select("id").dropna().orderBy(F.desc("id")).first()
-    return with_numbers(rows, order, "id", first=newest.id + 1 if newest else 1)
+def with_serial_ids(rows: DataFrame, order: Sequence[str], highest: int | None) -> DataFrame:
+    """Add `id`, counting on without gaps from the `highest` one in use, if there is one."""
+    return with_numbers(rows, order, "id", first=(highest or 0) + 1)
 
 
 def _over_slices(

@@ -11,6 +11,7 @@ from tenure.model.lifecycle import APPLIED, DUPLICATE, ILLEGAL, INVALID
 from tenure.model.tables import DEAD_LETTERS, LEDGER, SUBSCRIPTIONS, TRAIL, Table
 from tenure.operators.effects import changed_subscriptions, ledger_rows, trail_rows
 from tenure.operators.messages import decode_records, is_valid
+from tenure.operators.ordered import with_serial_ids
 from tenure.operators.replay import opening_statuses, replay, same_rows
 from tenure.operators.skew import lookup, only_keys_of
 from tenure.session import concurrently
@@ -60,7 +61,7 @@ def redrive(commit: Commit) -> None:
     )
     concurrently(
         commit.spark,
-        lambda: commit.append(TRAIL, trail_rows(applied, _ORDER, commit.read(TRAIL))),
+        lambda: commit.append(TRAIL, trail_rows(with_serial_ids(applied, _ORDER, commit.highest(TRAIL)))),
         lambda: commit.upsert(SUBSCRIPTIONS, changed_subscriptions(subscriptions, applied, _ORDER)),
         lambda: commit.append(LEDGER, ledger_rows(applied)),
         lambda: commit.upsert(DEAD_LETTERS, updated),
@@ -81,7 +82,7 @@ def close_in_passes(letters: DataFrame, statuses: DataFrame, ledger: DataFrame)
         .where("shared")
     )
     rivalry = not shared_keys.isEmpty()
-    used_keys = only_keys_of(letters, ledger.select(*_KEY).distinct(), _KEY)
+    used_keys = only_keys_of(letters, ledger.select(*_KEY), _KEY).distinct()
 
     passes = []
     while True:

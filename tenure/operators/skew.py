@@ -23,10 +23,14 @@ DEFAULT_HOT_KEY_ROWS = 250_000
 # take the ordinary path.
 MAX_HOT_KEYS = 10_000
 
+# The most rows of a batch whose keys are broadcast, at about 100 MB. Stream batches are smaller.
+MAX_BATCH_ROWS = 4_000_000
+
 SLICE = "_slice"
 
 _PROBES_PER_HOT_KEY = 200
 _BYTES_PER_ROW = 40
+_PLAINLY_SMALL_BYTES = 10 * 2**20
 _MIN_SPREAD_BYTES = 256 * 2**10
 _MAX_SPREAD_BYTES_PER_CORE = 64 * 2**20
 
@@ -72,12 +76,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.where(~hot).join(table, keys, how).unionByName(in_place)
 
 
+def is_batch_sized(rows: DataFrame) -> bool:
+    """Whether some narrow columns of stored or cached `rows` may be broadcast."""
+    return input_bytes(rows) <= _PLAINLY_SMALL_BYTES or rows.count() <= MAX_BATCH_ROWS
+
+
 def only_keys_of(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table that a batch concerns.
+    """The rows of a large table that a batch concerns, ahead of an exact join or aggregate.
 
-    While the batch's files are within Spark's broadcast limit, the table is not shuffled at all.
+    The hashes of the batch's keys are broadcast, so the table is not shuffled at all; very rarely,
+    that lets another row through. Only a batch of over MAX_BATCH_ROWS takes an ordinary join.
     """
-    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    if not is_batch_sized(batch):
+        return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    hashes = batch.select(F.xxhash64(*keys).alias("_key_hash"))
+    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -8,9 +8,20 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from tenure.plans import lake, lifecycle, monitoring, predictions, publishing, records, reporting, streams, upkeep
-
-_MODULES = (publishing, records, lifecycle, upkeep, lake, reporting, monitoring, predictions, streams)
+from tenure.plans import (
+    lake,
+    lifecycle,
+    monitoring,
+    predictions,
+    publishing,
+    records,
+    reporting,
+    streams,
+    transfers,
+    upkeep,
+)
+
+_MODULES = (publishing, records, lifecycle, upkeep, lake, transfers, reporting, monitoring, predictions, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -19,6 +19,7 @@ from tenure.sources.lake import (
     export_customers,
     export_subscriptions,
     export_transactions,
+    refresh_transactions,
 )
 from tenure.sources.store import Store
 
@@ -48,7 +49,7 @@ def lake_revenue_report(spark: SparkSession, data_dir: str, *, lake_dir: str | N
     with lake.commit() as commit:
         concurrently(
             spark,
-            lambda: export_transactions(commit, read_table(spark, data_dir, LEDGER)),
+            lambda: refresh_transactions(commit, read_table(spark, data_dir, LEDGER)),
             lambda: export_subscriptions(commit, read_table(spark, data_dir, SUBSCRIPTIONS)),
         )
     exports = lake.snapshot()
@@ -70,7 +71,7 @@ def load_reporting_warehouse(
     with lake.commit() as commit:
         concurrently(
             spark,
-            lambda: export_transactions(commit, read_table(spark, data_dir, LEDGER)),
+            lambda: refresh_transactions(commit, read_table(spark, data_dir, LEDGER)),
             lambda: export_subscriptions(commit, read_table(spark, data_dir, SUBSCRIPTIONS)),
             lambda: export_customers(commit, read_table(spark, data_dir, CUSTOMERS)),
         )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenure.functions.business import event_topic
 from tenure.functions.utc import Moment
 from tenure.model.tables import CHARGES, LEDGER, OUTBOX, SERVICE_REQUESTS, SUBSCRIPTIONS, TRAIL
 from tenure.operators import billing, publishing, service_requests
-from tenure.operators.messages import is_valid, on_event_topics
+from tenure.operators.messages import is_valid
 from tenure.plans.dates import SWEEP_DAY
 from tenure.sources.exports import read_feed, read_table
 from tenure.sources.scratch import materialize
@@ -25,7 +26,8 @@ def publish_events(
         events = events.where(F.col("event_type") == event_type)
     store = Store(spark, store_dir, data_dir)
     publishing.publish_events(store, events, OUTBOX.name, sent_at="queued_at")
-    return on_event_topics(store.read(TOPIC_LOG)).selectExpr(
+    own = events.select(event_topic().alias("kafka_topic"), F.col("event_id").alias("message_id"))
+    return store.read(TOPIC_LOG).join(own, list(TOPIC_LOG.key), "left_semi").selectExpr(
         "message_id AS event_id",
         "kafka_topic",
         "string(record_key) AS record_key",
@@ -106,10 +108,11 @@ def schedule_renewals(
 ) -> DataFrame:
     """Queue the next renewal attempt for each due subscription that has auto-renew on."""
     store = Store(spark, store_dir, data_dir)
+    charges = read_table(spark, data_dir, CHARGES)
+    attempts = materialize(billing.next_attempts(store.read(SUBSCRIPTIONS), charges, as_of))
     with store.commit() as commit:
-        attempts = billing.next_attempts(commit.read(SUBSCRIPTIONS), read_table(spark, data_dir, CHARGES), as_of)
         commit.append_new(billing.RENEWAL_QUEUE, attempts)
-    return store.read(billing.RENEWAL_QUEUE)
+    return attempts
 
 
 def build_cancellations(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

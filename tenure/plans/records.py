@@ -24,7 +24,7 @@ def decode_events(spark: SparkSession, data_dir: str, *, store_dir: str | None =
     store = Store(spark, store_dir, data_dir)
     with store.commit() as commit:
         intake.split_by_validity(commit, read_table(spark, data_dir, TOPIC_RECORDS))
-    return store.read(intake.VALID_EVENTS).drop("arrived_at")
+    return intake.valid_events(store.snapshot()).drop("arrived_at")
 
 
 def validate_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +62,10 @@ def scan_event_log(
     """
     records = read_table(spark, data_dir, TOPIC_RECORDS)
     if start_offsets is None:
-        start = event_log.offsets_after(read_table(spark, data_dir, LEDGER))
-    else:
-        start = event_log.offsets_table(spark, start_offsets)
+        start_offsets = event_log.offsets_after(event_log.on_topics(read_table(spark, data_dir, LEDGER), topics))
     if end_offsets is None:
-        end = event_log.offsets_at(records, until)
-    else:
-        end = event_log.offsets_table(spark, end_offsets)
-    return event_log.scan_log(records, topics, start, end).select(
+        end_offsets = event_log.offsets_at(event_log.on_topics(records, topics), until)
+    return event_log.scan_log(records, topics, start_offsets, end_offsets).select(
         *COORDINATES,
         "arrived_at",
         lower_hex("record_key").alias("key_hex"),

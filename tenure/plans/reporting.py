@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenure.functions.utc import Moment
 from tenure.model.lifecycle import ACTIVE
-from tenure.model.tables import CUSTOMERS, DEAD_LETTERS, LEDGER, OUTBOX, SERVICE_REQUESTS, SUBSCRIPTIONS, TRAIL
+from tenure.model.tables import CHARGES, CUSTOMERS, DEAD_LETTERS, LEDGER, OUTBOX, SERVICE_REQUESTS, SUBSCRIPTIONS, TRAIL
 from tenure.plans.dates import CLOSE_OF_BOOKS, END_OF_QUARTER, REPORT_YEAR
-from tenure.reports import churn, revenue, support, timeline, views
+from tenure.reports import churn, dunning, protection, recognition, revenue, support, timeline, views
 from tenure.sources.exports import read_feed, read_table, read_tables
 
 
@@ -124,8 +124,8 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_recognition(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
-    """Spread each charge over the term that it pays for: billed, earned and deferred revenue by month."""
-    return revenue.revenue_recognition(read_table(spark, data_dir, TRAIL), year)
+    """Spread each charge over the term that it pays for: billed, refunded, earned and deferred revenue by month."""
+    return recognition.revenue_recognition(read_table(spark, data_dir, TRAIL), year)
 
 
 def paying_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +138,11 @@ def dunning_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.dunning_cohorts(read_table(spark, data_dir, TRAIL))
 
 
+def dunning_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow declined renewals through their retries: what is recovered, by attempt and payment method."""
+    return dunning.dunning_recovery(read_feed(spark, data_dir, CHARGES))
+
+
 def churn_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations by reason and by the kind of actor who cancelled."""
     return churn.churn_attribution(read_table(spark, data_dir, TRAIL))
@@ -153,6 +158,11 @@ def subscriptions_as_of(spark: SparkSession, data_dir: str, *, as_of: Moment = "
     return timeline.subscriptions_as_of(read_table(spark, data_dir, TRAIL), as_of)
 
 
+def protection_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each customer had access through any subscription, and the lapses between them."""
+    return protection.protection_periods(read_table(spark, data_dir, TRAIL))
+
+
 def daily_status_counts(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """How many subscriptions were in each status at the end of every day of a year."""
     return timeline.daily_status_counts(read_table(spark, data_dir, TRAIL), year)

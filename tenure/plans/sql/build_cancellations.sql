@@ -1,8 +1,11 @@
 WITH decided AS (
     SELECT DISTINCT r.*, s.customer_id,
+           '(urn:uuid:)?([0-9a-fA-F]{32}|\{(urn:uuid:)?[0-9a-fA-F]{32}\})' AS any_uuid,
            CASE WHEN (agent_role IN ('agent', 'admin')) IS NOT TRUE THEN 'forbidden'
                 WHEN s.id IS NULL THEN 'not_found'
                 WHEN reason IN ('user_requested', 'payment_failure', 'cs_initiated', 'fraud', 'duplicate', 'other')
+                    AND regexp_full_match(replace(s.id, '-', ''), any_uuid)
+                    AND regexp_full_match(replace(s.customer_id, '-', ''), any_uuid)
                     THEN 'published'
                 ELSE 'invalid' END AS outcome
     FROM cs_requests r

@@ -8,15 +8,17 @@ from tenure.functions.utc import Moment
 from tenure.model.tables import (
     CHARGES,
     CUSTOMERS,
+    DEAD_LETTERS,
     LEDGER,
     ROW_CHANGES,
     STAGED_ROWS,
     SUBSCRIPTIONS,
+    TOPIC_RECORDS,
     TRAIL,
     WAREHOUSE_TABLES,
     WarehouseTable,
 )
-from tenure.operators import billing, constraints, coverage, integrity, loading, patches
+from tenure.operators import billing, constraints, coverage, integrity, loading, log_audit, patches
 from tenure.plans.dates import CORRECTION_DAY, LOAD_DAY
 from tenure.sources.exports import read_feed, read_table, read_tables
 from tenure.sources.store import Store
@@ -91,9 +93,19 @@ def reconcile_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.reconcile_refunds(*read_tables(spark, data_dir, TRAIL, LEDGER))
 
 
-def double_charges(spark: SparkSession, data_dir: str, *, minutes: int = 60) -> DataFrame:
+def reconcile_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every record that the consumer has passed against the ledger and the dead letters."""
+    return log_audit.reconcile_event_log(*read_tables(spark, data_dir, TOPIC_RECORDS, LEDGER, DEAD_LETTERS))
+
+
+def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find different operations that share an idempotency key, and the money that deduplication would drop."""
+    return log_audit.key_collisions(read_table(spark, data_dir, TOPIC_RECORDS))
+
+
+def double_charges(spark: SparkSession, data_dir: str, *, minutes: int = 60, pooled_from: int = 10) -> DataFrame:
     """Find the customers who were charged twice for the same thing, so that they can be refunded."""
-    return billing.double_charges(read_feed(spark, data_dir, CHARGES), minutes)
+    return billing.double_charges(read_feed(spark, data_dir, CHARGES), minutes, pooled_from)
 
 
 def expiry_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,52 +153,6 @@ def monthly_revenue(ledger: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def revenue_recognition(trail: DataFrame, year: int) -> DataFrame:
-    """For each month of a year with paid coverage: what was billed, earned and is still deferred.
-
-    A charge is earned evenly over the term that it pays for, but not before it is billed. What is
-    earned up to each month's end is rounded, and not each month's part, so no cent is lost. Audit
-    rows with the same subscription, amount and term are one charge that was written twice.
-    """
-    terms = ("amount_usd", "expires_at", "previous_expiry", "new_expiry")
-    charges = (
-        with_payload(trail.where(F.col("event_type").isin(*CHARGE_TYPES)), *terms)
-        .groupBy(
-            "subscription_id",
-            "amount_usd",
-            F.coalesce("expires_at", "new_expiry").alias("ends_at"),
-            "previous_expiry",
-        )
-        .agg(F.min("created_at").alias("billed_at"))
-        .withColumn("starts_at", F.coalesce("previous_expiry", "billed_at"))
-        .dropna(subset=["amount_usd", "ends_at"])
-    )
-
-    def earned_before(day: str) -> str:
-        moment = f"unix_date({day}) * {utc.MICROS_PER_DAY}"
-        elapsed, term = (f"({end} - unix_micros(starts_at))" for end in (moment, "unix_micros(ends_at)"))
-        cents = f"(amount_usd * 200 * {elapsed} + {term}) div (2 * {term})"
-        return f"""CASE
-            WHEN unix_micros(billed_at) >= {moment} THEN 0
-            WHEN unix_micros(ends_at) <= {moment} THEN amount_usd
-            ELSE IF({elapsed} > 0, {cents} * 0.01, 0) END"""
-
-    billed_in = utc.month_number("billed_at", year)
-    first = F.greatest(billed_in, F.lit(0))
-    last = F.least(utc.month_number("greatest(billed_at, ends_at)", year), F.lit(11))
-    return (
-        charges.withColumn("month", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .withColumn("month_start", utc.numbered_month("month", year))
-        .selectExpr("*", f"{earned_before('add_months(month_start, 1)')} AS earned")
-        .groupBy("month_start")
-        .agg(
-            total(F.when(billed_in == F.col("month"), F.col("amount_usd"))).alias("billed_usd"),
-            total(F.expr(f"earned - {earned_before('month_start')}")).alias("earned_usd"),
-            total(F.expr("amount_usd - earned")).alias("deferred_usd"),
-        )
-    )
-
-
 def paying_customers(ledger: DataFrame) -> DataFrame:
     """Estimated distinct paying customers of each day and of the 30 days that end with it.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +33,24 @@ def without_copies(rows: DataFrame, feed: Table) -> DataFrame:
     return rows.dropDuplicates(list(feed.key))
 
 
-def unseen(rows: DataFrame, history: DataFrame, identity: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The distinct rows of a feed that `history` lacks. The first `identity` column is the arrival time.
+def since_earliest(batch: DataFrame, history: DataFrame, arrival: str, days_before: int = 0) -> DataFrame:
+    """`history` from some days before a batch's earliest row on. File statistics rule out most of the rest."""
+    earliest = batch.select(F.min(arrival) - F.expr(f"INTERVAL {24 * days_before:d} HOURS")).scalar()
+    return history.where(F.col(arrival) >= earliest)
 
-    Copies share that time, so history from before the earliest of `rows` is skipped, for the most
-    part by file statistics alone.
+
+def unseen(
+    rows: DataFrame,
+    history: DataFrame,
+    identity: Sequence[str] = ARRIVAL_ORDER,
+    slim: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The distinct rows of a feed that `history` lacks, in the form that `slim` gives them before the shuffle.
+
+    The first `identity` column is the arrival time. Copies share it, so older history is skipped.
     """
-    earliest = rows.select(F.min(identity[0])).scalar()
-    recent = history.where(F.col(identity[0]) >= earliest)
-    return rows.dropDuplicates(list(identity)).join(recent, list(identity), "left_anti")
+    recent = since_earliest(rows, history, identity[0])
+    return slim(rows).dropDuplicates(list(identity)).join(recent, list(identity), "left_anti")
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

@@ -5,6 +5,8 @@ PySpark has no API for these, so this module, and no other, calls the JVM's.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,9 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -70,5 +75,13 @@ class TemporaryFolder(Folder):
         self.location = f"{parent}/temporary-{uuid4().hex}"
         super().__init__(spark, self.location)
 
+    def hand_over(self, names: Iterable[str], target: Folder) -> None:
+        """Move files into `target` with rising modification times, the order in which a file stream reads."""
+        for name in names:
+            time.sleep(0.001)
+            self._fs.setTimes(self._child(name), time.time_ns() // 10**6, -1)
+            if not self._fs.rename(self._child(name), target._child(name)):
+                raise OSError(f"Cannot move {name} to {target.qualified()}")
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import json
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenure.model.events import EVENT_TOPICS
+from tenure.model.events import EVENT_TOPICS, PARTITIONS_PER_TOPIC
 from tenure.model.tables import COORDINATES
-from tenure.sources.store import Store
-from tenure.sources.topics import PARTITION, TOPIC_LOG, Offsets
+from tenure.sources.topics import Offsets, partition_of, routing_key
 
 # Durable, lightly batched and compressed sends.
 PRODUCER_OPTIONS = {
@@ -21,7 +19,9 @@ PRODUCER_OPTIONS = {
     "kafka.compression.type": "lz4",
 }
 
-logger = logging.getLogger(__name__)
+# What Spark's Kafka source takes for the beginning and the end of a partition.
+_EARLIEST = -2
+_LATEST = -1
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -36,14 +36,15 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_rows(records: DataFrame) -> DataFrame:
-    """Topic records as rows for Spark's Kafka sink.
+def to_kafka_rows(records: DataFrame, partitions: int = PARTITIONS_PER_TOPIC) -> DataFrame:
+    """Topic records as rows for Spark's Kafka sink, for topics of so many `partitions`.
 
-    A broker keeps the order of one sender, so each topic partition is sent by one task.
+    A broker keeps the order of one sender, and order matters only within a key. So the keys are
+    spread over all tasks, however few partitions a topic has.
     """
-    in_order = records.repartition(*PARTITION).sortWithinPartitions(*COORDINATES)
-    return in_order.selectExpr(
-        "record_key AS key", "record_value AS value", "kafka_topic AS topic", "kafka_partition AS `partition`"
+    in_order = records.repartition("kafka_topic", routing_key("kafka_offset")).sortWithinPartitions(*COORDINATES)
+    return in_order.select("record_key", "record_value", "kafka_topic", partition_of("kafka_offset", partitions)).toDF(
+        "key", "value", "topic", "partition"
     )
 
 
@@ -53,11 +54,21 @@ def read_topics(
     topics: Sequence[str] = EVENT_TOPICS,
     start: Offsets | None = None,
     end: Offsets | None = None,
+    partitions: int = PARTITIONS_PER_TOPIC,
 ) -> DataFrame:
-    """The records of some topics from the `start` offsets up to the `end` offsets."""
+    """The records of some topics from the `start` offsets up to the `end` offsets.
+
+    Those of a topic's `partitions` that have no boundary are read from their beginning, or to their end.
+    """
+
+    def complete(offsets: Offsets, open_end: int) -> str:
+        given = {topic: {int(number): offset for number, offset in offsets.get(topic, {}).items()} for topic in topics}
+        return json.dumps({topic: dict.fromkeys(range(partitions), open_end) | given[topic] for topic in topics})
+
     bounds = {
-        "startingOffsets": json.dumps(start) if start else "earliest",
-        "endingOffsets": json.dumps(end) if end else "latest",
+        "startingOffsets": complete(start, _EARLIEST) if start else "earliest",
+        "endingOffsets": complete(end, _LATEST) if end else "latest",
+        "minPartitions": spark.conf.get("spark.sql.shuffle.partitions"),
     }
     return from_kafka_rows(spark.read.load(format="kafka", **_subscription(servers, topics), **bounds))
 
@@ -70,25 +81,9 @@ def stream_topics(
     return from_kafka_rows(spark.readStream.load(format="kafka", **_subscription(servers, topics), **pacing))
 
 
-def send(records: DataFrame, servers: str) -> None:
-    to_kafka_rows(records).write.save(format="kafka", **{"kafka.bootstrap.servers": servers}, **PRODUCER_OPTIONS)
-
-
-def relay(store: Store, deliver: Callable[[DataFrame], None], name: str = "kafka") -> int:
-    """Hand the published records that `name` has not had yet to `deliver`; return their number.
-
-    Progress is noted afterwards, so after a failure records are sent again and never lost.
-    Consumers absorb the repeats by their idempotency keys.
-    """
-    marker = f"relay:{name}"
-    with store.commit() as commit:
-        waiting = commit.read(TOPIC_LOG).where(f"kafka_offset > {commit.progress(marker)}")
-        records, last_offset = waiting.selectExpr("count(*)", "max(kafka_offset)").first()
-        if records:
-            deliver(waiting)
-            commit.note_progress(marker, last_offset)
-    logger.info("Relayed %d records to %s", records, name)
-    return records
+def send(records: DataFrame, servers: str, partitions: int = PARTITIONS_PER_TOPIC) -> None:
+    rows = to_kafka_rows(records, partitions)
+    rows.write.save(format="kafka", **{"kafka.bootstrap.servers": servers}, **PRODUCER_OPTIONS)
 
 
 def _subscription(servers: str, topics: Sequence[str]) -> dict[str, str]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenure.functions import utc
+from tenure.functions.identifiers import row_hash
 from tenure.model.tables import CUSTOMERS, LEDGER, SUBSCRIPTIONS, Table
 from tenure.sources.files import input_bytes
 from tenure.sources.store import Commit, Snapshot, split_value
@@ -43,9 +44,28 @@ def export_transactions(lake: Commit, ledger: DataFrame, until: utc.Moment | Non
         last_day = lake.read(LAKE_TRANSACTIONS).where(F.col("processed_day") == resume_day)
         if not last_day.where(utc.during("processed_at", until, None)).isEmpty():
             return
-    rows = ledger.where(utc.during("processed_at", resume_day, until))
-    dated = rows.withColumn("processed_day", utc.day("processed_at"))
-    lake.replace_splits(LAKE_TRANSACTIONS, _gather_days(dated), first_value=resume_day or "")
+    rows = _dated(ledger.where(utc.during("processed_at", resume_day, until)))
+    lake.replace_splits(LAKE_TRANSACTIONS, _gather_days(rows), lambda day: day >= resume_day)
+
+
+def refresh_transactions(lake: Commit, ledger: DataFrame) -> None:
+    """Make the lake equal to the ledger, rewriting only the days whose count or checksum differs.
+
+    Late and redriven events are booked under the day on which they occurred, which an export that
+    only resumes has long passed.
+    """
+    if not exported_days(lake):
+        export_transactions(lake, ledger)
+        return
+    exported = lake.read(LAKE_TRANSACTIONS).withColumn("side", F.lit(-1))
+    sides = _dated(ledger).withColumn("side", F.lit(1)).unionByName(exported)
+    checksum = F.sum(row_hash(*LEDGER.columns).cast("decimal(20,0)") * F.col("side"))
+    balances = sides.groupBy("processed_day").agg(F.sum("side").alias("rows"), checksum.alias("checksum"))
+    differing = balances.where("rows != 0 OR checksum != 0").selectExpr("string(processed_day)")
+    stale = {day for (day,) in differing.collect()}
+    if stale:
+        rows = _dated(ledger).where(F.col("processed_day").cast("string").isin(*stale))
+        lake.replace_splits(LAKE_TRANSACTIONS, _gather_days(rows), stale.__contains__)
 
 
 def exported_days(lake: Snapshot) -> dict[str, str]:
@@ -53,6 +73,10 @@ def exported_days(lake: Snapshot) -> dict[str, str]:
     return {split_value(location): location for location in lake.locations(LAKE_TRANSACTIONS)}
 
 
+def _dated(ledger: DataFrame) -> DataFrame:
+    return ledger.withColumn("processed_day", utc.day("processed_at"))
+
+
 def _gather_days(rows: DataFrame) -> DataFrame:
     """Give each day few files. Rebalancing does that and still splits a very large day, but it would
     leave all the folders of a small ledger to one task."""

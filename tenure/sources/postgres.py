@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import pairwise
-from uuid import UUID
+from uuid import UUID, uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,30 +15,58 @@ from tenure.sources.exports import conform
 _DATABASE_NAMES = {LEDGER: "transactions"}
 
 
-def read_table(
-    spark: SparkSession, url: str, table: WarehouseTable, properties: Mapping[str, str], connections: int = 16
-) -> DataFrame:
-    """A table with its declared types, read over several connections by ranges of its key."""
-    name = _DATABASE_NAMES.get(table, table.name)
-    if table.types["id"] == "string":
-        cuts = uuid_cuts(connections)
-    else:
-        extent = f"(SELECT coalesce(min(id), 0) AS low, coalesce(max(id), 0) AS high FROM {name}) AS extent"
-        low, high = spark.read.jdbc(url, extent, properties=dict(properties)).first()
-        cuts = [str(low + (high - low) * number // connections) for number in range(1, connections)]
-    return conform(spark.read.jdbc(url, name, predicates=range_predicates(cuts), properties=dict(properties)), table)
-
-
-def append_rows(rows: DataFrame, url: str, table: WarehouseTable, properties: Mapping[str, str]) -> None:
-    """Insert rows. Text is sent untyped, for the server to read as uuid, enum or jsonb.
-
-    Each task is one transaction. If one is repeated after its commit, the primary key refuses it.
-    """
-    conform(rows, table).write.jdbc(
-        url,
-        _DATABASE_NAMES.get(table, table.name),
-        mode="append",
-        properties={"stringtype": "unspecified", "reWriteBatchedInserts": "true", **properties},
+@dataclass(frozen=True)
+class PostgresDatabase:
+    """The database at a JDBC `url`. `properties` hold the user, password and other connection settings."""
+
+    spark: SparkSession
+    url: str
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 16
+
+    respells_json = True
+
+    def read(self, table: WarehouseTable) -> DataFrame:
+        """A table with its declared types, read over several connections by ranges of its key."""
+        name, properties = _DATABASE_NAMES.get(table, table.name), dict(self.properties)
+        if table.types["id"] == "string":
+            cuts = uuid_cuts(self.connections)
+        else:
+            extent = f"(SELECT coalesce(min(id), 0) AS low, coalesce(max(id), 0) AS high FROM {name}) AS extent"
+            low, high = self.spark.read.jdbc(self.url, extent, properties=properties).first()
+            cuts = [str(low + (high - low) * number // self.connections) for number in range(1, self.connections)]
+        # Without a fetch size, the JDBC client would hold a whole range in memory.
+        properties = {"fetchsize": "10000", **properties}
+        rows = self.spark.read.jdbc(self.url, name, predicates=range_predicates(cuts), properties=properties)
+        return conform(rows, table)
+
+    def upsert(self, table: WarehouseTable, rows: DataFrame) -> None:
+        """Load rows into a new staging table in parallel, and merge that into `table` in one transaction.
+
+        Text is sent untyped, for the server to read as uuid, enum or jsonb.
+        """
+        name, staging = _DATABASE_NAMES.get(table, table.name), f"staging_{uuid4().hex}"
+        loading = {"stringtype": "unspecified", "reWriteBatchedInserts": "true", "numPartitions": str(self.connections)}
+        self._execute(f"CREATE TABLE IF NOT EXISTS {staging} AS SELECT * FROM {name} LIMIT 0")
+        try:
+            conform(rows, table).write.jdbc(self.url, staging, mode="append", properties={**loading, **self.properties})
+            self._execute(merge_statement(table, staging))
+        finally:
+            self._execute(f"DROP TABLE IF EXISTS {staging}")
+
+    def _execute(self, statement: str) -> None:
+        """Spark runs a statement when it opens a connection to read. It may do so twice, so each is repeatable."""
+        properties = {**self.properties, "sessionInitStatement": statement, "fetchsize": "0"}
+        self.spark.read.jdbc(self.url, "(SELECT 1 AS done) AS statement", properties=properties).collect()
+
+
+def merge_statement(table: WarehouseTable, staging: str) -> str:
+    """Insert or update by primary key. A task that was retried may have staged its rows twice."""
+    columns = ", ".join(table.columns)
+    updates = ", ".join(f"{name} = excluded.{name}" for name in table.columns if name != "id")
+    return (
+        f"INSERT INTO {_DATABASE_NAMES.get(table, table.name)} ({columns}) SELECT DISTINCT ON (id) {columns} "
+        f"FROM {staging} ON CONFLICT (id) DO UPDATE SET {updates}"
     )
 
 

@@ -12,7 +12,8 @@ never overwritten or removed, and there is one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -23,13 +24,22 @@ from pyspark.sql import functions as F
 
 from tenure.model.tables import Table, WarehouseTable
 from tenure.sources.exports import conform, empty_table, read_table
-from tenure.sources.files import Folder
+from tenure.sources.files import Folder, input_bytes
 from tenure.sources.scratch import fresh_location, scratch_scope
 
 # A stream writes a folder per table and micro-batch. This many small ones are merged into one.
 MERGE_FAN_IN = 16
 SMALL_FOLDER_BYTES = 128 * 2**20
 
+# A table is rewritten only once its pending upserts have this share of its size.
+REWRITE_SHARE = 0.25
+
+ANY_AUTHOR = "other"
+
+
+class StoreInUse(RuntimeError):
+    """A job would undo what another job has written to the same store."""
+
 
 @dataclass
 class Manifest:
@@ -37,6 +47,8 @@ class Manifest:
 
     A table is its export in `seed_dir` unless it was `replaced`, plus its `folders`, overridden by
     key by its `upserts`. `small_folders` are those of `folders` that are waiting to be merged.
+    `authors` names the jobs that have written each table, and `highest` holds the last known
+    maximum of a serial column with the version at which it was taken.
     """
 
     version: int = 0
@@ -46,6 +58,8 @@ class Manifest:
     small_folders: dict[str, list[str]] = field(default_factory=dict)
     upserts: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    authors: dict[str, list[str]] = field(default_factory=dict)
+    highest: dict[str, tuple[int | None, int]] = field(default_factory=dict)
 
 
 class Snapshot:
@@ -56,18 +70,11 @@ class Snapshot:
         self.root = root
         self.manifest = manifest
 
-    def read(self, table: Table) -> DataFrame:
-        rows = self.written(table)
-        seed_dir = self.manifest.seed_dir
-        if seed_dir and isinstance(table, WarehouseTable) and table.name not in self.manifest.replaced:
-            rows = read_table(self.spark, seed_dir, table).unionByName(rows)
+    def read(self, table: Table, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """A table's current rows. `only` may pick some keys, and does so before upserts are merged in."""
+        rows = only(self._without_upserts(table))
         if upserts := self.manifest.upserts.get(table.name):
-            newest = (
-                self._scan(table, upserts)
-                .groupBy(*table.key)
-                .agg(F.max_by(F.struct(*table.columns), "write").alias("row"))
-                .select("row.*")
-            )
+            newest = _newest_rows(table, only(self._scan(table, upserts)))
             rows = newest.unionByName(rows.join(newest, list(table.key), "left_anti"))
         return rows
 
@@ -86,6 +93,12 @@ class Snapshot:
         """How far a stream or relay has come, by its own numbering; -1 before it has begun."""
         return self.manifest.progress.get(reader, -1)
 
+    def _without_upserts(self, table: Table) -> DataFrame:
+        seed_dir = self.manifest.seed_dir
+        if seed_dir and isinstance(table, WarehouseTable) and table.name not in self.manifest.replaced:
+            return read_table(self.spark, seed_dir, table).unionByName(self.written(table))
+        return self.written(table)
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(table.ddl).option("basePath", f"{self.root}/{table.name}")
         rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
@@ -99,23 +112,56 @@ class Commit(Snapshot):
     Different tables may be written from different threads.
     """
 
-    def __init__(self, spark: SparkSession, root: str, manifest: Manifest):
+    def __init__(self, spark: SparkSession, root: str, manifest: Manifest, author: str):
         super().__init__(spark, root, manifest)
+        self.author = author
         self.next = deepcopy(manifest)
         self.next.version += 1
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. When small folders have piled up, this write takes their rows in as well."""
+    def require_sole_author(self, tables: Iterable[Table]) -> None:
+        """Raise `StoreInUse` if another job has written one of the tables."""
+        if taken := [table.name for table in tables if set(self.manifest.authors.get(table.name, [])) - {self.author}]:
+            raise StoreInUse(f"Other jobs have changed {', '.join(taken)} in {self.root}; run this one on a new store")
+
+    def start_over(self, tables: Iterable[Table]) -> None:
+        """Take tables back to their seed, for this commit's reads as well as for its writes."""
+        names = {table.name for table in tables}
+        for manifest in (self.manifest, self.next):
+            manifest.replaced = [name for name in manifest.replaced if name not in names]
+            for by_table in (manifest.folders, manifest.small_folders, manifest.upserts, manifest.highest):
+                for name in names:
+                    by_table.pop(name, None)
+
+    def highest(self, table: Table, serial: str = "id") -> int | None:
+        """The greatest value of a table's one serial column, or None. Reads only what is new since the last call."""
+        known, version = self.manifest.highest.get(table.name, (None, None))
+        if version is None:
+            unread = self._without_upserts(table).select(serial)
+            folders = self.manifest.upserts.get(table.name, [])
+        else:
+            unread = empty_table(self.spark, table).select(serial)
+            folders = [*self.manifest.folders.get(table.name, []), *self.manifest.upserts.get(table.name, [])]
+            folders = [folder for folder in folders if _version_of(folder) > version]
+        if folders:
+            unread = unread.union(self._scan(table, folders).select(serial))
+        found = [value for (value,) in unread.dropna().orderBy(F.desc(serial)).take(1)]
+        greatest = max(found if known is None else [known, *found], default=None)
+        self.next.highest[table.name] = (greatest, self.manifest.version)
+        return greatest
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as written. Small folders that have piled up are merged first."""
         folders = self.next.folders.get(table.name, [])
         small = self.next.small_folders.setdefault(table.name, [])
+        added = []
         if len(small) >= MERGE_FAN_IN:
-            rows = conform(self._scan(table, small), table).union(conform(rows, table))
+            added.append(self._write(table, self._scan(table, small)))
             folders = [folder for folder in folders if folder not in small]
             small.clear()
-        added = self._write(table, rows)
-        self.next.folders[table.name] = [*folders, added]
-        if Folder(self.spark, f"{self.root}/{added}").size() < SMALL_FOLDER_BYTES:
-            small.append(added)
+        added.append(self._write(table, rows))
+        self.next.folders[table.name] = folders + added
+        small += [folder for folder in added if self._size(folder) < SMALL_FOLDER_BYTES]
+        return self._scan(table, added[-1:]).selectExpr(*table.columns)
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key no earlier job has written, which makes a rerun harmless."""
@@ -129,27 +175,41 @@ class Commit(Snapshot):
             self.next.replaced.append(table.name)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or overwrite rows by key, at most once per table and commit. Only these rows are
-        written, and readers merge them in, until enough are pending to rewrite the table."""
+        """Insert or overwrite rows by key, at most once per table and commit.
+
+        Only these rows are written, and readers merge them in. When many folders are pending, the
+        latest small ones become one, or the table is rewritten if they are a fair share of it.
+        """
         pending = self.next.upserts.setdefault(table.name, [])
         pending.append(self._write(table, rows))
-        if len(pending) > MERGE_FAN_IN:
-            self.replace(table, Snapshot(self.spark, self.root, self.next).read(table))
-
-    def replace_splits(self, table: Table, rows: DataFrame, first_value: str) -> None:
-        """Replace the `split_by` folders whose value, as text, is `first_value` or sorts after it."""
+        if len(pending) <= MERGE_FAN_IN:
+            return
+        after = Snapshot(self.spark, self.root, self.next)
+        sizes = list(map(self._size, pending))
+        first_small = max((place + 1 for place, size in enumerate(sizes) if size >= SMALL_FOLDER_BYTES), default=0)
+        if sum(sizes) >= REWRITE_SHARE * input_bytes(after._without_upserts(table)):
+            self.replace(table, after.read(table))
+        elif len(pending) - first_small > MERGE_FAN_IN:
+            pending[first_small:] = [self._write(table, _newest_rows(table, self._scan(table, pending[first_small:])))]
+
+    def replace_splits(self, table: Table, rows: DataFrame, is_replaced: Callable[[str], bool]) -> None:
+        """Put `rows` in the place of the `split_by` folders whose value, as text, `is_replaced`."""
         written = self._write(table, rows)
         names = Folder(self.spark, f"{self.root}/{written}").names()
-        kept = [old for old in self.next.folders.get(table.name, []) if split_value(old) < first_value]
+        kept = [old for old in self.next.folders.get(table.name, []) if not is_replaced(split_value(old))]
         added = [f"{written}/{name}" for name in names if name.startswith(f"{table.split_by}=")]
         self.next.folders[table.name] = kept + added
 
     def note_progress(self, reader: str, position: int) -> None:
         self.next.progress[reader] = position
 
+    def _size(self, folder: str) -> int:
+        return Folder(self.spark, f"{self.root}/{folder}").size()
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}/write=v{self.next.version:010d}-{uuid4().hex[:12]}"
         conform(rows, table).write.parquet(f"{self.root}/{folder}", partitionBy=table.split_by)
+        self.next.authors[table.name] = sorted({*self.next.authors.get(table.name, []), self.author})
         return folder
 
 
@@ -175,9 +235,9 @@ class Store:
         return Snapshot(self.spark, self.root, self._manifest(version))
 
     @contextmanager
-    def commit(self) -> Iterator[Commit]:
+    def commit(self, author: str = ANY_AUTHOR) -> Iterator[Commit]:
         """Publish the block's writes if it ends without an error. It is also a `scratch_scope`."""
-        commit = Commit(self.spark, self.root, self._manifest(None))
+        commit = Commit(self.spark, self.root, self._manifest(None), author)
         with scratch_scope(self.spark):
             yield commit
         self._manifests.create_text(_file_name(commit.next.version), json.dumps(asdict(commit.next)))
@@ -205,5 +265,14 @@ def split_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _newest_rows(table: Table, upserted: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*table.columns), "write")
+    return upserted.groupBy(*table.key).agg(newest.alias("row")).select("row.*")
+
+
+def _version_of(folder: str) -> int:
+    return int(re.search(r"write=v(\d+)", folder)[1])
+
+
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"

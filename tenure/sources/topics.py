@@ -2,6 +2,9 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tenure.model.tables import TOPIC_RECORDS, Table
 
 PARTITION = ("kafka_topic", "kafka_partition")
@@ -16,3 +19,13 @@ TOPIC_LOG = Table(
     key=("kafka_topic", "message_id"),
     split_by="kafka_topic",
 )
+
+
+def routing_key(stand_in: str) -> Column:
+    """A record's key. Records without one have no order to keep, and are spread by the column `stand_in`."""
+    return F.coalesce("record_key", F.col(stand_in).cast("string").cast("binary"))
+
+
+def partition_of(stand_in: str, partitions: int) -> Column:
+    """A key always goes to the same partition, by CRC-32 as in librdkafka's default partitioner."""
+    return (F.crc32(routing_key(stand_in)) % partitions).cast("int")

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenure.functions import utc
+from tenure.functions.literals import list_sql
 from tenure.model.logs import DEAD_LETTERED, ERROR_LEVELS, FATES, PROCESSED, RECEIVED, SKIPPED
 from tenure.model.tables import Table
 from tenure.monitoring.logs import FROM_CONSUMER, lines_saying, log_fields
-from tenure.operators.skew import lookup
+from tenure.operators.skew import lookup, only_keys_of
 from tenure.session import concurrently
+from tenure.sources.exports import unseen
 from tenure.sources.scratch import materialize
 from tenure.sources.store import Commit, Store
 from tenure.streaming.runner import UNTIL_CAUGHT_UP, Trigger, write_to_store
@@ -25,36 +29,24 @@ STALLED_MESSAGES = Table(
     "stalled_messages", "line_id bigint, event_id string, kafka_topic string, received_at timestamp", key=("line_id",)
 )
 LOGGED_OUTCOMES = Table("logged_outcomes", "event_id string, ts timestamp")
+COUNTED_LINES = Table("counted_lines", "shipped_at timestamp, line_id bigint", key=("line_id",))
 
-# How far one log shipper may fall behind the others before its lines are no longer counted.
-SHIPPING_SLACK = "8 days"
+_WINDOW_MICROS = utc.MICROS_PER_MINUTE // 2
+_COUNTS = {
+    "processed": f"msg = '{PROCESSED}'",
+    "skipped": f"msg = '{SKIPPED}'",
+    "dead_letters": f"msg = '{DEAD_LETTERED}'",
+    "errors": f"level IN ({list_sql(ERROR_LEVELS)})",
+}
 
 
 def start_stats(lines: DataFrame, store: Store, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep the consumer's counts for every 30 seconds.
 
-    The watermark is on shipping time and only bounds the search for repeated lines. Windows never
-    close, so a line that is shipped late still counts in the window of its own time.
+    Lines are checked by id against those already counted, and windows never close. So a line
+    counts once, in the window of its own time, however far its shipper lags.
     """
-    distinct = lines.withWatermark("shipped_at", SHIPPING_SLACK).dropDuplicates(["line_id", "shipped_at"])
-    msg = F.col("msg")
-    stats = (
-        log_fields(distinct, "service", "ts", "msg", "level")
-        .where(f"{FROM_CONSUMER} AND ts IS NOT NULL")
-        .groupBy(F.window("ts", "30 seconds"))
-        .agg(
-            F.count_if(msg == PROCESSED).alias("processed"),
-            F.count_if(msg == SKIPPED).alias("skipped"),
-            F.count_if(msg == DEAD_LETTERED).alias("dead_letters"),
-            F.count_if(F.col("level").isin(*ERROR_LEVELS)).alias("errors"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-    )
-
-    def write(commit: Commit, batch: DataFrame) -> None:
-        commit.upsert(CONSUMER_STATS, batch)
-
-    return write_to_store(stats, store, checkpoint, trigger, write, output_mode="update")
+    return write_to_store(lines, store, checkpoint, trigger, _update_stats)
 
 
 def start_stall_alarms(
@@ -68,6 +60,25 @@ def start_stall_alarms(
     return write_to_store(lines, store, checkpoint, trigger, _update_alarms)
 
 
+def _update_stats(commit: Commit, lines: DataFrame) -> None:
+    def counted_fields(raw: DataFrame) -> DataFrame:
+        fields = log_fields(raw, "service", "ts", "msg", "level", kept=COUNTED_LINES.columns)
+        return fields.where(f"{FROM_CONSUMER} AND ts IS NOT NULL").selectExpr(
+            *COUNTED_LINES.columns,
+            f"timestamp_micros({utc.periods_sql('ts', _WINDOW_MICROS)} * {_WINDOW_MICROS}) AS window_start",
+            *(f"IF({condition}, 1L, 0L) AS {name}" for name, condition in _COUNTS.items()),
+        )
+
+    new = materialize(unseen(lines, commit.read(COUNTED_LINES), COUNTED_LINES.columns, slim=counted_fields))
+    earlier = commit.read(CONSUMER_STATS, partial(only_keys_of, new, keys=CONSUMER_STATS.key))
+    windows = new.select(*CONSUMER_STATS.columns).union(earlier).groupBy("window_start")
+    concurrently(
+        commit.spark,
+        lambda: commit.upsert(CONSUMER_STATS, windows.agg(*(F.sum(name).alias(name) for name in _COUNTS))),
+        lambda: commit.append(COUNTED_LINES, new),
+    )
+
+
 def _update_alarms(commit: Commit, lines: DataFrame) -> None:
     told = materialize(
         lines_saying(lines, [RECEIVED, *FATES], "service", "ts", "event_id", "kafka_topic").where(

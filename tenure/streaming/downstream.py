@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenure.functions import utc
+from tenure.functions.business import SIGNED_AMOUNT_SQL
 from tenure.model.lifecycle import CHARGE_TYPES, EXPIRY, NEW_SUBSCRIPTION, REFUND, RENEWAL
-from tenure.model.tables import ARRIVAL_ORDER, CUSTOMERS, QUEUE_ORDER, Table
+from tenure.model.tables import ARRIVAL_ORDER, CUSTOMERS, POSITION_DDL, QUEUE_ORDER, Table
 from tenure.operators.messages import decode_records, is_valid, on_event_topics, validate_events
 from tenure.operators.skew import lookup, only_keys_of
+from tenure.session import concurrently
+from tenure.sources.exports import conform
 from tenure.sources.scratch import materialize
 from tenure.sources.store import Commit, Store
-from tenure.streaming.firsts import first_ever
+from tenure.streaming.firsts import new_firsts
 from tenure.streaming.runner import UNTIL_CAUGHT_UP, Trigger, write_to_store
 
 NOTICES = Table(
     "outgoing_notices",
     "idempotency_key string, notice string, subscription_id string, email string, plan string, "
-    "occurred_at timestamp",
+    "occurred_at timestamp, customer_id string, queued_at timestamp, event_id string",
+    key=("idempotency_key",),
+)
+
+# The message that each idempotency key is counted for in the daily totals.
+COUNTED_PAYMENTS = Table(
+    "counted_payments",
+    f"idempotency_key string, {POSITION_DDL}, event_day date, event_type string, net_usd decimal(10,2)",
     key=("idempotency_key",),
 )
 
@@ -31,27 +44,33 @@ DAILY_TOTALS = Table(
 )
 
 
+def notifiable(events: DataFrame) -> DataFrame:
+    return events.where(F.col("event_type").isin(NEW_SUBSCRIPTION, EXPIRY))
+
+
 def start_notifications(
     events: DataFrame, store: Store, checkpoint: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Queue one welcome notice per purchase and one notice per expiry. No mail is sent here."""
+    """Queue one welcome notice per purchase and one notice per expiry. No mail is sent here.
+
+    If a key's true first event lands after a later one, it corrects the notice and adds none.
+    """
     notice = f"""CASE
         WHEN event_type = '{NEW_SUBSCRIPTION}' THEN 'welcome'
         WHEN auto_renew THEN 'charge_failed'
         ELSE 'auto_renew_off' END AS notice"""
     notices = (
-        validate_events(events.where(F.col("event_type").isin(NEW_SUBSCRIPTION, EXPIRY)))
+        validate_events(notifiable(events))
         .where(is_valid())
         .selectExpr(*QUEUE_ORDER, "idempotency_key", notice, "subscription_id", "customer_id", "plan", "occurred_at")
     )
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        new = materialize(batch)
-        emails = commit.read(CUSTOMERS).selectExpr("id AS customer_id", "email")
-        commit.append(NOTICES, lookup(new, only_keys_of(new, emails, ["customer_id"]), ["customer_id"]))
+        new = _firsts(commit, NOTICES, batch, QUEUE_ORDER)
+        customers = commit.read(CUSTOMERS, partial(only_keys_of, new.selectExpr("customer_id AS id"), keys=["id"]))
+        _keep(commit, NOTICES, lookup(new, customers.selectExpr("id AS customer_id", "email"), ["customer_id"]))
 
-    firsts = first_ever(notices, ["idempotency_key"], QUEUE_ORDER)
-    return write_to_store(firsts, store, checkpoint, trigger, write, output_mode="update")
+    return write_to_store(notices, store, checkpoint, trigger, write)
 
 
 def start_revenue(
@@ -59,36 +78,52 @@ def start_revenue(
 ) -> StreamingQuery:
     """Keep the money charged and refunded per UTC day, counting each idempotency key once.
 
-    A late event corrects the day on which it occurred, however long ago that was.
+    A late event corrects the day on which it occurred, however long ago that was. Records may come
+    in any order: if a key's true first message comes after another, that one is taken out again.
     """
     payments = (
         decode_records(on_event_topics(records))
         .where(F.when(is_valid(), F.col("event_type")).isin(*CHARGE_TYPES, REFUND))
-        .selectExpr(
-            *ARRIVAL_ORDER,
-            "idempotency_key",
-            f"{utc.day_sql('occurred_at')} AS event_day",
-            "event_type",
-            "coalesce(amount_usd, -refund_amount) AS net_usd",
-        )
+        .withColumns({"event_day": utc.day("occurred_at"), "net_usd": F.expr(SIGNED_AMOUNT_SQL)})
     )
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        added = batch.selectExpr(
-            "event_day",
-            "1L AS event_count",
-            f"IF(event_type = '{NEW_SUBSCRIPTION}', net_usd, 0) AS new_usd",
-            f"IF(event_type = '{RENEWAL}', net_usd, 0) AS renewal_usd",
-            f"IF(event_type = '{REFUND}', -net_usd, 0) AS refund_usd",
-            "net_usd",
-            "true AS changed",
+        new = _firsts(commit, COUNTED_PAYMENTS, batch, ARRIVAL_ORDER)
+        concurrently(
+            commit.spark,
+            lambda: _keep(commit, COUNTED_PAYMENTS, new),
+            lambda: commit.upsert(DAILY_TOTALS, _changed_totals(commit.read(DAILY_TOTALS), new)),
         )
-        totals = (
-            added.unionByName(commit.read(DAILY_TOTALS), allowMissingColumns=True)
-            .groupBy("event_day")
-            .agg(*(F.sum(name).alias(name) for name in DAILY_TOTALS.columns[1:]), F.max("changed").alias("changed"))
-        )
-        commit.upsert(DAILY_TOTALS, totals.where("changed"))
 
-    firsts = first_ever(payments, ["idempotency_key"], ARRIVAL_ORDER)
-    return write_to_store(firsts, store, checkpoint, trigger, write, output_mode="update")
+    return write_to_store(conform(payments, COUNTED_PAYMENTS), store, checkpoint, trigger, write)
+
+
+def _firsts(commit: Commit, table: Table, batch: DataFrame, order: Sequence[str]) -> DataFrame:
+    batch = materialize(batch)
+    stored = commit.read(table, partial(only_keys_of, batch, keys=table.key))
+    return materialize(new_firsts(batch, stored, table.key, order))
+
+
+def _keep(commit: Commit, table: Table, firsts: DataFrame) -> None:
+    commit.append(table, firsts.where("displaced IS NULL"))
+    if not (corrections := firsts.where("displaced IS NOT NULL")).isEmpty():
+        commit.upsert(table, corrections)
+
+
+def _changed_totals(totals: DataFrame, firsts: DataFrame) -> DataFrame:
+    taken_out = firsts.where("displaced IS NOT NULL").selectExpr("displaced.*", "-1L AS sign")
+    changes = firsts.selectExpr("* EXCEPT (displaced)", "1L AS sign").unionByName(taken_out).selectExpr(
+        "event_day",
+        "sign AS event_count",
+        f"sign * IF(event_type = '{NEW_SUBSCRIPTION}', net_usd, 0) AS new_usd",
+        f"sign * IF(event_type = '{RENEWAL}', net_usd, 0) AS renewal_usd",
+        f"sign * IF(event_type = '{REFUND}', -net_usd, 0) AS refund_usd",
+        "sign * net_usd AS net_usd",
+        "true AS changed",
+    )
+    return (
+        changes.unionByName(totals, allowMissingColumns=True)
+        .groupBy("event_day")
+        .agg(*(F.sum(name).alias(name) for name in DAILY_TOTALS.columns[1:]), F.max("changed").alias("changed"))
+        .where("changed")
+    )

@@ -1,55 +1,29 @@
-"""The first row of each key in a stream.
+"""The first row of each key in a stream, checked against the keys that a table already holds.
 
-`dropDuplicates` keeps whichever copy of a micro-batch reaches it first, and sends all copies of a
-key to one task. An aggregate picks the true first, and combines copies before the shuffle. Both
-functions need the `update` output mode.
+`dropDuplicates` would keep whichever copy of a micro-batch reaches it first, send all copies of a
+key to one task, and either remember keys for ever or drop whatever comes behind its watermark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenure.functions.utc import MICROS_PER_DAY
 
+def new_firsts(batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row of the batch by `order`, unless a `stored` row of that key is as early.
 
-def first_ever(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row by `order`, once. The state keeps one row for every key."""
-    return _newly_seen(stream, keys, order).select("first.*")
-
-
-def first_within(stream: DataFrame, keys: Sequence[str], order: Sequence[str], days: int) -> DataFrame:
-    """Like `first_ever`, but a key is only sure to be remembered for `days` of arrival time.
-
-    The first `order` column is that time. Windows of twice that length overlap by half, and a row
-    is let through by the window in whose second half it lies, which has seen at least `days`
-    before it. The watermark drops a window's state a day after it ends; sources may be out of
-    step by that much.
-    """
-    arrival = order[0]
-    windows = F.window(arrival, f"{2 * days} days", f"{days} days")
-    into_window = f"unix_micros(first.{arrival}) - unix_micros(window.start)"
-    return (
-        _newly_seen(stream.withWatermark(arrival, "1 day"), [*keys, windows], order)
-        .where(f"{into_window} >= {days * MICROS_PER_DAY}")
-        .select("first.*")
-    )
-
-
-def _newly_seen(stream: DataFrame, groups: Sequence[str | Column], order: Sequence[str]) -> DataFrame:
-    """A group is new while all its rows are from one micro-batch.
-
-    In a stream, `current_timestamp` is fixed per micro-batch and kept in the checkpoint, so it
-    identifies the batch even when that is run again.
+    A row that has landed after its turn may still be the true first. The stored row whose place it
+    takes is then in the column `displaced`, which is null for a new key.
     """
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*groups)
-        .agg(
-            F.min_by(F.struct(*stream.columns), F.struct(*order)).alias("first"),
-            (F.min("_batch") == F.max("_batch")).alias("is_new"),
-        )
-        .where("is_new")
+    row, position = F.struct(*batch.columns), F.struct(*order)
+    both = batch.withColumn("is_new", F.lit(True)).unionByName(stored.select(*batch.columns), allowMissingColumns=True)
+    firsts = both.groupBy(*keys).agg(
+        F.min_by(row, F.when(F.col("is_new"), position)).alias("first"),
+        F.min_by(row, F.when(F.isnull("is_new"), position)).alias("displaced"),
     )
+    first, displaced = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("first", "displaced"))
+    is_first = F.isnotnull("first") & (F.isnull("displaced") | (first < displaced))
+    return firsts.where(is_first).select("first.*", "displaced")

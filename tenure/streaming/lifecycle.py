@@ -1,17 +1,21 @@
 """Live subscription statuses from a stream of typed events.
 
 A subscription's state includes every key it has applied, which for a hot one is far too much for
-one row of a state store. So the state lives in tables, and each micro-batch is a `replay`.
+one row of a state store. So the state lives in tables, and each micro-batch is a `replay`. The tables
+are cut down to the batch's keys where they are read, and are never shuffled.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenure.model.lifecycle import APPLIED, DUPLICATE, ILLEGAL, LATE
-from tenure.model.tables import DEAD_LETTERS, QUEUE_ORDER, SUBSCRIPTIONS, Table
+from tenure.model.tables import DEAD_LETTERS, QUEUE_ORDER, Table
+from tenure.operators.consumer import subscriptions_of
 from tenure.operators.dead_letters import as_letters, rejection_reason
 from tenure.operators.messages import encode_events, is_valid, validate_events
 from tenure.operators.replay import opening_statuses, replay, with_verdicts
@@ -56,8 +60,8 @@ def _advance(commit: Commit, batch: DataFrame) -> None:
     history = commit.read(EVENT_OUTCOMES)
     events = materialize(validate_events(unseen(batch, history, QUEUE_ORDER)).where(is_valid()))
 
-    live = only_keys_of(events, commit.read(LIVE_STATUSES), ["subscription_id"])
-    stored = only_keys_of(events, opening_statuses(commit.read(SUBSCRIPTIONS)), ["subscription_id"])
+    live = commit.read(LIVE_STATUSES, partial(only_keys_of, events, keys=LIVE_STATUSES.key))
+    stored = opening_statuses(subscriptions_of(commit, events))
     opening = live.unionByName(stored.join(live, "subscription_id", "left_anti"), allowMissingColumns=True)
 
     key = ["subscription_id", "idempotency_key"]
@@ -74,7 +78,7 @@ def _advance(commit: Commit, batch: DataFrame) -> None:
             F.col("queued_at").alias("arrived_at"),
             rejection_reason().alias("error_reason"),
         )
-        commit.append(DEAD_LETTERS, as_letters(records, QUEUE_ORDER, commit.read(DEAD_LETTERS)))
+        commit.append(DEAD_LETTERS, as_letters(records, QUEUE_ORDER, commit.highest(DEAD_LETTERS)))
 
     concurrently(
         commit.spark,

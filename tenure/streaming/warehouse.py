@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tenure.operators.consumer import consume_in_arrival_order, outcome_counts
+from tenure.operators.consumer import LOG_CONSUMER, consume_in_arrival_order, outcome_counts
 from tenure.sources.store import Commit, Store
 from tenure.streaming.runner import UNTIL_CAUGHT_UP, Trigger, write_to_store
 
@@ -26,4 +26,4 @@ def start_consumer(
         decided = consume_in_arrival_order(commit, batch)
         logger.info("Consumed a batch: %s", outcome_counts(decided).first().asDict())
 
-    return write_to_store(records, warehouse, checkpoint, trigger, write)
+    return write_to_store(records, warehouse, checkpoint, trigger, write, LOG_CONSUMER)

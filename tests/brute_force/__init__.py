@@ -2,11 +2,11 @@
 
 import inspect
 
-from tests.brute_force import logs, records, staging, trail
+from tests.brute_force import billing, logs, records, staging, trail
 
 JOBS = {
     name: member
-    for module in (records, staging, trail, logs)
+    for module in (records, staging, trail, logs, billing)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -1,6 +1,7 @@
 """Jobs that read messages: from the landed log, the outbox, service requests and dead letters."""
 
 import base64
+import hashlib
 from collections import Counter
 from copy import copy
 from datetime import datetime
@@ -9,7 +10,7 @@ from types import SimpleNamespace
 
 from tests.brute_force import rules
 from tests.brute_force.rules import ENVELOPE, EVENT_COLUMNS, TOPIC_TYPES, TYPES, coordinates, grouped, pick
-from tests.tables import ANY
+from tests.tables import ANY, at
 
 
 def _records(tables):
@@ -307,3 +308,72 @@ def stream_revenue(tables):
     for day, events in grouped(payments, lambda event: event.occurred_at.date()).items():
         new, renewed, refunded = (sum(abs(_signed_amount(e)) for e in events if e.event_type == k) for k in kinds)
         yield day, len(events), new, renewed, refunded, new + renewed - refunded
+
+
+def reconcile_event_log(tables):
+    payloads = (rules.parse_object(row.event_payload) or {} for row in tables.dlq_events)
+    filed = {rules.text(payload.get("idempotency_key")) for payload in payloads}
+    by_partition = grouped(tables.txn_ledger, lambda row: coordinates(row)[:2])
+    for r in _records(tables):
+        offsets = [row.kafka_offset for row in by_partition[coordinates(r)[:2]] if row.kafka_offset is not None]
+        if offsets and r.kafka_offset <= max(offsets):
+            key = r.idempotency_key if r.valid else None
+            rows = [
+                row
+                for row in tables.txn_ledger
+                if coordinates(row) == coordinates(r) or (r.valid and row.idempotency_key == key)
+            ]
+            if not r.valid or len(rows) > 1:
+                finding = "booked_twice" if r.valid else "invalid"
+            elif rows:
+                expected = (r.subscription_id, r.event_type, _signed_amount(r))
+                finding = "booked" if pick(rows[0], "subscription_id event_type amount_usd") == expected else "differs"
+            else:
+                finding = "dead_letter" if key in filed else "lost"
+            yield *coordinates(r), key, len(rows), finding
+
+
+def key_collisions(tables):
+    compared = sorted(set(EVENT_COLUMNS) - {"event_id", "event_version", "occurred_at"})
+    for messages in grouped(_valid(_records(tables)), lambda record: record.idempotency_key).values():
+        (owner, *_), *others = grouped(messages, lambda record: pick(record, " ".join(compared))).values()
+        for first, *copies in others:
+            differing = [name for name in compared if getattr(first, name) != getattr(owner, name)]
+            identity = pick(first, "idempotency_key subscription_id event_type")
+            yield *coordinates(first), *identity, 1 + len(copies), differing, _signed_amount(first)
+
+
+def sync_database(tables):
+    applied, customers = _applied_records(tables), {row.id for row in tables.customers}
+    held = {row.id: vars(row) for row in tables.subscriptions}
+    present = set(held)
+    for row in _subscriptions_after(tables, applied):
+        old = held.get(row.id, {})
+        changed = sorted(name for name, value in old.items() if name != "updated_at" and getattr(row, name) != value)
+        if (changed or not old) and (row.customer_id not in customers or len(row.plan) > 50):
+            yield "subscriptions", row.id, "refused", changed
+        elif changed or not old:
+            present.add(row.id)
+            yield "subscriptions", row.id, "update" if old else "insert", changed
+    for event in applied:
+        has_parents = event.customer_id in customers and event.subscription_id in present
+        actor = rules.last(["system", event.cancelled_by, event.initiated_by, event.extended_by])
+        for table, fits in (("txn_ledger", len(event.idempotency_key) <= 255), ("lifecycle_events", len(actor) <= 100)):
+            yield table, event.idempotency_key, "insert" if has_parents and fits else "refused", []
+
+
+def relay_event_log(tables):
+    known = {"sub.audit_log", *TOPIC_TYPES, *(f"{topic}.dlq" for topic in TOPIC_TYPES)}
+    runs, places = [], Counter()
+    for partition in grouped(sorted(tables.topic_records, key=coordinates), lambda r: coordinates(r)[:2]).values():
+        run_no = 1
+        for record in partition:
+            run_no = 2 if record.arrived_at >= at("2025-02-15") else run_no
+            runs.append((run_no, record))
+    for run_no, r in sorted(runs, key=lambda run: run[0]):
+        size = len(r.record_key or b"") + len(r.record_value or b"")
+        outcome = "unknown_topic" if r.kafka_topic not in known else "too_large" if size > 1000 else "confirmed"
+        is_placed = outcome == "confirmed" and r.record_key is not None
+        places[r.kafka_topic, r.record_key] += is_placed
+        digest = None if r.record_value is None else hashlib.sha256(r.record_value).hexdigest()
+        yield *coordinates(r), run_no, outcome, digest, places[r.kafka_topic, r.record_key] if is_placed else None

@@ -1,13 +1,14 @@
 """Reports that read the payloads in the audit trail."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 from fractions import Fraction
 from itertools import pairwise
 from math import floor
+from types import SimpleNamespace
 
-from tests.brute_force.rules import PLANS, STATUSES, grouped, last, payload
+from tests.brute_force.rules import PLANS, STATUSES, grouped, last, parse_object, payload
 from tests.tables import at
 
 _AS_OF = at("2025-01-01")
@@ -168,26 +169,57 @@ def subscriptions_as_of(tables):
 
 
 def revenue_recognition(tables):
-    def term(row):
-        return row.subscription_id, payload(row, "amount_usd"), payload(row, "previous_expiry"), _expiry(row)
-
-    def earned(moment, billed_at, amount, start, end):
-        if moment <= billed_at or moment >= end:
-            return 0 if moment <= billed_at else amount
-        tick = timedelta(microseconds=1)
-        share = Fraction((moment - start) // tick, (end - start) // tick) if moment > start else 0
-        return Decimal(floor(int(amount * 100) * share + Fraction(1, 2))) / 100
-
-    months = defaultdict(Counter)
-    boundaries = [at(f"2024-{month:02}-01") for month in range(1, 13)] + [_AS_OF]
-    for (_, amount, start, end), rows in grouped(_in_time_order(tables.lifecycle_events), term).items():
-        billed_at = rows[0].created_at
-        for opening, closing in pairwise(boundaries):
-            if amount and end and billed_at < closing and max(billed_at, end) >= opening:
-                before, after = (earned(t, billed_at, amount, start or billed_at, end) for t in (opening, closing))
-                billed = amount if billed_at >= opening else 0
-                months[opening.date()].update(billed=billed, earned=after - before, deferred=amount - after)
-    return [(month, sums["billed"], sums["earned"], sums["deferred"]) for month, sums in months.items()]
+    charges, latest, seen = [], {}, set()
+    for row in _in_time_order(tables.lifecycle_events):
+        refund, start, end = payload(row, "refund_amount"), payload(row, "previous_expiry"), _expiry(row)
+        price = (row.subscription_id, payload(row, "amount_usd") or payload(row, "original_amount"))
+        identity = (price, start, end, refund, refund and str(parse_object(row.event_payload).get("idempotency_key")))
+        if identity in seen or not (refund or price[1] and end):
+            continue
+        seen.add(identity)
+        if not refund or price not in latest:
+            billed_at = row.created_at
+            terms = {"amount": 0 if refund else price[1], "start": start or billed_at, "end": end or billed_at}
+            latest[price] = SimpleNamespace(billed_at=billed_at, refunds=[], **terms)
+            charges.append(latest[price])
+        if refund:
+            latest[price].refunds.append((row.created_at, refund))
+
+    def totals_before(moment):
+        totals, tick = Counter(), timedelta(microseconds=1)
+        for c in (charge for charge in charges if charge.billed_at < moment):
+            elapsed, term = max((moment - c.start) // tick, 0), max((c.end - c.start) // tick, 1)
+            share = 1 if moment >= c.end else Fraction(elapsed, term)
+            refunded = sum(amount for when, amount in c.refunds if when < moment)
+            earned = min(Decimal(floor(int(c.amount * 100) * share + Fraction(1, 2))) / 100, c.amount - refunded)
+            totals.update(billed=c.amount, refunded=refunded, earned=earned, deferred=c.amount - refunded - earned)
+        return totals
+
+    for opening, closing in pairwise([*(at(f"2024-{month:02}-01") for month in range(1, 13)), _AS_OF]):
+        before, after = totals_before(opening), totals_before(closing)
+        flows = (after[name] - before[name] for name in ("billed", "refunded", "earned"))
+        yield opening.date(), *flows, after["deferred"]
+
+
+def protection_periods(tables):
+    no_end, spans = at("9999-12-31"), []
+    for rows in _histories(tables, "new_subscription", "renewal", "extension", "cancellation", "expiry").values():
+        for row, later in pairwise([*_in_time_order(rows), None]):
+            end = later.created_at if later else no_end
+            if row.event_type in ("cancellation", "expiry"):
+                end = min(end, payload(row, "effective_date") or row.created_at)
+            if end > row.created_at:
+                spans.append((row.customer_id, row.created_at, end, row.subscription_id))
+    for customer, own in grouped(sorted(spans), lambda span: span[0]).items():
+        periods = []
+        for _, start, end, subscription in own:
+            if not periods or start > periods[-1].end:
+                periods.append(SimpleNamespace(start=start, end=end, subscriptions=set()))
+            periods[-1].end = max(periods[-1].end, end)
+            periods[-1].subscriptions.add(subscription)
+        for earlier, period in pairwise([None, *periods]):
+            until = None if period.end == no_end else period.end
+            yield customer, period.start, until, len(period.subscriptions), earlier and earlier.end
 
 
 def mrr_movements(tables):

@@ -28,15 +28,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample():
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data folders sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_root):
     """Realistic tables of a few hundred subscriptions."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Tables(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample():
+def large_sample(data_root):
     """Realistic tables that are large enough to measure estimates and models on."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return Tables(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")

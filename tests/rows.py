@@ -71,6 +71,27 @@ def subscription(number: int, status: str = "active", **changes) -> dict:
     return {"id": subscription_id(number), "customer_id": CUSTOMER, "status": status} | times | terms | changes
 
 
+def charge(charge_id: int, charged_at: str, subscription: int = 1, **changes) -> dict:
+    """A successful first attempt to renew for 30 days."""
+    payer = {"subscription_id": subscription_id(subscription), "customer_id": CUSTOMER, "payment_method": "card"}
+    terms = {"charge_kind": "renewal", "plan": "basic", "term_days": 30, "attempt": 1, "succeeded": True}
+    return {"charge_id": charge_id, "charged_at": at(charged_at)} | payer | terms | changes
+
+
+def request(request_id: int, kind: str, requested_at: str, subscription: int = 1, **changes) -> dict:
+    agent = {"agent_id": "7", "agent_role": "agent", "reason": "other"}
+    changes = {"subscription_id": subscription_id(subscription)} | changes
+    return {"request_id": request_id, "request_kind": kind, "requested_at": at(requested_at)} | agent | changes
+
+
+def audited(*events: dict) -> list[dict]:
+    """Audit rows with ids from 1."""
+    return [
+        row | {"id": number, "event_payload": json.dumps(row, default=str), "created_at": row["occurred_at"]}
+        for number, row in enumerate(events, start=1)
+    ]
+
+
 def letters(*payloads: dict | str, **changes) -> list[dict]:
     """Unresolved dead letters with ids from 1."""
     return [

@@ -6,10 +6,16 @@ from uuid import UUID
 import duckdb
 import pytest
 
-from tenure.model.tables import LEDGER, TOPIC_RECORDS, TRAIL
+from tenure import cli
+from tenure.model.tables import DEAD_LETTERS, LEDGER, TOPIC_RECORDS, TRAIL
+from tenure.plans import monitoring, reporting
+from tenure.session import session_settings
 from tenure.sources import kafka, postgres
+from tenure.sources.exports import read_table
+from tests import brute_force
+from tests.brute_force.rules import grouped
 from tests.rows import START
-from tests.tables import rows_of
+from tests.tables import assert_same_rows, rows_of
 
 # Both addresses are made up for the test.
 SERVERS = "broker.example:9092"
@@ -40,8 +46,9 @@ def test_kafka_reads_name_their_topics_and_bounds():
         "format": "kafka",
         "kafka.bootstrap.servers": SERVERS,
         "subscribe": "sub.refund",
-        "startingOffsets": '{"sub.refund": {"0": 5}}',
+        "startingOffsets": '{"sub.refund": {"0": 5, "1": -2, "2": -2}}',
         "endingOffsets": "latest",
+        "minPartitions": session.conf.get.return_value,
     }
     kafka.stream_topics(session, SERVERS)
     assert len(session.readStream.load.call_args.kwargs["subscribe"].split(",")) == 6
@@ -50,12 +57,49 @@ def test_kafka_reads_name_their_topics_and_bounds():
 def test_serial_keys_are_split_over_their_extent():
     session = MagicMock()
     session.read.jdbc.return_value.first.return_value = (100, 400)
-    postgres.read_table(session, URL, TRAIL, {}, connections=3)
+    postgres.PostgresDatabase(session, URL, connections=3).read(TRAIL)
     assert session.read.jdbc.call_args.kwargs["predicates"] == ["id < 200", "id >= 200 AND id < 300", "id >= 300"]
 
 
-def test_the_ledger_is_appended_under_its_database_name():
-    rows = MagicMock()
-    postgres.append_rows(rows, URL, LEDGER, {})
+def test_the_ledger_is_staged_and_merged_under_its_database_name():
+    session, rows = MagicMock(), MagicMock()
+    postgres.PostgresDatabase(session, URL).upsert(LEDGER, rows)
     write = rows.selectExpr.return_value.write.jdbc.call_args
-    assert write.args == (URL, "transactions") and write.kwargs["mode"] == "append"
+    reads = session.read.jdbc.call_args_list
+    create, merge, drop = (read.kwargs["properties"]["sessionInitStatement"] for read in reads)
+    assert write.args[0] == URL and write.kwargs["mode"] == "append"
+    assert all(write.args[1] in statement for statement in (create, merge, drop))
+    assert merge.startswith("INSERT INTO transactions ")
+
+
+def test_merging_inserts_and_updates_once_however_often_rows_were_staged():
+    with duckdb.connect() as database:
+        database.execute(f"CREATE TABLE dlq_events ({DEAD_LETTERS.ddl}, PRIMARY KEY (id))")
+        database.execute(f"CREATE TABLE staged ({DEAD_LETTERS.ddl})")
+        database.execute("INSERT INTO dlq_events (id, retry_count) VALUES (1, 0), (2, 0)")
+        database.execute("INSERT INTO staged (id, retry_count) VALUES (2, 5), (2, 5), (3, 6)")
+        for _ in range(2):
+            database.execute(postgres.merge_statement(DEAD_LETTERS, "staged"))
+        assert database.sql("SELECT id, retry_count FROM dlq_events ORDER BY id").fetchall() == [(1, 0), (2, 5), (3, 6)]
+
+
+def test_one_partition_is_sent_by_many_tasks_in_each_key_s_order(spark):
+    columns = ("binary(string(id % 50)) AS record_key", "binary(string(id)) AS record_value", "id AS kafka_offset")
+    records = spark.range(1000, 0, -1).selectExpr(*columns, "'t' AS kafka_topic", "0 AS kafka_partition")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.enabled": False}):
+        rows = kafka.to_kafka_rows(records, partitions=5)
+        sent = rows_of(rows, "key", "spark_partition_id()", "partition", "int(string(value))")
+    assert len({task for _, task, _, _ in sent}) == 8 and {partition for _, _, partition, _ in sent} == set(range(5))
+    for own in grouped(sent, lambda row: row[0]).values():
+        assert len({row[1:3] for row in own}) == 1 and own == sorted(own)
+
+
+def test_jobs_run_on_what_the_command_line_fetches_from_broker_and_database(spark, odd, tmp_path, monkeypatch):
+    broker = MagicMock(return_value=read_table(spark, odd.folder, TOPIC_RECORDS))
+    monkeypatch.setattr(kafka, "read_topics", broker)
+    monkeypatch.setattr(postgres.PostgresDatabase, "read", lambda _, table: read_table(spark, odd.folder, table))
+    cli.main(["land", "--kafka", SERVERS, "--end-offsets", '{"sub.refund": {"0": 9}}', "--to", str(tmp_path)])
+    cli.main(["import", "--database", URL, "--to", str(tmp_path)])
+    assert broker.call_args.args[3:] == (None, {"sub.refund": {"0": 9}}, 3)
+    for job in (monitoring.topic_health, reporting.subscription_summary):
+        assert_same_rows(job(spark, str(tmp_path)), brute_force.expected_rows(job.__name__, odd))

@@ -49,8 +49,9 @@ def test_lookup_equals_a_join(skewed, how):
     assert_same_rows(lookup(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
-def test_running_columns_equal_window_functions(skewed):
-    actual = ordered.with_running(
+@pytest.mark.parametrize("with_running", [ordered.with_running, ordered.with_running_in_slices])
+def test_running_columns_equal_window_functions(skewed, with_running):
+    actual = with_running(
         skewed,
         ["key"],
         ["id"],
@@ -59,14 +60,16 @@ def test_running_columns_equal_window_functions(skewed):
         peak=ordered.running_max("value"),
         before=ordered.previous("value"),
         after=ordered.following("value"),
+        peak_before=ordered.preceding_max("value"),
     )
     plain = [F.row_number(), F.sum(F.coalesce("value", F.lit(0))), F.max("value"), F.lag("value"), F.lead("value")]
     window = Window.partitionBy("key").orderBy("id")
-    assert_same_rows(actual, skewed.select("*", *(function.over(window) for function in plain)))
+    peak_before = F.max("value").over(window.rowsBetween(Window.unboundedPreceding, -1))
+    assert_same_rows(actual, skewed.select("*", *(function.over(window) for function in plain), peak_before))
 
 
-def test_serial_ids_continue_without_gaps(spark, skewed):
-    numbered = ordered.with_serial_ids(skewed.selectExpr("-id AS rank"), ["rank"], spark.range(-5, 1000))
+def test_serial_ids_continue_without_gaps(skewed):
+    numbered = ordered.with_serial_ids(skewed.selectExpr("-id AS rank"), ["rank"], highest=999)
     assert_same_rows(numbered, [(rank, 1399 + rank) for rank in range(-399, 1)])
 
 
@@ -113,10 +116,13 @@ def test_sliced_replay_equals_the_sequential_one(spark, reject_late):
         "audit_search",
         "check_audit_chain",
         "check_foreign_keys",
+        "dunning_recovery",
         "expiry_chains",
         "intake_trail",
+        "key_collisions",
         "late_arrivals",
         "latency_sla",
+        "protection_periods",
         "reconcile_refunds",
         "replay_lifecycle",
         "subscription_history",

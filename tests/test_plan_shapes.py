@@ -6,7 +6,7 @@ import pytest
 
 from tenure.model.tables import TOPIC_RECORDS
 from tenure.operators.messages import decode_records, is_valid
-from tenure.plans import lake, monitoring, records, reporting
+from tenure.plans import lake, lifecycle, monitoring, records, reporting
 from tenure.plans.catalog import jobs
 from tenure.session import session_settings
 from tenure.sources.exports import read_table
@@ -15,8 +15,9 @@ READ_ONLY_JOBS = [name for name, job in jobs().items() if not {"store_dir", "lak
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(spark, capsys, monkeypatch):
     """The physical plan as it would be for tables too large to broadcast."""
+    monkeypatch.setattr("tenure.operators.skew.is_batch_sized", lambda _: False)
 
     def explain(result):
         result.explain("formatted")
@@ -42,6 +43,21 @@ def test_filters_and_column_lists_reach_the_scan(spark, odd, plan_of):
     assert "amount_usd" not in plan_of(records.dedup_events(spark, odd.folder))
 
 
+def test_offset_ranges_reach_the_scan_without_a_join(spark, odd, plan_of):
+    plan = plan_of(records.scan_event_log(spark, odd.folder))
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(kafka_offset", plan) and "Join" not in plan
+
+
+def test_log_lines_are_filtered_as_text_before_they_are_parsed(spark, odd, plan_of):
+    assert "StringContains(log_line,subscription_id)" in plan_of(monitoring.dlq_log_search(spark, odd.folder))
+
+
+def test_a_replay_shuffles_its_events_by_subscription_once(spark, odd, plan_of):
+    plan = plan_of(lifecycle.replay_lifecycle(spark, odd.folder))
+    shuffled = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(subscription_id", plan)
+    assert sum("event_type" in columns for columns in shuffled) == 1
+
+
 def test_lake_queries_skip_folders(spark, odd, plan_of):
     by_status = lake.export_subscriptions_lake(spark, odd.folder).where("status = 'active'")
     assert re.search(r"PartitionFilters: \[.*status", plan_of(by_status))

@@ -70,11 +70,38 @@ def test_small_appends_are_merged_and_large_ones_left_alone(spark, store_dir, mo
         with store.commit() as commit:
             commit.append(SECOND, spark.range(ids.start, ids.stop, 1, 1).selectExpr("id", "'a' AS label"))
         locations.append(store.snapshot().locations(SECOND))
-    assert [len(folders) for folders in locations] == [1, 2, 3, 2, 3]
+    assert [len(folders) for folders in locations] == [1, 2, 3, 3, 3]
     assert locations[-1][0] == locations[0][0]
     assert_same_rows(store.read(SECOND), [(number, "a") for number in range(-9000, 4)])
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
+    store = Store(spark, store_dir)
+    with store.commit() as commit:
+        commit.append(FIRST, spark.range(9000).selectExpr("id", "'old' AS label"))
+    for number in range(6):
+        with store.commit() as commit:
+            commit.upsert(FIRST, labelled(spark, f"v{number}", 100, number))
+    tables = store.snapshot()
+    assert tables.locations(FIRST) == store.snapshot(version=1).locations(FIRST)
+    assert len(tables.manifest.upserts[FIRST.name]) <= 2
+    assert_same_rows(tables.read(FIRST).where("label != 'old'"), [(100, "v5"), *((n, f"v{n}") for n in range(6))])
+
+
+def test_the_highest_id_is_found_without_reading_a_folder_twice(spark, store_dir):
+    store, found = Store(spark, store_dir), []
+    for new_id in (7, 3, 9, 8):
+        with store.commit() as commit:
+            found.append(commit.highest(FIRST))
+            # The files that have been read are corrupted on purpose.
+            for location in commit.locations(FIRST):
+                for file in Path(urlparse(location).path).glob("part-*"):
+                    file.write_bytes(b"unreadable")
+            commit.append(FIRST, labelled(spark, "a", new_id))
+    assert found == [None, 7, 7, 9]
+
+
 def test_folder_names_keep_awkward_values(spark, store_dir):
     labels = ["", "007", "a/b=c", "50% *", "größe"]
     store = Store(spark, store_dir)
