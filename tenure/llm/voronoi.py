@@ -118,10 +118,17 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """A few steps of k-means. Without data, the origin is the only pivot."""
+    """Seeds that lie far apart, so that no cell is wide, centred by a few steps of k-means.
+
+    Without data, the origin is the only pivot.
+    """
     if not len(sample):
         return np.zeros((1, sample.shape[1]))
-    pivots = np.unique(sample[:count], axis=0)
+    seeds, gaps = [], np.full(len(sample), np.inf)
+    for _ in range(count):
+        seeds.append(gaps.argmax())
+        gaps = np.minimum(gaps, np.linalg.norm(sample - sample[seeds[-1]], axis=1))
+    pivots = sample[seeds]
     for _ in range(_CENTRING_STEPS):
         cells = _distances(sample, pivots).argmin(axis=1)
         pivots = np.array([sample[cells == cell].mean(axis=0) for cell in np.unique(cells)])
