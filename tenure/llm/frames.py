@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tenure.operators.skew import lookup
 from tenure.sources.scratch import materialize
 
+TEXT_BATCH_BYTES = 4 * 2**20
+
 
 def readable(text: Column | str) -> Column:
     """A text that Python can decode: empty for null, with U+FFFD for bytes that are not UTF-8."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -20,13 +20,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenure.llm.arrays import chunks_by_size
 from tenure.llm.bin_packing import Bins, pack_histogram
-from tenure.llm.frames import readable
+from tenure.llm.frames import TEXT_BATCH_BYTES, readable
 from tenure.llm.tokens import ID_TYPE, Encoder
 from tenure.operators.ordered import with_numbers
 from tenure.operators.skew import spread
 from tenure.sources.scratch import materialize
 
-_TEXT_BYTES_AT_ONCE = 2**19
+_PIECES_AT_ONCE = 512
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -41,7 +41,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     a mix asks for are all packed. Other columns are ignored, and no rows give no rows.
     """
     cut = partial(_cut, Path(tokenizer_file).read_text("utf-8"), capacity, end_id)
-    texts = docs.select(F.col("doc_id").cast("long"), readable("text").cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     return spread(texts).mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
@@ -75,17 +75,18 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _cut(definition: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder, end, size = Encoder(definition), np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
-    for batch in batches:
-        doc_ids = iter(batch["doc_id"].to_pylist())
-        for texts in chunks_by_size(batch["text"], _TEXT_BYTES_AT_ONCE):
-            rows = []
-            for tokens, doc_id in zip(encoder.encode(texts.to_pylist()), doc_ids):
-                ids = tokens + end
-                for piece, start in enumerate(range(0, len(ids), size)):
-                    part = ids[start : start + size]
-                    rows.append((doc_id, piece, piece * capacity, len(part) // ID_TYPE.itemsize, part))
-            yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
+    encoder = Encoder(definition)
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
+        encoded = chain.from_iterable(map(encoder.encode, chunks_by_size(batch["text"], TEXT_BATCH_BYTES)))
+        for doc_id, tokens in zip(batch["doc_id"].to_pylist(), encoded):
+            ids = np.append(tokens, end_id).astype(ID_TYPE)
+            for piece, start in enumerate(range(0, len(ids), capacity)):
+                part = ids[start : start + capacity]
+                yield doc_id, piece, start, len(part), part.tobytes()
+
+    for rows in batched(chain.from_iterable(map(pieces, batches)), _PIECES_AT_ONCE):
+        yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
 
 def _place_of(number: str, plan: Sequence[Bins]) -> Column:
@@ -101,7 +102,8 @@ def _place_of(number: str, plan: Sequence[Bins]) -> Column:
             runs.append((length, sequence_id, offset, each, each * bins.count))
             offset += length * each
         sequence_id += bins.count
-    lengths, first_sequences, offsets, per_sequence, sizes = np.fromiter(chain(*sorted(runs)), np.int64).reshape(-1, 5).T
+    columns = np.array(sorted(runs), np.int64).reshape(-1, 5).T
+    lengths, first_sequences, offsets, per_sequence, sizes = columns
     first_numbers = np.cumsum(sizes) - sizes
 
     @F.arrow_udf("sequence_id long, offset long")

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from itertools import batched, chain
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_CACHED_WORDS = 600_000
+_MAX_KNOWN_WORDS = 1_000_000
 _WORDS_AT_ONCE = 256
+_DIVIDER = " ~ "
 
 
 class Encoder:
-    """Turns UTF-8 texts into little-endian 32-bit ids, without added special tokens.
+    """Turns texts into little-endian 32-bit ids, without added special tokens.
 
     If the vocabulary marks the ends of words and drops white space, a text's ids are those of its
     words in a row. Each distinct word is then encoded once, which is several times faster.
@@ -26,25 +29,42 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._divider_ids = self._ids(_DIVIDER)
         marks_word_ends = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
-        self._by_word = marks_word_ends and not self._encode_whole(" \t\n\v\f\r")
-        self._known: dict[bytes, bytes] = {}
+        self._by_word = marks_word_ends and not self._ids(" \t\n\v\f\r") and len(self._divider_ids) == 1
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.uint32()))
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         if not self._by_word:
-            return [self._encode_whole(text.decode()) for text in texts]
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        for new_words in batched(set(chain.from_iterable(split)).difference(self._known), _WORDS_AT_ONCE):
-            self._learn(new_words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        encoding = self._tokenizer.encode(list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, map(ids.__getitem__, map(slice, bounds, bounds[1:]))))
+            return (np.array(self._ids(text.as_py()), ID_TYPE) for text in texts)
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        by_word = self._look_up(words.dictionary).take(words.indices)
+        ids, bounds = by_word.values.to_numpy(), by_word.offsets.take(split.offsets).to_pylist()
+        return (ids[start:stop] for start, stop in pairwise(bounds))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words. The new ones are encoded, and remembered while there is room."""
+        met = pc.indices_nonzero(pc.is_in(self._known_words, words))
+        met_words, met_ids = self._known_words.take(met), self._known_ids.take(met)
+        new = words.filter(pc.invert(pc.is_in(words, met_words))).cast(met_words.type)
+        batches = (new[start : start + _WORDS_AT_ONCE].to_pylist() for start in range(0, len(new), _WORDS_AT_ONCE))
+        new_ids = list(map(self._word_ids, batches))
+        if len(self._known_words) < _MAX_KNOWN_WORDS:
+            self._known_words = pa.concat_arrays([self._known_words, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        return pa.concat_arrays([met_ids, *new_ids]).take(pc.index_in(words, pa.concat_arrays([met_words, new])))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _word_ids(self, words: Sequence[str]) -> pa.Array:
+        """The ids of each word, from one call for all of them unless one holds the divider itself."""
+        ids = np.array(self._ids(_DIVIDER.join([*words, ""])), ID_TYPE)
+        dividers = np.flatnonzero(ids == self._divider_ids[0])
+        if len(dividers) == len(words):
+            ids, ends = np.delete(ids, dividers), dividers - np.arange(len(words))
+        else:
+            each = list(map(self._ids, words))
+            ids, ends = np.fromiter(chain(*each), ID_TYPE), np.cumsum(list(map(len, each)))
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
