@@ -12,6 +12,18 @@ from tenure.sources.scratch import materialize
 
 TEXT_BATCH_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session hand rows to Python a few megabytes at a time, unless it has a limit of its own.
+
+    By default a batch of texts takes up to 64 MB, which the JVM and the worker each hold several times over.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, TEXT_BATCH_BYTES)
+    return docs
+
 
 def readable(text: Column | str) -> Column:
     """A text that Python can decode: empty for null, with U+FFFD for bytes that are not UTF-8."""

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tenure.llm.arrays import chunks_by_size
 from tenure.llm.bin_packing import Bins, pack_histogram
-from tenure.llm.frames import TEXT_BATCH_BYTES, readable
+from tenure.llm.frames import TEXT_BATCH_BYTES, in_small_batches, readable
 from tenure.llm.tokens import ID_TYPE, Encoder
 from tenure.operators.ordered import with_numbers
 from tenure.operators.skew import spread
@@ -42,7 +42,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     """
     cut = partial(_cut, Path(tokenizer_file).read_text("utf-8"), capacity, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-    return spread(texts).mapInArrow(cut, from_arrow_schema(_PIECES))
+    return in_small_batches(spread(texts)).mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tenure.llm.bk_tree import Forest
 from tenure.llm.components import EDGES, connected_components, star_edges
-from tenure.llm.frames import with_parts
+from tenure.llm.frames import in_small_batches, with_parts
 from tenure.operators.skew import lookup, spread
 from tenure.sources.files import input_bytes
 from tenure.sources.scratch import materialize
@@ -62,8 +62,8 @@ def near_duplicate_groups(
     A repeated row is returned again, and a null id is passed over when a group is named. Other
     columns are ignored, and no rows give no rows. `search_options` go to `hamming_links`.
     """
-    prints = spread(docs.select("doc_id", "text")).select("doc_id", simhash("text", shingle_words).alias("node"))
-    prints = materialize(prints)
+    texts = in_small_batches(spread(docs.select("doc_id", "text")))
+    prints = materialize(texts.select("doc_id", simhash("text", shingle_words).alias("node")))
     distinct = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     components = connected_components(hamming_links(distinct.select("node"), max_distance, **search_options))
     linked = distinct.join(components, "node")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenure.llm.arrays import chunks_by_size, expand_ranges, run_starts, runs, split_words
-from tenure.llm.frames import readable
+from tenure.llm.frames import TEXT_BATCH_BYTES, in_small_batches, readable
 from tenure.llm.string_kernel import LOWEST_MARGIN, MAX_LETTERS, WORD_TYPE, KernelSvm, SubsequenceKernel, fit_svm
 from tenure.operators.skew import spread
 
@@ -31,7 +31,6 @@ _STEEPNESS = 4.0
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SENTENCE_END = r"[.!?]+\s+|\n"
 _MIN_SPELLED_LETTERS = 4
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
 _REFITS = 4
 
 
@@ -49,7 +48,7 @@ def toxicity(text: Column | str, svm: KernelSvm) -> Column:
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        margins = [_text_margins(chunk, svm) for chunk in chunks_by_size(texts, _TEXT_BYTES_AT_ONCE)]
+        margins = [_text_margins(chunk, svm) for chunk in chunks_by_size(texts, TEXT_BATCH_BYTES)]
         return pa.array(1 / (1 + np.exp(_STEEPNESS * (_EVEN_ODDS_MARGIN - np.concatenate([[], *margins])))))
 
     return scores(readable(text))
@@ -60,13 +59,14 @@ def score_toxicity(docs: DataFrame, svm: KernelSvm) -> DataFrame:
 
     Repeated rows and null ids are scored like any other. Other columns are ignored, and no rows give no rows.
     """
-    scored = spread(docs.select("doc_id", "text")).select("doc_id", toxicity("text", svm).alias("score"))
+    texts = in_small_batches(spread(docs.select("doc_id", "text")))
+    scored = texts.select("doc_id", toxicity("text", svm).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, svm: KernelSvm) -> DataFrame:
     """The rows, with all their columns, that `score_toxicity` predicts to be clean. Needs no shuffle."""
-    return docs.where(toxicity("text", svm) < THRESHOLD)
+    return in_small_batches(docs).where(toxicity("text", svm) < THRESHOLD)
 
 
 def fit_on_documents(
@@ -81,7 +81,8 @@ def fit_on_documents(
     """
     draw = F.xxhash64("doc_id")
     classes = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
-    clean, toxic = (classes.where(F.col("toxic") == side).orderBy(draw).limit(sample_documents) for side in (False, True))
+    by_class = (classes.where(F.col("toxic") == side) for side in (False, True))
+    clean, toxic = (side.orderBy(draw).limit(sample_documents) for side in by_class)
     texts = docs.select("doc_id", readable("text").alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
     texts = texts.where(F.octet_length("text") <= sample_bytes // 8).distinct()
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(draw))
@@ -167,7 +168,7 @@ def _readings(texts: pa.Array) -> _Readings:
     bounds = np.append(run_starts(np.where(is_single, words.owners, -1)), len(is_single))
     is_spelled = is_single[bounds[:-1]] & (np.diff(bounds) >= _MIN_SPELLED_LETTERS)
     starts, stops = bounds[:-1][is_spelled], bounds[1:][is_spelled]
-    spelled = ["".join(words.vocabulary[token] for token in words.ids[start:stop]) for start, stop in zip(starts, stops)]
+    spelled = ["".join(words.vocabulary[one] for one in words.ids[start:stop]) for start, stop in zip(starts, stops)]
 
     forms, first_forms = [], [0]
     for token in (*words.vocabulary, *spelled):
@@ -196,7 +197,7 @@ def _distinct_readings(texts: pa.Array) -> _Readings:
     """`_readings` with each form listed once, in little more memory than the result takes."""
     numbers: dict[str, int] = {}
     ids, owners, texts_read = [np.empty(0, np.int32)], [np.empty(0, np.int32)], 0
-    for chunk in chunks_by_size(texts, _TEXT_BYTES_AT_ONCE // 4):
+    for chunk in chunks_by_size(texts, TEXT_BATCH_BYTES // 4):
         words = _readings(chunk)
         renumbered = np.array([numbers.setdefault(form, len(numbers)) for form in words.forms.tolist()], np.int32)
         ids.append(renumbered[words.ids])
