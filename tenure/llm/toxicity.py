@@ -24,16 +24,23 @@ from tenure.operators.skew import spread
 
 THRESHOLD = 0.5
 
-# A text scores one half at this much margin in all, and its odds change by e per quarter of a margin.
-_EVEN_ODDS_MARGIN = 0.3
+# The odds of a text change by a factor of e per quarter of a margin.
 _STEEPNESS = 4.0
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SENTENCE_END = r"[.!?]+\s+|\n"
 _MIN_SPELLED_LETTERS = 4
+_STEM_LETTERS = range(4, 8)
 _REFITS = 4
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    svm: KernelSvm
+    even_odds_margin: float = 0.3
+    """The total margin at which a text scores one half. At the default, one disguised insult is enough."""
+
+
 @dataclass(frozen=True)
 class _Readings:
     """What may be a word in some texts: occurrence i is `forms[ids[i]]` and lies in text `owners[i]`."""
@@ -43,35 +50,34 @@ class _Readings:
     owners: np.ndarray
 
 
-def toxicity(text: Column | str, svm: KernelSvm) -> Column:
+def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """A score from 0 to 1 for a whole text. A null text, or one without letters, gets the lowest."""
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        margins = [_text_margins(chunk, svm) for chunk in chunks_by_size(texts, TEXT_BATCH_BYTES)]
-        return pa.array(1 / (1 + np.exp(_STEEPNESS * (_EVEN_ODDS_MARGIN - np.concatenate([[], *margins])))))
+        return pa.array(1 / (1 + np.exp(_STEEPNESS * (model.even_odds_margin - _text_margins(texts, model.svm)))))
 
     return scores(readable(text))
 
 
-def score_toxicity(docs: DataFrame, svm: KernelSvm) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return `doc_id`, `score` and `predicted`, 1 from a score of one half up, for each row (doc_id, text).
 
     Repeated rows and null ids are scored like any other. Other columns are ignored, and no rows give no rows.
     """
     texts = in_small_batches(spread(docs.select("doc_id", "text")))
-    scored = texts.select("doc_id", toxicity("text", svm).alias("score"))
+    scored = texts.select("doc_id", toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, svm: KernelSvm) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows, with all their columns, that `score_toxicity` predicts to be clean. Needs no shuffle."""
-    return in_small_batches(docs).where(toxicity("text", svm) < THRESHOLD)
+    return in_small_batches(docs).where(toxicity("text", model) < THRESHOLD)
 
 
 def fit_on_documents(
     docs: DataFrame, labels: DataFrame, sample_documents: int = 2500, sample_bytes: int = 8 * 2**20
-) -> KernelSvm:
+) -> ToxicityModel:
     """Train from documents (doc_id, text) and labels (doc_id, toxic), by way of labelled sentences.
 
     Of each class, at most `sample_documents` whole texts of `sample_bytes` in all are used, chosen
@@ -87,7 +93,16 @@ def fit_on_documents(
     texts = texts.where(F.octet_length("text") <= sample_bytes // 8).distinct()
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(draw))
     sample = texts.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= sample_bytes).toArrow().sort_by("doc_id")
-    return fit_on_sentences(*label_sentences(sample["text"].combine_chunks(), np.asarray(sample["toxic"], bool)))
+    labelled = sample["text"].combine_chunks(), np.asarray(sample["toxic"], bool)
+    return calibrate(fit_on_sentences(*label_sentences(*labelled)), *labelled)
+
+
+def calibrate(svm: KernelSvm, texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
+    """Ask for as much more margin as puts the most texts right: where some insults are also ordinary words."""
+    margins, lowest = _text_margins(texts, svm), ToxicityModel.even_odds_margin
+    cuts = np.append(lowest, np.unique(margins[~toxic & (margins >= lowest)]) + 0.01)
+    errors = np.searchsorted(np.sort(margins[toxic]), cuts) - np.searchsorted(np.sort(margins[~toxic]), cuts)
+    return ToxicityModel(svm, float(cuts[errors.argmin()]))
 
 
 def label_sentences(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -154,11 +169,14 @@ def fit_on_sentences(
 
 def _text_margins(texts: pa.Array, svm: KernelSvm) -> np.ndarray:
     """The sum of the positive margins of each text's words; without any, the highest margin."""
-    words = _readings(texts)
-    margins = svm.margins(words.forms)[words.ids]
-    highest = np.full(len(texts), LOWEST_MARGIN)
-    np.maximum.at(highest, words.owners, margins)
-    return np.minimum(highest, 0) + np.bincount(words.owners, np.maximum(margins, 0), len(texts))
+    totals = [np.empty(0)]
+    for chunk in chunks_by_size(texts, TEXT_BATCH_BYTES):
+        words = _readings(chunk)
+        margins = svm.margins(words.forms)[words.ids]
+        highest = np.full(len(chunk), LOWEST_MARGIN)
+        np.maximum.at(highest, words.owners, margins)
+        totals.append(np.minimum(highest, 0) + np.bincount(words.owners, np.maximum(margins, 0), len(chunk)))
+    return np.concatenate(totals)
 
 
 def _readings(texts: pa.Array) -> _Readings:
@@ -207,13 +225,23 @@ def _distinct_readings(texts: pa.Array) -> _Readings:
 
 
 def _evidence(words: _Readings, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each form that is mostly found in toxic texts, the log-likelihood ratio against chance; else 0."""
+    """How strongly each form sides with toxic texts, alone or together with the forms that share a stem with it."""
     size = len(words.forms)
     pairs = np.sort(words.owners.astype(np.int64) * size + words.ids)
     owners, ids = np.divmod(pairs[run_starts(pairs)], max(size, 1))
     counts = np.stack([np.bincount(ids, (weights * side)[owners], size) for side in (toxic, ~toxic)])
     if not counts.sum(axis=1).all():
         return np.zeros(size)
+    evidence = _likelihood_ratios(counts)
+    for letters in _STEM_LETTERS:
+        stems = np.unique(words.forms.astype(f"U{letters}"), return_inverse=True)[1]
+        pooled = _likelihood_ratios(np.stack([np.bincount(stems, side) for side in counts]))[stems]
+        evidence = np.where(evidence > 0, np.maximum(evidence, pooled), 0)
+    return evidence
+
+
+def _likelihood_ratios(counts: np.ndarray) -> np.ndarray:
+    """Given counts in toxic and in clean texts, the log-likelihood ratio of those that are mostly toxic; else 0."""
     shares, usual = counts / counts.sum(axis=0), counts.sum(axis=1, keepdims=True) / counts.sum()
     ratios = (counts * np.log(np.where(counts > 0, shares / usual, 1))).sum(axis=0)
     return np.where(shares[1] < usual[1] / 2, ratios, 0)
