@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,8 @@ from tenure.session import build_session, session_settings
 from tests.odd_tables import write_odd_tables
 from tests.tables import Tables
 
+LOSSES = 25
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -61,3 +64,22 @@ def hot_keys(spark):
     """Make a dozen rows enough for a key to be hot, and keep its slices from being merged."""
     with session_settings(spark, {HOT_KEY_ROWS_SETTING: 12, "spark.sql.adaptive.coalescePartitions.enabled": False}):
         yield
+
+
+@pytest.fixture
+def failing_executor(spark):
+    """Make Spark forget all shuffle outputs, again and again. A local session has one executor."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def lose_outputs():
+        for _ in range(LOSSES):
+            if finished.wait(0.4):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_outputs)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()

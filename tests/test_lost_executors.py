@@ -1,34 +1,11 @@
 """Results stay exact when the shuffle outputs of an executor are lost in the middle of a job."""
 
-import threading
-
 import pytest
 
 from tenure.plans.catalog import jobs
 from tests import brute_force
 from tests.tables import assert_same_rows
 
-LOSSES = 25
-
-
-@pytest.fixture
-def failing_executor(spark):
-    """Make Spark forget all shuffle outputs, again and again. A local session has one executor."""
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = threading.Event()
-
-    def lose_outputs():
-        for _ in range(LOSSES):
-            if finished.wait(0.4):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose_outputs)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
 
 @pytest.mark.usefixtures("hot_keys", "failing_executor")
 @pytest.mark.parametrize("name", ["route_dead_letters", "subscription_history"])
