@@ -102,6 +102,8 @@ def _consume(commit: Commit, events: DataFrame, source_id: str, run_at: utc.Mome
         event_topic().alias("kafka_topic"), F.col("event_id").alias("message_id"), F.col(source_id).alias("source_id")
     )
     records = materialize(commit.read(TOPIC_LOG).join(sent, list(TOPIC_LOG.key)))
-    if not records.isEmpty():
-        applied = consume_in_event_order(commit, records, _ORDER)
+
+    def book(applied: DataFrame) -> None:
         commit.append(BOOKINGS, applied.withColumn("run_at", utc.instant(run_at)))
+
+    consume_in_event_order(commit, records, _ORDER, book)

@@ -23,8 +23,8 @@ DEFAULT_HOT_KEY_ROWS = 250_000
 # take the ordinary path.
 MAX_HOT_KEYS = 10_000
 
-# The most rows of a batch whose keys are broadcast, at about 100 MB. Stream batches are smaller.
-MAX_BATCH_ROWS = 4_000_000
+# The most rows of a batch whose hashes or coordinates are broadcast. Stream batches are smaller.
+MAX_BATCH_ROWS = 2_000_000
 
 SLICE = "_slice"
 

@@ -58,6 +58,6 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     Waits for all of them, then returns their results or raises the first error. The jobs stay in
     the caller's job group and are cancelled with it.
     """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tenure.operators.consumer import LOG_CONSUMER, consume_in_arrival_order, outcome_counts
+from tenure.operators.consumer import LOG_CONSUMER, consume_in_arrival_order
 from tenure.sources.store import Commit, Store
 from tenure.streaming.runner import UNTIL_CAUGHT_UP, Trigger, write_to_store
 
@@ -23,7 +23,6 @@ def start_consumer(
     """
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        decided = consume_in_arrival_order(commit, batch)
-        logger.info("Consumed a batch: %s", outcome_counts(decided).first().asDict())
+        logger.info("Consumed a batch: %s", consume_in_arrival_order(commit, batch).asDict())
 
     return write_to_store(records, warehouse, checkpoint, trigger, write, LOG_CONSUMER)
