@@ -1,7 +1,8 @@
 """Ready-to-run corpus jobs. Each applies one operator to a whole table of a data folder.
 
 The tables are `documents` (doc_id, text, source), `labels` (doc_id, toxic), `embeddings` (vec_id,
-embedding, label) and `pages` (page_id, url, html).
+embedding, label), `pages` (page_id, url, html), `captures` (page_id, url, fetched_at) and
+`url_list_changes` (entry, action, dated).
 """
 
 from __future__ import annotations
@@ -12,10 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenure.llm import backoff, embedding_dedup, mixing, packing, secret_scan, simhash, toxicity, voronoi, warc
+from tenure.llm import (
+    backoff,
+    embedding_dedup,
+    mixing,
+    packing,
+    secret_scan,
+    simhash,
+    toxicity,
+    url_lists,
+    voronoi,
+    warc,
+)
 from tenure.llm.frames import is_finite
 from tenure.llm.secret_examples import starter_findings
-from tenure.llm.string_kernel import KernelSvm
 from tenure.sources.scratch import fresh_location, materialize, scratch_scope
 
 SEQUENCE_TOKENS = 2048
@@ -26,12 +37,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("Name a tokenizer file, or set TOKENIZER_DIR to the folder of word_bpe_49k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def is_held_out() -> Column:
     """A fixed fifth of the documents, whose labels are kept for measuring a model."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def fit_toxicity(spark: SparkSession, data_dir: str) -> KernelSvm:
+def fit_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Train on the labelled documents of a data folder that are not held out."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
     return toxicity.fit_on_documents(read_corpus_table(spark, data_dir, "documents"), labels)
@@ -54,6 +71,12 @@ def embedding_duplicates(spark: SparkSession, data_dir: str, *, min_cosine: floa
     return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), min_cosine)
 
 
+def url_rulings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each capture by the block and allow lists as they stood when it was fetched."""
+    captures, changes = (read_corpus_table(spark, data_dir, name) for name in ("captures", "url_list_changes"))
+    return url_lists.judge_captures(captures, changes)
+
+
 def backoff_scores(spark: SparkSession, data_dir: str, *, order: int = 3) -> DataFrame:
     """Score each document by an n-gram model of the whole corpus."""
     return backoff.score_against_corpus(read_corpus_table(spark, data_dir, "documents"), order)
@@ -69,12 +92,8 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
     """Say where each piece of each document lies among the packed sequences, with a checksum of its ids."""
-    return packing_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_file, capacity)
-
-
-def packing_layout(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The packed pieces of `docs`, with `ids_crc32` in place of their ids."""
-    pieces = packing.cut_into_pieces(docs, tokenizer_file or _default_tokenizer(), capacity)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = packing.cut_into_pieces(docs, tokenizer_file or default_tokenizer(), capacity)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
@@ -83,7 +102,7 @@ def packed_sequences(
 ) -> DataFrame:
     """Pack the documents into training sequences, and return each with its token ids."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    pieces = packing.cut_into_pieces(docs, tokenizer_file or _default_tokenizer(), capacity)
+    pieces = packing.cut_into_pieces(docs, tokenizer_file or default_tokenizer(), capacity)
     return packing.assemble_sequences(packing.pack_pieces(pieces, capacity))
 
 
@@ -129,9 +148,3 @@ def archive_pages(
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": warc.payload_digest("payload")}
     measured = materialize(records.withColumns(measures).drop("payload", "url"))
     return warc.resolve_revisits(measured, *measures).select("page_id", *measures, "record_type", "refers_to")
-
-
-def _default_tokenizer() -> str:
-    if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError("Name a tokenizer file, or set TOKENIZER_DIR to the folder of word_bpe_49k.json")
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

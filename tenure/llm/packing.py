@@ -53,7 +53,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     of equal length take their places in the order of `doc_id`, so reruns agree. Other columns are
     kept, except for any of the two new names.
     """
-    # `arrival` lets even a large group of identical pieces be spread over tasks.
+    # `arrival` tells identical pieces apart, and so lets even a large group of them be spread over tasks.
     order = ["length", "doc_id", "piece", "arrival"]
     whole_row = F.struct(*pieces.drop("sequence_id", "offset")).alias("row")
     stored = materialize(pieces.select(*order[:-1], F.monotonically_increasing_id().alias("arrival"), whole_row))
@@ -61,16 +61,20 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"Every piece must have 1 to {capacity} tokens")
     place = _place_of("number", pack_histogram(histogram, capacity))
-    return with_numbers(stored, order, "number", first=0).select("row", place.alias("place")).select("row.*", "place.*")
+    places = with_numbers(stored.drop("row"), order, "number", first=0).select("arrival", place.alias("place"))
+    return stored.join(places, "arrival").select("row.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `ids`, its `length`, and the `pieces` (offset, doc_id, piece) in it."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
-    return packed.groupBy("sequence_id").agg(
-        F.aggregate(parts, F.lit(b""), lambda ids, part: F.concat(ids, part.ids)).alias("ids"),
-        F.sum("length").alias("length"),
-        F.transform(parts, lambda part: part.dropFields("ids")).alias("pieces"),
+    """One row per `sequence_id`: its `length`, its `ids`, and the `pieces` (offset, length, doc_id, piece) in it."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+    # The pieces of a sequence come from different tasks, so combining before the shuffle would gain nothing.
+    sequences = packed.repartition("sequence_id").groupBy("sequence_id")
+    return sequences.agg(F.sum("length").alias("length"), parts.alias("parts")).select(
+        "sequence_id",
+        "length",
+        F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part.ids)).alias("ids"),
+        F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
     )
 
 

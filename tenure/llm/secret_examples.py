@@ -15,6 +15,7 @@ from tenure.llm.secret_features import CREDENTIAL_WORDS, DICTIONARY, IDENTIFIER_
 _ASSIGNMENTS = ["=", ": ", " = ", '="', ' = "', "='", '": "', " "]
 _PLAIN_NAMES = ["name", "class", "title", "path", "version", "href", "phone", "order", "note"]
 _PROSE = ["", "see ", "and then the ", "as follows.\n", "| ", "(", "for example "]
+_STAND_INS = ["x" * 24, "X" * 16, "YOUR_KEY_GOES_HERE"]
 _PATHS = [None, "", "web", "src/main.py", "config/prod.env", "deploy/settings.ini", "tests/fixtures.py", "docs/api.md"]
 _SAMPLE_PATHS = ["tests/test_login.py", "docs/readme.md", "examples/client.js"]
 
@@ -34,16 +35,18 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         }
     )
     credential, identifier, plain, prose = map(F.col, ("credential", "identifier", "plain", "prose"))
-    harmless, anywhere = _pick("place", [identifier, plain, prose]), _pick("place", [credential, identifier, plain, prose])
+    harmless = _pick("place", [identifier, plain, prose])
+    anywhere = _pick("place", [credential, identifier, plain, prose])
     letters = F.lower(F.regexp_replace("noise", r"\d", ""))
     digits = F.translate("hexadecimal", "abcdef", "135790")
-    word = F.col("words")[0]
+    card_number = F.regexp_replace(F.left(digits, F.lit(16)), "(....)(?!$)", "$1-")
+    word, sign = F.col("words")[0], _pick("sign", "!#@")
 
     secrets = [
         _finding(credential, _start_of("hexadecimal", 12, 64)),
         _finding(credential, _start_of("noise", 10, 64)),
         _finding(credential, F.concat(_start_of("noise", 4, 12), _pick("sign", "!#@/+-_"), F.right("noise", F.lit(7)))),
-        _finding(credential, F.concat(F.initcap(_start_of(letters, 6, 10)), _start_of(digits, 2, 4), _pick("sign", "!#@"))),
+        _finding(credential, F.concat(F.initcap(_start_of(letters, 6, 10)), _start_of(digits, 2, 4), sign)),
         _finding(anywhere, F.concat(_pick("issuer", ISSUER_PREFIXES), _start_of("noise", 20, 80))),
         _finding(anywhere, F.concat(_pick("issuer", ["AKIA", "ASIA"]), F.upper(_start_of("noise", 16, 16)))),
         _finding(anywhere, F.concat(F.lit("AKIA"), F.upper(_start_of(letters, 16, 16)))),
@@ -52,7 +55,7 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         _finding(harmless, _start_of("hexadecimal", 12, 64)),
         _finding(harmless, F.regexp_replace("hexadecimal", "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")),
         _finding(identifier, _start_of("noise", 16, 80)),
-        _finding(harmless, _pick("number", [_start_of(digits, 8, 24), F.regexp_replace(F.left(digits, F.lit(16)), "(....)(?!$)", "$1-")])),
+        _finding(harmless, _pick("number", [_start_of(digits, 8, 24), card_number])),
         _finding(harmless, _start_of(_pick("case", [letters, F.initcap(letters), F.upper(letters)]), 8, 40)),
         _finding(harmless, F.concat(_start_of(letters, 4, 20), _pick("sign", "-_/.@"), F.right(letters, F.lit(11)))),
         _finding(anywhere, F.regexp_replace(F.array_join("words", " "), " ", _pick("joint", ["_", "-", "/", ".", ""]))),
@@ -60,7 +63,7 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         _finding(anywhere, F.concat(F.upper(F.array_join("words", "_")), _pick("end", ["", "="]))),
         _finding(credential, F.concat(_pick("use", ["${", "$", "{{", "getenv(", "settings["]), word, F.lit("_"), word)),
         _finding(credential, F.repeat(_pick("mask", "xX*0."), 8 + F.pmod("id", F.lit(31)).cast("int"))),
-        _finding(anywhere, F.concat(_pick("issuer", ISSUER_PREFIXES), _pick("rest", ["x" * 24, "X" * 16, "YOUR_KEY_GOES_HERE"]))),
+        _finding(anywhere, F.concat(_pick("issuer", ISSUER_PREFIXES), _pick("rest", _STAND_INS))),
         _finding(F.concat(F.lit("dummy_"), credential), _start_of("noise", 10, 40), _pick("path", _SAMPLE_PATHS)),
     ]
     is_secret = F.col("id") % 5 < 2

@@ -32,7 +32,9 @@ SAMPLE_PATH_WORDS = "test tests spec fixtures mock mocks example examples docs r
 SETTINGS_PATH_WORDS = "env config conf settings credentials secrets deploy prod properties ini pem".split()
 
 # How the credentials of well-known issuers, web tokens and private keys begin.
-ISSUER_PREFIXES = "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- npm_ sk_live_ sk- xoxb- xoxp- eyJ -----BEGIN".split()
+ISSUER_PREFIXES = """
+    AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- npm_ sk_live_ sk- xoxb- xoxp- eyJ -----BEGIN
+""".split()
 
 
 def finding_features(candidate: Column, before: Column, after: Column, path: Column) -> dict[str, Column]:

@@ -30,7 +30,9 @@ _CANDIDATE_FORMS = (
 _CANDIDATE = rf"(?<![A-Za-z0-9])(?=\S{{8}})(?:{'|'.join(_CANDIDATE_FORMS)})"
 
 
-def fit_secret_forest(findings: DataFrame, trees: int = 24, depth: int = 10, sample_rows: int = 100_000) -> RandomForest:
+def fit_secret_forest(
+    findings: DataFrame, trees: int = 24, depth: int = 10, sample_rows: int = 100_000
+) -> RandomForest:
     """Train on at most `sample_rows` labelled findings (candidate, before, after, path, is_secret).
 
     The rows of `scan_secrets`, once reviewed, have this form. Those without a candidate or a label are ignored.

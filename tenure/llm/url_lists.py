@@ -55,7 +55,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     captures = captures.select("page_id", "url", F.col("fetched_at").try_cast("timestamp").alias("fetched_at"))
     active = _active_entries(captures, materialize(validity_intervals(changes)))
     specificity = F.struct(F.size(_labels("entry")), F.length("entry"))
-    ruling = F.max_by(F.struct("entry", "action", "valid_from", "valid_until"), F.when(F.isnotnull("entry"), specificity))
+    interval = F.struct("entry", "action", "valid_from", "valid_until")
+    ruling = F.max_by(interval, F.when(F.isnotnull("entry"), specificity))
     rulings = captures.unionByName(active, allowMissingColumns=True).groupBy(*_CAPTURE)
     return rulings.agg(F.count("entry").alias("active_entries"), ruling.alias("ruling")).select(
         *_CAPTURE,

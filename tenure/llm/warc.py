@@ -97,7 +97,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Give each revisit the `columns` of its response, and that response's page id as `refers_to`."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = records.where("record_type = 'response'").dropDuplicates(["record_id"])
-    originals = responses.select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), *columns)
+    originals = responses.selectExpr("record_id AS refers_to_id", "page_id AS refers_to", *columns)
     revisits = lookup(records.where(is_revisit).drop(*columns), originals, ["refers_to_id"])
     return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
