@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenure.llm import jobs, mixing, secret_scan, simhash, toxicity
+from tenure.llm import jobs, mixing, packing, secret_scan, simhash, toxicity
 from tenure.llm.secret_examples import starter_findings
 from tenure.sources.scratch import materialize
 
@@ -40,8 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every copy of every document, and say where its pieces lie among the sequences."""
-    return jobs.packing_layout(docs)
+    """Tokenize every copy of every document, and return the sequences with their ids and pieces."""
+    pieces = packing.cut_into_pieces(docs, jobs.default_tokenizer(), jobs.SEQUENCE_TOKENS)
+    return packing.assemble_sequences(packing.pack_pieces(pieces, jobs.SEQUENCE_TOKENS))
 
 
 STAGES = [
