@@ -20,6 +20,7 @@ from tenure.operators import billing
 from tenure.operators.consumer import consume_in_event_order
 from tenure.operators.messages import is_valid
 from tenure.operators.publishing import publish_events
+from tenure.operators.skew import only_keys_of
 from tenure.session import concurrently
 from tenure.sources.exports import without_copies
 from tenure.sources.scratch import materialize, scratch_scope
@@ -101,7 +102,7 @@ def _consume(commit: Commit, events: DataFrame, source_id: str, run_at: utc.Mome
     sent = events.where(is_valid()).select(
         event_topic().alias("kafka_topic"), F.col("event_id").alias("message_id"), F.col(source_id).alias("source_id")
     )
-    records = materialize(commit.read(TOPIC_LOG).join(sent, list(TOPIC_LOG.key)))
+    records = materialize(only_keys_of(sent, commit.read(TOPIC_LOG), TOPIC_LOG.key).join(sent, list(TOPIC_LOG.key)))
 
     def book(applied: DataFrame) -> None:
         commit.append(BOOKINGS, applied.withColumn("run_at", utc.instant(run_at)))

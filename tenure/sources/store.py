@@ -149,8 +149,8 @@ class Commit(Snapshot):
         self.next.highest[table.name] = (greatest, self.manifest.version)
         return greatest
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as written. Small folders that have piled up are merged first."""
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows. Small folders that have piled up are merged first."""
         folders = self.next.folders.get(table.name, [])
         small = self.next.small_folders.setdefault(table.name, [])
         added = []
@@ -161,7 +161,10 @@ class Commit(Snapshot):
         added.append(self._write(table, rows))
         self.next.folders[table.name] = folders + added
         small += [folder for folder in added if self._size(folder) < SMALL_FOLDER_BYTES]
-        return self._scan(table, added[-1:]).selectExpr(*table.columns)
+
+    def appended(self, table: Table) -> DataFrame:
+        """The rows of this commit's last `append` to a table, read back."""
+        return self._scan(table, self.next.folders[table.name][-1:]).selectExpr(*table.columns)
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key no earlier job has written, which makes a rerun harmless."""

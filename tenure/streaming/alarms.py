@@ -13,9 +13,9 @@ from tenure.functions.literals import list_sql
 from tenure.model.logs import DEAD_LETTERED, ERROR_LEVELS, FATES, PROCESSED, RECEIVED, SKIPPED
 from tenure.model.tables import Table
 from tenure.monitoring.logs import FROM_CONSUMER, lines_saying, log_fields
+from tenure.operators.history import unseen
 from tenure.operators.skew import lookup, only_keys_of
 from tenure.session import concurrently
-from tenure.sources.exports import unseen
 from tenure.sources.scratch import materialize
 from tenure.sources.store import Commit, Store
 from tenure.streaming.runner import UNTIL_CAUGHT_UP, Trigger, write_to_store
@@ -25,8 +25,10 @@ CONSUMER_STATS = Table(
     "window_start timestamp, processed bigint, skipped bigint, dead_letters bigint, errors bigint",
     key=("window_start",),
 )
-STALLED_MESSAGES = Table(
-    "stalled_messages", "line_id bigint, event_id string, kafka_topic string, received_at timestamp", key=("line_id",)
+STALL_ALARMS = Table(
+    "stall_alarms",
+    "line_id bigint, event_id string, kafka_topic string, received_at timestamp, is_open boolean",
+    key=("line_id",),
 )
 LOGGED_OUTCOMES = Table("logged_outcomes", "event_id string, ts timestamp")
 COUNTED_LINES = Table("counted_lines", "shipped_at timestamp, line_id bigint", key=("line_id",))
@@ -85,19 +87,23 @@ def _update_alarms(commit: Commit, lines: DataFrame) -> None:
             f"{FROM_CONSUMER} AND ts IS NOT NULL AND event_id IS NOT NULL"
         )
     )
-    receipts = told.where(F.col("msg") == RECEIVED).withColumnRenamed("ts", "received_at")
-    waiting = commit.read(STALLED_MESSAGES).unionByName(receipts.select(*STALLED_MESSAGES.columns))
+    of_these_events = partial(only_keys_of, told, keys=["event_id"])
+    receipts = told.where(F.col("msg") == RECEIVED).withColumns({"received_at": F.col("ts"), "is_open": F.lit(False)})
+    standing = commit.read(STALL_ALARMS, of_these_events).where("is_open")
     outcomes = told.where(F.col("msg") != RECEIVED).select(*LOGGED_OUTCOMES.columns)
-    # Standing alarms have been checked against the earlier outcomes; only new receipts need them.
-    earlier = commit.read(LOGGED_OUTCOMES).where(F.col("ts") >= receipts.select(F.min("received_at")).scalar())
+    judged = _with_answers(
+        standing.union(receipts.select(*STALL_ALARMS.columns)),
+        outcomes.union(commit.read(LOGGED_OUTCOMES, of_these_events)),
+    )
+    changed = judged.where("is_open = is_answered").withColumn("is_open", ~F.col("is_answered"))
     concurrently(
         commit.spark,
-        lambda: commit.replace(STALLED_MESSAGES, _unanswered(waiting, earlier.unionByName(outcomes)).distinct()),
+        lambda: commit.upsert(STALL_ALARMS, changed.distinct()),
         lambda: commit.append(LOGGED_OUTCOMES, outcomes),
     )
 
 
-def _unanswered(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _with_answers(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """A range join without pairs. The 60 seconds after a receipt are the rest of its minute and the
     start of the next, so only the last outcome of the one and the first of the other matter."""
     nearby = (
@@ -107,11 +113,8 @@ def _unanswered(receipts: DataFrame, outcomes: DataFrame) -> DataFrame:
             F.expr("max(ts) FILTER (WHERE minutes_back = 0) AS last_in_minute"),
             F.expr("min(ts) FILTER (WHERE minutes_back = 1) AS first_in_next"),
         )
-        .join(receipts.select("event_id").distinct(), "event_id", "left_semi")
     )
     wait = "unix_micros(first_in_next) - unix_micros(received_at)"
-    return (
-        lookup(receipts.withColumn("minute", utc.minute_number("received_at")), nearby, ["event_id", "minute"])
-        .where(f"(last_in_minute >= received_at OR {wait} <= {utc.MICROS_PER_MINUTE}) IS NOT TRUE")
-        .select(*receipts.columns)
-    )
+    is_answered = f"(last_in_minute >= received_at OR {wait} <= {utc.MICROS_PER_MINUTE}) IS TRUE AS is_answered"
+    found = lookup(receipts.withColumn("minute", utc.minute_number("received_at")), nearby, ["event_id", "minute"])
+    return found.selectExpr(*receipts.columns, is_answered)

@@ -17,11 +17,11 @@ from tenure.model.lifecycle import APPLIED, DUPLICATE, ILLEGAL, LATE
 from tenure.model.tables import DEAD_LETTERS, QUEUE_ORDER, Table
 from tenure.operators.consumer import subscriptions_of
 from tenure.operators.dead_letters import as_letters, rejection_reason
+from tenure.operators.history import unseen
 from tenure.operators.messages import encode_events, is_valid, validate_events
 from tenure.operators.replay import opening_statuses, replay, with_verdicts
 from tenure.operators.skew import lookup, only_keys_of
 from tenure.session import concurrently
-from tenure.sources.exports import unseen
 from tenure.sources.scratch import materialize
 from tenure.sources.store import Commit, Store
 from tenure.streaming.runner import UNTIL_CAUGHT_UP, Trigger, write_to_store
