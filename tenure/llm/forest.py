@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tenure.sources.scratch import fresh_location, scratch_scope
+from tenure.sources.scratch import cached, fresh_location, scratch_scope
 
 _NODE = "struct<feature int, threshold double, left int, right int, probability double>"
 
@@ -51,13 +51,11 @@ def fit_forest(rows: DataFrame, trees: int, depth: int, sample_rows: int) -> Ran
     """
     draw = F.xxhash64("features", "label")
     sample = rows.select("features", "label").dropna().distinct().orderBy(draw).limit(sample_rows)
-    sample = sample.select(array_to_vector("features").alias("features"), F.col("label").cast("double")).persist()
-    try:
+    sample = sample.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
+    with cached(sample):
         if sample.isEmpty():
             return RandomForest([[{"feature": 0, "threshold": 0.0, "left": 0, "right": 0, "probability": 0.0}]], 1)
         model = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0).fit(sample)
-    finally:
-        sample.unpersist()
     spark = rows.sparkSession
     with scratch_scope(spark):
         model.save(folder := fresh_location(spark, "forest"))
