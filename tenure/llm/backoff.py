@@ -118,32 +118,53 @@ def _block_count(texts: DataFrame, block_bytes: int) -> int:
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """For each word: its text, and in row n - 1 the hash of the n words that it ends.
 
-    Where the text has too few words before it, the hash is that of the empty n-gram.
+    Where the text has too few words before it, and in one last column, the hash is that of the empty n-gram.
     """
     words = split_words(texts)
-    grams = np.full((order, len(words.ids)), _EMPTY_GRAM)
-    grams[0] = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words.vocabulary)), np.uint64)[words.ids]
+    grams = np.full((order, len(words.ids) + 1), _EMPTY_GRAM)
+    grams[0, :-1] = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words.vocabulary)), np.uint64)[words.ids]
     for extra in range(1, order):
-        extended = _mixed(_mixed(grams[extra - 1, extra - 1 : -1]) + grams[0, extra:])
-        grams[extra, extra:] = np.where(words.owners[extra:] == words.owners[:-extra], extended, _EMPTY_GRAM)
-    return words.owners, grams
+        grams[extra, extra:-1] = _mixed(_mixed(grams[extra - 1, extra - 1 : -2]) + grams[0, extra:-1])
+        grams[extra, extra:-1][words.owners[extra:] != words.owners[:-extra]] = _EMPTY_GRAM
+    return words.owners.astype(np.int32), grams
+
+
+def _distinct_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes, the empty n-gram's first, and how often each occurs."""
+    owners, grams = _ngrams(texts, order)
+    grams = grams.ravel()
+    grams.sort()
+    starts = run_starts(grams)
+    grams, counts = grams[starts], np.diff(starts.astype(np.int32), append=np.int32(len(grams)))
+    counts[0] = len(owners)
+    return grams, counts
+
+
+def _ranks(grams: np.ndarray) -> np.ndarray:
+    """The place of each hash among the sorted distinct ones. Sorts `grams` in place to save memory."""
+    flat = grams.ravel()
+    by_hash = np.argsort(flat).astype(np.int32)
+    flat.sort()
+    ranks = np.zeros(len(flat), np.int32)
+    ranks[by_hash[1:]] = np.cumsum(flat[1:] != flat[:-1], dtype=np.int32)
+    return ranks.reshape(grams.shape)
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one scramble; the factor is 2^64 divided by the golden ratio."""
     hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
-    return hashes ^ (hashes >> np.uint64(32))
+    return hashes ^ (hashes >> 32)
 
 
 def _by_bucket(sorted_grams: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
     """Buckets are equal ranges of hashes, so each is a slice of sorted n-grams."""
-    numbers = (sorted_grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    numbers = (sorted_grams >> 32) * buckets >> 32
     return ((int(numbers[start]), slice(start, stop)) for start, stop in runs(numbers))
 
 
 def _pack(numbers: np.ndarray) -> bytes:
     """64-bit numbers, with their bytes grouped by weight so that the unused high ones compress away."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
@@ -163,9 +184,7 @@ def _count_blocks(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in chunks_by_size(batch["text"], block_bytes):
-            owners, grams = _ngrams(texts, order)
-            distinct, counts = np.unique(np.append(grams, _EMPTY_GRAM), return_counts=True)
-            counts[0] = len(owners)
+            distinct, counts = _distinct_ngrams(texts, order)
             yield pa.RecordBatch.from_pylist(
                 [
                     {"bucket": bucket, "grams": _pack_sorted(distinct[part]), "counts": _pack(counts[part])}
@@ -177,17 +196,17 @@ def _count_blocks(
 def _sum_counts(min_count: int, partial_counts: pa.Table) -> pa.Table:
     grams = np.concatenate([_unpack_sorted(packed) for packed in partial_counts["grams"]])
     counts = np.concatenate([_unpack(packed) for packed in partial_counts["counts"]])
-    by_gram = np.argsort(grams)
-    starts = run_starts(grams[by_gram])
-    totals = np.add.reduceat(counts[by_gram], starts)
-    kept = totals >= min_count
+    counts = counts[np.argsort(grams)]
+    grams.sort()
+    starts = run_starts(grams)
+    counts = np.add.reduceat(counts, starts)
+    kept = counts >= min_count
     bucket = pa.repeat(partial_counts["bucket"][0], kept.sum())
-    return pa.table({"bucket": bucket, "gram": grams[by_gram[starts[kept]]].view(np.int64), "count": totals[kept]})
+    return pa.table({"bucket": bucket, "gram": grams[starts[kept]].view(np.int64), "count": counts[kept]})
 
 
 def _explode_block(order: int, buckets: int, block: pa.Table) -> pa.Table:
-    grams = np.sort(np.append(_ngrams(block["text"].combine_chunks(), order)[1], _EMPTY_GRAM))
-    distinct, number = grams[run_starts(grams)], block["block"][0].as_py()
+    distinct, number = _distinct_ngrams(block["text"].combine_chunks(), order)[0], block["block"][0].as_py()
     return pa.Table.from_pylist(
         [
             {"block": number, "bucket": bucket, "grams": _pack_sorted(distinct[part])}
@@ -210,13 +229,14 @@ def _join_bucket(exploded: pa.Table, table: pa.Table) -> pa.Table:
 
 def _score_block(order: int, backoff: float, left_out: int, block: pa.Table, joined: pa.Table) -> pa.Table:
     owners, grams = _ngrams(block["text"].combine_chunks(), order)
-    places = np.unique(np.append(grams, _EMPTY_GRAM), return_inverse=True)[1][:-1].reshape(grams.shape)
-    counts = np.concatenate([_unpack(packed) for packed in joined.sort_by("bucket")["counts"]]) - left_out
+    places = _ranks(grams)[:, :-1]
+    del grams
+    counts = np.concatenate([_unpack(packed) - left_out for packed in joined.sort_by("bucket")["counts"]])
 
     ratios = np.maximum(counts[places[0]], 1) / max(counts[0], 1)
     backoffs = np.zeros(len(owners), np.int64)
     for extra in range(1, order):
-        possible = grams[extra] != _EMPTY_GRAM
+        possible = places[extra] > 0
         known = np.flatnonzero(possible & (counts[places[extra]] > 0))
         ratios[known] = counts[places[extra, known]] / np.maximum(counts[places[extra - 1, known - 1]], 1)
         backoffs += possible
