@@ -67,7 +67,7 @@ def near_duplicate_groups(
     distinct = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
     components = connected_components(hamming_links(distinct.select("node"), max_distance, **search_options))
     linked = distinct.join(components, "node")
-    names = linked.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
+    names = materialize(linked.groupBy("component").agg(F.min("first_id").alias("smallest_id")))
     groups = distinct.join(lookup(components, names, ["component"]), "node", "left").select(
         "node", F.coalesce("smallest_id", "first_id").alias("component_id")
     )
