@@ -26,7 +26,12 @@ def split_words(texts: pa.Array) -> Words:
     present = pc.not_equal(words, "")
     encoded = words.filter(present).dictionary_encode()
     owners = pc.list_parent_indices(lists).filter(present)
-    return Words(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), owners.to_numpy())
+    return Words(strings(encoded.dictionary), encoded.indices.to_numpy(), owners.to_numpy())
+
+
+def strings(texts: pa.Array) -> list[str]:
+    """Going through NumPy is several times faster than `to_pylist`."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
 
 
 def chunks_by_size(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:

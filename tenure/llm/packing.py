@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -40,7 +41,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     unsigned 32-bit integers. Repeated rows and null ids are cut like any other, so the copies that
     a mix asks for are all packed. Other columns are ignored, and no rows give no rows.
     """
-    cut = partial(_cut, Path(tokenizer_file).read_text("utf-8"), capacity, end_id)
+    vocabulary = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+    cut = partial(_cut, vocabulary, capacity, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     return in_small_batches(spread(texts)).mapInArrow(cut, from_arrow_schema(_PIECES))
 
@@ -78,8 +80,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(definition: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(definition)
+def _cut(
+    vocabulary: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    # A worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
+    shared = vocabulary.value
+    encoder = shared["encoder"] = shared.get("encoder") or Encoder(shared["definition"])
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
         encoded = chain.from_iterable(map(encoder.encode, chunks_by_size(batch["text"], TEXT_BATCH_BYTES)))

@@ -11,9 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tenure.llm.arrays import strings
+
 ID_TYPE = np.dtype("<u4")
 
-_MAX_KNOWN_WORDS = 1_000_000
+_MAX_KNOWN_WORDS = 2_000_000
 _WORDS_AT_ONCE = 256
 _DIVIDER = " ~ "
 
@@ -48,7 +50,7 @@ class Encoder:
         met = pc.indices_nonzero(pc.is_in(self._known_words, words))
         met_words, met_ids = self._known_words.take(met), self._known_ids.take(met)
         new = words.filter(pc.invert(pc.is_in(words, met_words))).cast(met_words.type)
-        batches = (new[start : start + _WORDS_AT_ONCE].to_pylist() for start in range(0, len(new), _WORDS_AT_ONCE))
+        batches = (strings(new[start : start + _WORDS_AT_ONCE]) for start in range(0, len(new), _WORDS_AT_ONCE))
         new_ids = list(map(self._word_ids, batches))
         if len(self._known_words) < _MAX_KNOWN_WORDS:
             self._known_words = pa.concat_arrays([self._known_words, new])
