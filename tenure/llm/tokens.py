@@ -15,7 +15,7 @@ from tenure.llm.arrays import strings
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_KNOWN_WORDS = 2_000_000
+_MAX_KNOWN_BYTES = 80 * 2**20
 _WORDS_AT_ONCE = 256
 _DIVIDER = " ~ "
 
@@ -52,7 +52,7 @@ class Encoder:
         new = words.filter(pc.invert(pc.is_in(words, met_words))).cast(met_words.type)
         batches = (strings(new[start : start + _WORDS_AT_ONCE]) for start in range(0, len(new), _WORDS_AT_ONCE))
         new_ids = list(map(self._word_ids, batches))
-        if len(self._known_words) < _MAX_KNOWN_WORDS:
+        if self._known_words.nbytes + self._known_ids.nbytes < _MAX_KNOWN_BYTES:
             self._known_words = pa.concat_arrays([self._known_words, new])
             self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
         return pa.concat_arrays([met_ids, *new_ids]).take(pc.index_in(words, pa.concat_arrays([met_words, new])))
