@@ -32,7 +32,7 @@ def readable(text: Column | str) -> Column:
 
 def is_finite(vector: Column | str) -> Column:
     """Whether a vector is not null and has no null, infinite or NaN component."""
-    all_finite = F.forall(vector, lambda component: F.abs(component) < F.lit(float("inf")))
+    all_finite = F.forall(vector, lambda component: F.abs(component.cast("double")) < F.lit(float("inf")))
     return F.coalesce(all_finite, F.lit(False))
 
 

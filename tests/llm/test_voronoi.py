@@ -54,6 +54,11 @@ def test_odd_rows(spark):
     assert_same_rows(top_inner_products(rows, rows, 5), brute_force(sound, sound, 5))
 
 
+def test_scores_beyond_a_long_are_cut_off(spark):
+    rows = vectors(spark, [(1, [-(2**63)]), (2, [2**63 - 1]), (3, [-5])])
+    assert_same_rows(top_inner_products(rows.where("vec_id = 1"), rows, 5), [(1, 1, 3, 2**63 - 1), (1, 2, 2, -(2**63))])
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors(spark, [(1, [1]), (2, [2])]), vectors(spark, [])
     assert rows_of(top_inner_products(none, some, 5)) == rows_of(top_inner_products(some, none, 5)) == []
