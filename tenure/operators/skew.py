@@ -89,7 +89,8 @@ def only_keys_of(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     """
     if not is_batch_sized(batch):
         return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
-    hashes = batch.select(F.xxhash64(*keys).alias("_key_hash"))
+    typed_alike = (F.col(key).cast(table.schema[key].dataType) for key in keys)
+    hashes = batch.select(F.xxhash64(*typed_alike).alias("_key_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 
