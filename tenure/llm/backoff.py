@@ -1,6 +1,6 @@
 """Stupid-backoff language-model scores (Brants and others, 2007) from a table of n-gram counts.
 
-The model is a table, partitioned into buckets by the 64-bit hash of the n-gram, and is never
+The model is a table, partitioned into buckets by a hash of the n-gram, and is never
 gathered in one place. Documents are exploded into n-grams, these are joined to the table bucket by
 bucket, and the scores of the words are summed per document.
 
@@ -12,26 +12,20 @@ packed row. However frequent an n-gram is, its bucket then sees it once per bloc
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
-import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenure.llm.arrays import chunks_by_size, run_starts, runs, split_words
-from tenure.llm.frames import readable
+from tenure.llm.frames import in_small_batches, readable
+from tenure.llm.ngram_blocks import count_blocks, explode_block, join_bucket, score_block, sum_counts
 from tenure.operators.skew import spread
 from tenure.sources.scratch import materialize, short_lived_shuffles
 
 BLOCK_BYTES = 8 * 2**20
 
-# The n-gram of no words occurs once per word, so the table itself holds the size of the corpus.
-_EMPTY_GRAM = np.uint64(0)
+_ID_BYTES = 8
 _SCORES = "doc_id long, words long, backoffs long, log10_score double"
 
 
@@ -50,13 +44,12 @@ def count_ngrams(docs: DataFrame, order: int = 3, min_count: int = 1, block_byte
     Words are split at white space and lower-cased. No n-gram spans two documents. Null and empty
     texts add nothing, and a repeated row counts again. There is a bucket per `block_bytes` of text.
     """
-    texts = docs.select(readable("text").alias("text"))
-    buckets = _block_count(texts, block_bytes)
-    partial_counts = spread(texts).mapInArrow(
-        partial(_count_blocks, order, buckets, block_bytes), "bucket long, grams binary, counts binary"
+    buckets = _block_count(docs, block_bytes)
+    partial_counts = in_small_batches(spread(docs.select(readable("text").alias("text")))).mapInArrow(
+        partial(count_blocks, order, buckets, block_bytes), "bucket long, grams binary, counts binary"
     )
     table = partial_counts.groupBy("bucket").applyInArrow(
-        lambda rows: _sum_counts(min_count, rows), "bucket long, gram long, count long"
+        lambda rows: sum_counts(min_count, rows), "bucket long, gram long, count long"
     )
     with short_lived_shuffles(docs.sparkSession):
         return NgramCounts(materialize(table), order, buckets)
@@ -81,19 +74,19 @@ def score_documents(
     ids are scored like any other. Other columns are ignored, and no rows give no rows. The
     documents are joined in several `passes`, so that only that share of the shuffle is on disk at once.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-    block_count = _block_count(texts, block_bytes)
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)))
+    block_count = _block_count(docs, block_bytes)
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)).alias("block")
+    texts = in_small_batches(docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"), block))
     order, buckets = model.order, model.buckets
-    add_up = partial(_score_block, order, backoff, int(leave_one_out))
+    add_up = partial(score_block, order, backoff, int(leave_one_out))
 
     def score_pass(number: int) -> DataFrame:
         blocks = texts.where(F.col("block") % passes == number).groupBy("block")
         exploded = blocks.applyInArrow(
-            lambda block: _explode_block(order, buckets, block), "block long, bucket long, grams binary"
+            lambda rows: explode_block(order, buckets, rows), "block long, bucket long, grams binary"
         )
         by_bucket = exploded.groupBy("bucket").cogroup(model.table.groupBy("bucket"))
-        joined = by_bucket.applyInArrow(_join_bucket, "block long, bucket long, counts binary")
+        joined = by_bucket.applyInArrow(join_bucket, "block long, bucket long, counts binary")
         return materialize(blocks.cogroup(joined.groupBy("block")).applyInArrow(add_up, _SCORES))
 
     with short_lived_shuffles(docs.sparkSession):
@@ -110,144 +103,6 @@ def score_against_corpus(docs: DataFrame, order: int = 3, block_bytes: int = BLO
     return score_documents(docs, model, leave_one_out=True, block_bytes=block_bytes)
 
 
-def _block_count(texts: DataFrame, block_bytes: int) -> int:
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0]
+def _block_count(docs: DataFrame, block_bytes: int) -> int:
+    total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ID_BYTES)).first()[0]
     return math.ceil((total_bytes or 1) / block_bytes)
-
-
-def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word: its text, and in row n - 1 the hash of the n words that it ends.
-
-    Where the text has too few words before it, and in one last column, the hash is that of the empty n-gram.
-    """
-    words = split_words(texts)
-    grams = np.full((order, len(words.ids) + 1), _EMPTY_GRAM)
-    grams[0, :-1] = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words.vocabulary)), np.uint64)[words.ids]
-    for extra in range(1, order):
-        grams[extra, extra:-1] = _mixed(_mixed(grams[extra - 1, extra - 1 : -2]) + grams[0, extra:-1])
-        grams[extra, extra:-1][words.owners[extra:] != words.owners[:-extra]] = _EMPTY_GRAM
-    return words.owners.astype(np.int32), grams
-
-
-def _distinct_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes, the empty n-gram's first, and how often each occurs."""
-    owners, grams = _ngrams(texts, order)
-    grams = grams.ravel()
-    grams.sort()
-    starts = run_starts(grams)
-    grams, counts = grams[starts], np.diff(starts.astype(np.int32), append=np.int32(len(grams)))
-    counts[0] = len(owners)
-    return grams, counts
-
-
-def _ranks(grams: np.ndarray) -> np.ndarray:
-    """The place of each hash among the sorted distinct ones. Sorts `grams` in place to save memory."""
-    flat = grams.ravel()
-    by_hash = np.argsort(flat).astype(np.int32)
-    flat.sort()
-    ranks = np.zeros(len(flat), np.int32)
-    ranks[by_hash[1:]] = np.cumsum(flat[1:] != flat[:-1], dtype=np.int32)
-    return ranks.reshape(grams.shape)
-
-
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    """A one-to-one scramble; the factor is 2^64 divided by the golden ratio."""
-    hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
-    return hashes ^ (hashes >> 32)
-
-
-def _by_bucket(sorted_grams: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
-    """Buckets are equal ranges of hashes, so each is a slice of sorted n-grams."""
-    numbers = (sorted_grams >> 32) * buckets >> 32
-    return ((int(numbers[start]), slice(start, stop)) for start, stop in runs(numbers))
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, with their bytes grouped by weight so that the unused high ones compress away."""
-    return zstandard.compress(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
-
-
-def _pack_sorted(grams: np.ndarray) -> bytes:
-    return _pack(np.diff(grams, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(packed: pa.BinaryScalar) -> np.ndarray:
-    return np.cumsum(_unpack(packed).view(np.uint64))
-
-
-def _count_blocks(
-    order: int, buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in chunks_by_size(batch["text"], block_bytes):
-            distinct, counts = _distinct_ngrams(texts, order)
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"bucket": bucket, "grams": _pack_sorted(distinct[part]), "counts": _pack(counts[part])}
-                    for bucket, part in _by_bucket(distinct, buckets)
-                ]
-            )
-
-
-def _sum_counts(min_count: int, partial_counts: pa.Table) -> pa.Table:
-    grams = np.concatenate([_unpack_sorted(packed) for packed in partial_counts["grams"]])
-    counts = np.concatenate([_unpack(packed) for packed in partial_counts["counts"]])
-    counts = counts[np.argsort(grams)]
-    grams.sort()
-    starts = run_starts(grams)
-    counts = np.add.reduceat(counts, starts)
-    kept = counts >= min_count
-    bucket = pa.repeat(partial_counts["bucket"][0], kept.sum())
-    return pa.table({"bucket": bucket, "gram": grams[starts[kept]].view(np.int64), "count": counts[kept]})
-
-
-def _explode_block(order: int, buckets: int, block: pa.Table) -> pa.Table:
-    distinct, number = _distinct_ngrams(block["text"].combine_chunks(), order)[0], block["block"][0].as_py()
-    return pa.Table.from_pylist(
-        [
-            {"block": number, "bucket": bucket, "grams": _pack_sorted(distinct[part])}
-            for bucket, part in _by_bucket(distinct, buckets)
-        ]
-    )
-
-
-def _join_bucket(exploded: pa.Table, table: pa.Table) -> pa.Table:
-    """A left join on the n-gram: each packed row gets its counts in the same order, 0 if unknown."""
-    known = np.append(table["gram"].to_numpy().view(np.uint64), np.uint64(2**64 - 1))
-    by_gram = np.argsort(known, kind="stable")
-    known, known_counts = known[by_gram], np.append(table["count"].to_numpy(), 0)[by_gram]
-    counts = []
-    for grams in map(_unpack_sorted, exploded["grams"]):
-        places = np.searchsorted(known, grams)
-        counts.append(_pack(np.where(known[places] == grams, known_counts[places], 0)))
-    return exploded.select(["block", "bucket"]).append_column("counts", pa.array(counts, pa.binary()))
-
-
-def _score_block(order: int, backoff: float, left_out: int, block: pa.Table, joined: pa.Table) -> pa.Table:
-    owners, grams = _ngrams(block["text"].combine_chunks(), order)
-    places = _ranks(grams)[:, :-1]
-    del grams
-    counts = np.concatenate([_unpack(packed) - left_out for packed in joined.sort_by("bucket")["counts"]])
-
-    ratios = np.maximum(counts[places[0]], 1) / max(counts[0], 1)
-    backoffs = np.zeros(len(owners), np.int64)
-    for extra in range(1, order):
-        possible = places[extra] > 0
-        known = np.flatnonzero(possible & (counts[places[extra]] > 0))
-        ratios[known] = counts[places[extra, known]] / np.maximum(counts[places[extra - 1, known - 1]], 1)
-        backoffs += possible
-        backoffs[known] = 0
-
-    per_document = partial(np.bincount, owners, minlength=block.num_rows)
-    return pa.table(
-        {
-            "doc_id": block["doc_id"],
-            "words": per_document(),
-            "backoffs": per_document(backoffs).astype(np.int64),
-            "log10_score": per_document(np.log10(ratios) + backoffs * math.log10(backoff)).astype(np.float64),
-        }
-    )
