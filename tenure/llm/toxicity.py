@@ -32,6 +32,7 @@ _SENTENCE_END = r"[.!?]+\s+|\n"
 _MIN_SPELLED_LETTERS = 4
 _STEM_LETTERS = range(4, 8)
 _REFITS = 4
+_MODEL = "slots array<long>, weights array<double>, bias double, even_odds_margin double"
 
 
 @dataclass(frozen=True)
@@ -92,9 +93,12 @@ def fit_on_documents(
     texts = docs.select("doc_id", readable("text").alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
     texts = texts.where(F.octet_length("text") <= sample_bytes // 8).distinct()
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(draw))
-    sample = texts.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= sample_bytes).toArrow().sort_by("doc_id")
-    labelled = sample["text"].combine_chunks(), np.asarray(sample["toxic"], bool)
-    return calibrate(fit_on_sentences(*label_sentences(*labelled)), *labelled)
+    sample = texts.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= sample_bytes)
+    fitted = sample.groupBy().applyInArrow(_fit_sample, _MODEL).collect()
+    if not fitted:
+        return ToxicityModel(_finding_nothing())
+    ((slots, weights, bias, margin),) = fitted
+    return ToxicityModel(KernelSvm(SubsequenceKernel(), np.array(slots, np.int64), np.array(weights), bias), margin)
 
 
 def calibrate(svm: KernelSvm, texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
@@ -145,7 +149,7 @@ def fit_on_sentences(
     words = _distinct_readings(sentences)
     clean_counts = np.bincount(words.ids[~toxic[words.owners]], minlength=len(words.forms))
     if not clean_counts.any() or not toxic[words.owners].any():
-        return KernelSvm(kernel, np.empty(0, np.int64), np.empty(0), LOWEST_MARGIN)
+        return _finding_nothing()
 
     step = landmarks // 3
     margins = _evidence(words, toxic, np.ones(len(toxic)))
@@ -167,6 +171,18 @@ def fit_on_sentences(
     return svm
 
 
+def _fit_sample(sample: pa.Table) -> pa.Table:
+    sample = sample.sort_by("doc_id")
+    labelled = sample["text"].combine_chunks(), np.asarray(sample["toxic"], bool)
+    svm = fit_on_sentences(*label_sentences(*labelled))
+    margin = calibrate(svm, *labelled).even_odds_margin
+    return pa.table({"slots": [svm.slots], "weights": [svm.weights], "bias": [svm.bias], "even_odds_margin": [margin]})
+
+
+def _finding_nothing() -> KernelSvm:
+    return KernelSvm(SubsequenceKernel(), np.empty(0, np.int64), np.empty(0), LOWEST_MARGIN)
+
+
 def _text_margins(texts: pa.Array, svm: KernelSvm) -> np.ndarray:
     """The sum of the positive margins of each text's words; without any, the highest margin."""
     totals = [np.empty(0)]
