@@ -16,7 +16,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 _WORD = r"[^\x20\x09-\x0D]+"
 
 # Sums of decimals are exact, so no result depends on how a source is split among tasks.
-_COPIES = "decimal(20,12)"
+_COPIES = "decimal(14,9)"
 
 
 def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
@@ -56,7 +56,9 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats:
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of `docs`, with all its columns unchanged, as many times as their `plan_mix` says."""
     wanted = materialize(plan.where("copies > 0").select(_key("doc_id", "source"), "copies"))
-    rows = lookup(docs.select(_key("doc_id", "source"), F.struct("*").alias("row")), wanted, ["key"], "inner")
+    # The plan grows with the corpus, and compresses so well that Spark would take it for small enough to broadcast.
+    keyed = docs.select(_key("doc_id", "source"), F.struct("*").alias("row"))
+    rows = lookup(keyed, wanted.hint("shuffle_hash"), ["key"], "inner")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
