@@ -6,7 +6,6 @@ PySpark has no API for these, so this module, and no other, calls the JVM's.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,19 +68,22 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new folder with a random name inside `parent`; the only kind that can be removed."""
+    """A new folder with a random name inside `parent`, removed when its `with` block ends. No other kind ever is."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.location = f"{parent}/temporary-{uuid4().hex}"
         super().__init__(spark, self.location)
 
-    def hand_over(self, names: Iterable[str], target: Folder) -> None:
-        """Move files into `target` with rising modification times, the order in which a file stream reads."""
-        for name in names:
-            time.sleep(0.001)
-            self._fs.setTimes(self._child(name), time.time_ns() // 10**6, -1)
-            if not self._fs.rename(self._child(name), target._child(name)):
-                raise OSError(f"Cannot move {name} to {target.qualified()}")
+    def __enter__(self) -> TemporaryFolder:
+        return self
 
-    def remove(self) -> None:
+    def __exit__(self, *_: object) -> None:
         self._fs.delete(self._path, True)
+
+    def hand_over(self, name: str, target: Folder, new_name: str) -> None:
+        """Move a file into `target` with a later modification time than the last, as a file stream reads by that."""
+        time.sleep(0.001)
+        self._fs.setTimes(self._child(name), time.time_ns() // 10**6, -1)
+        target.create()
+        if not self._fs.rename(self._child(name), target._child(new_name)):
+            raise OSError(f"Cannot move {name} to {target.qualified()}")

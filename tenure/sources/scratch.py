@@ -62,13 +62,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     No DataFrame that is built on those results may be used afterwards.
     """
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    token = _scope.set(folder.location)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        folder.remove()
+    with TemporaryFolder(spark, shared_folder(spark)) as folder:
+        token = _scope.set(folder.location)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
