@@ -59,7 +59,7 @@ def near_duplicate_vectors(
     codes = _fit(distinct, min_cosine, recall, sample_rows, cell_rows=part_rows / 2)
     links = materialize(_links(distinct, codes, min_cosine, part_rows))
     components = connected_components(links.select("node", "other"))
-    names = components.groupBy("component").agg(F.min("node").alias("smallest_id"))
+    names = materialize(components.groupBy("component").agg(F.min("node").alias("smallest_id")))
     outcomes = materialize(
         distinct.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(lookup(components, names, ["component"]), "node", "left")
