@@ -31,6 +31,7 @@ SLICE = "_slice"
 _PROBES_PER_HOT_KEY = 200
 _BYTES_PER_ROW = 40
 _PLAINLY_SMALL_BYTES = 10 * 2**20
+_PLAINLY_LARGE_BYTES = 8 * 2**30
 _MIN_SPREAD_BYTES = 256 * 2**10
 _MAX_SPREAD_BYTES_PER_CORE = 64 * 2**20
 
@@ -78,7 +79,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def is_batch_sized(rows: DataFrame) -> bool:
     """Whether some narrow columns of stored or cached `rows` may be broadcast."""
-    return input_bytes(rows) <= _PLAINLY_SMALL_BYTES or rows.count() <= MAX_BATCH_ROWS
+    size = input_bytes(rows)
+    return size <= _PLAINLY_SMALL_BYTES or (size < _PLAINLY_LARGE_BYTES and rows.count() <= MAX_BATCH_ROWS)
 
 
 def only_keys_of(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

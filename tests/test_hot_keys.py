@@ -123,7 +123,9 @@ def test_sliced_replay_equals_the_sequential_one(spark, reject_late):
         "late_arrivals",
         "latency_sla",
         "protection_periods",
+        "reconcile_event_log",
         "reconcile_refunds",
+        "relay_event_log",
         "replay_lifecycle",
         "subscription_history",
         "subscription_summary",
@@ -131,3 +133,10 @@ def test_sliced_replay_equals_the_sequential_one(spark, reject_late):
 )
 def test_jobs_give_the_same_results(spark, odd, name):
     assert_same_rows(jobs()[name](spark, odd.folder), brute_force.expected_rows(name, odd))
+
+
+@pytest.mark.parametrize("name", ["backfill_warehouse", "stream_dedup"])
+def test_batches_too_large_to_broadcast_give_the_same_results(spark, odd, monkeypatch, name):
+    for limit in ("skew._PLAINLY_SMALL_BYTES", "skew.MAX_BATCH_ROWS", "consumer.MAX_BATCH_ROWS"):
+        monkeypatch.setattr(f"tenure.operators.{limit}", 0)
+    assert_same_rows(jobs()[name](spark, odd.folder), brute_force.expected_rows(name, odd))
