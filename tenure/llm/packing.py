@@ -97,6 +97,8 @@ def _cut(
 
     for rows in batched(chain.from_iterable(map(pieces, batches)), _PIECES_AT_ONCE):
         yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
+    # The worker outlives the task, and Arrow would hold on to the most memory that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def _place_of(number: str, plan: Sequence[Bins]) -> Column:

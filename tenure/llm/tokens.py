@@ -15,7 +15,7 @@ from tenure.llm.arrays import strings
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_KNOWN_BYTES = 80 * 2**20
+_MAX_KNOWN_BYTES = 48 * 2**20
 _WORDS_AT_ONCE = 256
 _DIVIDER = " ~ "
 
