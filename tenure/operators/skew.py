@@ -72,7 +72,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     hot = hot_key_test(rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
-    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    table = table.withColumns({key: F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys})
     in_place = rows.where(hot).join(F.broadcast(table.where(hot)), keys, how)
     return rows.where(~hot).join(table, keys, how).unionByName(in_place)
 

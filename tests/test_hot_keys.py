@@ -36,6 +36,11 @@ def test_only_heavy_keys_are_hot(skewed):
     assert hot_key_test(skewed, ["id"]) is None
 
 
+def test_a_computed_struct_key_finds_its_stored_partner(skewed):
+    keyed = skewed.select("id", F.struct(F.xxhash64("key").alias("never_null")).alias("key"))
+    assert lookup(keyed, materialize(keyed.groupBy("key").count()), ["key"], "inner").count() == 400
+
+
 def test_slices_are_even_and_in_order(skewed):
     sliced = sorted(rows_of(ordered_slices(skewed.where("key = 'hot'"), ["key", "id"]), "id", SLICE))
     numbers = [number for _, number in sliced]
