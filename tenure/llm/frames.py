@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenure.operators.ordered import row_number, with_running
 from tenure.operators.skew import lookup
 from tenure.sources.scratch import materialize
 
@@ -48,3 +49,29 @@ def with_parts(rows: DataFrame, keys: Sequence[str], identity: str, part_rows: i
     crowded = materialize(rows.groupBy(*keys).agg(parts.alias("parts")).where("parts > 1"))
     sized = lookup(rows, crowded, keys).fillna({"parts": 1})
     return sized.withColumn("part", F.pmod(F.hash(identity), F.col("parts")))
+
+
+def document_key(*columns: Column | str) -> Column:
+    """Some columns and a hash of the `text`, as a join key under which nulls match each other."""
+    return F.struct(*columns, F.xxhash64("text").alias("text_hash"))
+
+
+def take_copies(docs: DataFrame, key: Column, quotas: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, as often as `quotas` (key, rows, copies) asks for.
+
+    The `rows` that share a key divide its `copies` evenly. Rows without a quota are left out.
+    """
+    quotas = materialize(quotas.where("copies > 0"))
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    # Quotas grow with the corpus, and compress so well that Spark would take them for small enough to broadcast.
+    wanted = lookup(keyed, quotas.where("rows = 1").hint("shuffle_hash"), ["key"], "inner").select("row", "copies")
+    if not (shared := quotas.where("rows > 1")).isEmpty():
+        wanted = wanted.union(_divided(lookup(keyed, materialize(shared), ["key"], "inner")))
+    return wanted.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def _divided(repeats: DataFrame) -> DataFrame:
+    """Each `row` with its share of its key's `copies`. Only rows that are alike in every column can swap shares."""
+    order = {"row_hash": F.xxhash64(F.col("row").cast("string")), "arrival": F.monotonically_increasing_id()}
+    numbered = with_running(materialize(repeats.withColumns(order)), ["key"], list(order), number=row_number())
+    return numbered.selectExpr("row", "(copies + number - 1) div rows AS copies")

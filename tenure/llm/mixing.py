@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenure.llm.frames import document_key, take_copies
 from tenure.operators.ordered import running_sum, with_numbers, with_running_in_slices
 from tenure.operators.skew import lookup, spread
 from tenure.sources.scratch import materialize
@@ -22,10 +23,11 @@ _COPIES = "decimal(14,9)"
 def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """Decide how often the mix takes each document (doc_id, text, source).
 
-    Returns `doc_id`, `source`, `size` in words, the source's `source_size` and `target`, `copies`,
-    and `taken`, the words of all copies. The sources divide `share` of all words by `weights`:
-    either by name, with 0 for those not named, or as a cycle over the names in order, null last. No
-    target exceeds `max_repeats` times its source; the excess goes to the others, again by weight.
+    Returns, for each row, `doc_id`, `source`, `size` in words, the source's `source_size` and
+    `target`, `copies`, `taken`, the words of all copies, and the `key` that `apply_mix` finds the row
+    by. The sources divide `share` of all words by `weights`: either by name, with 0 for those not
+    named, or as a cycle over the names in order, null last. No target exceeds `max_repeats` times
+    its source; the excess goes to the others, again by weight.
 
     A document's expected copies are its source's target over its size. They are summed along the
     source from one random offset, and a document is taken once for each whole number that its
@@ -33,38 +35,37 @@ def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats:
     by less than its largest document. Ties are ordered by a hash of the id and `seed`.
 
     A null text has size 0, and a source without words is not taken. Null is a source like any
-    other. Rows with the same id and source, null or not, are one document with their sizes added
-    up. Other columns are ignored, and no rows give no rows.
+    other. Every row is a document of its own, also if it is repeated or its id is null or shared.
+    Other columns are ignored, and no rows give no rows.
     """
-    words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
-    sized = spread(docs.select("doc_id", "source", "text")).groupBy("doc_id", "source").agg(F.sum(words).alias("size"))
-    sized = materialize(sized)
+    words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+    # `arrival` tells repeated rows apart, and so lets even a large group of them be spread over tasks.
+    measures = {"size": words, "key": _row_key(), "arrival": F.monotonically_increasing_id()}
+    sized = materialize(spread(docs.select("doc_id", "source", "text")).withColumns(measures).drop("doc_id", "text"))
     sources = _with_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
-    targets = sources.select(_key("source"), "source_size", _target(sources, share, max_repeats).alias("target"))
+    null_safe_source = F.struct("source").alias("source_key")
+    targets = sources.select(null_safe_source, "source_size", _target(sources, share, max_repeats).alias("target"))
 
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
-    lined_up = lookup(sized.select("*", _key("source")), targets, ["key"], "inner").withColumns(
-        {"expected": expected.cast(_COPIES), "draw": F.xxhash64(F.lit(seed), "doc_id")}
+    lined_up = lookup(sized.select("*", null_safe_source), targets, ["source_key"], "inner").withColumns(
+        {"expected": expected.cast(_COPIES), "draw": F.xxhash64(F.lit(seed), "key.doc_id")}
     )
-    summed = with_running_in_slices(lined_up, ["source"], ["size", "draw", "doc_id"], total=running_sum("expected"))
+    order = ["size", "draw", "key", "arrival"]
+    summed = with_running_in_slices(lined_up.drop("source_key"), ["source"], order, total=running_sum("expected"))
     offset = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**9)) / 10**9).cast(_COPIES)
     copies = (F.floor(offset + F.col("total")) - F.floor(offset + F.col("total") - F.col("expected"))).cast("int")
-    plan = summed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
-    return plan.withColumn("taken", F.col("copies") * F.col("size"))
+    plan = summed.withColumns({"copies": copies, "taken": copies * F.col("size")})
+    return plan.select("key.doc_id", "source", "size", "source_size", "target", "copies", "taken", "key")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of `docs`, with all its columns unchanged, as many times as their `plan_mix` says."""
-    wanted = materialize(plan.where("copies > 0").select(_key("doc_id", "source"), "copies"))
-    # The plan grows with the corpus, and compresses so well that Spark would take it for small enough to broadcast.
-    keyed = docs.select(_key("doc_id", "source"), F.struct("*").alias("row"))
-    rows = lookup(keyed, wanted.hint("shuffle_hash"), ["key"], "inner")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    quotas = plan.groupBy("key").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
+    return take_copies(docs, _row_key(), quotas)
 
 
-def _key(*columns: str) -> Column:
-    """A join key under which nulls match each other."""
-    return F.struct(*columns).alias("key")
+def _row_key() -> Column:
+    return document_key("doc_id", "source")
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:

@@ -1,12 +1,16 @@
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+import pytest
 
 from tenure.llm.mixing import apply_mix, plan_mix
 from tenure.session import session_settings
 from tests.llm.corpus import documents, runs_python
 from tests.tables import assert_same_rows, rows_of
 
+PLAN = ("doc_id", "source", "size", "source_size", "target", "copies", "taken")
+
 
 def shared_out(sizes, weights, total):
     """Share by weight, fix the sources above their limit there, and share the rest again."""
@@ -33,7 +37,7 @@ def test_sources_come_within_a_document_of_their_targets(spark):
 
     plan = plan_mix(documents(spark, rows), (5, 2, 1))
     assert not runs_python(plan)
-    planned, taken = rows_of(plan), defaultdict(int)
+    planned, taken = rows_of(plan, *PLAN), defaultdict(int)
     expected = [(doc_id, source, text.count("\n"), sizes[source], targets[source]) for doc_id, text, source in rows]
     assert_same_rows([row[:5] for row in planned], expected)
     for _, source, size, source_size, target, copies, words in planned:
@@ -43,8 +47,8 @@ def test_sources_come_within_a_document_of_their_targets(spark):
 
     many_slices = {"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.coalescePartitions.enabled": False}
     with session_settings(spark, many_slices):
-        assert_same_rows(plan_mix(documents(spark, rows[::-1]), (5, 2, 1)), planned)
-    assert set(rows_of(plan_mix(documents(spark, rows), (5, 2, 1), seed=1))) != set(planned)
+        assert_same_rows(rows_of(plan_mix(documents(spark, rows[::-1]), (5, 2, 1)), *PLAN), planned)
+    assert set(rows_of(plan_mix(documents(spark, rows), (5, 2, 1), seed=1), *PLAN)) != set(planned)
 
 
 def test_odd_rows_are_emitted_as_planned_with_their_columns(spark):
@@ -52,12 +56,21 @@ def test_odd_rows_are_emitted_as_planned_with_their_columns(spark):
     rows += [(3, "", "empty"), (4, "x " * 99, "not named")]
     docs = documents(spark, rows)
     plan = plan_mix(docs, {None: 1, "empty": 1})
-    expected = [(1, 4, 15.0, 3), (None, 1, 15.0, 3), (2, 0, 15.0, 3), (3, 0, 0.0, 0), (4, 99, 0.0, 0)]
+    expected = [*[(1, 2, 15.0, 3)] * 2, (None, 1, 15.0, 3), (2, 0, 15.0, 3), (3, 0, 0.0, 0), (4, 99, 0.0, 0)]
     assert_same_rows(rows_of(plan, "doc_id", "size", "target", "copies"), expected)
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns and not runs_python(mixed)
     assert_same_rows(rows_of(mixed, "doc_id", "text", "source", "copies"), [(*row, "clash") for row in rows[:4] * 3])
 
 
+@pytest.mark.usefixtures("hot_keys")
+def test_sources_of_repeated_rows_or_null_ids_meet_their_targets(spark):
+    rows = [(1, "one text", "repeated")] * 100 + [(None, f"text {number}", "unnamed") for number in range(100)]
+    docs = documents(spark, rows)
+    plan = plan_mix(docs, {"repeated": 3, "unnamed": 1})
+    assert rows_of(plan, "size") == [(2,)] * 200
+    assert Counter(rows_of(apply_mix(docs, plan), "source")) == {("repeated",): 150, ("unnamed",): 50}
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(apply_mix(documents(spark, []), plan_mix(documents(spark, []), (5, 2, 1)))) == []
