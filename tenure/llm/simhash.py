@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tenure.llm.bk_tree import Forest
 from tenure.llm.components import EDGES, connected_components, star_edges
-from tenure.llm.frames import in_small_batches, with_parts
+from tenure.llm.frames import document_key, in_small_batches, take_copies, with_parts
 from tenure.operators.skew import lookup, spread
 from tenure.sources.files import input_bytes
 from tenure.sources.scratch import materialize
@@ -62,17 +62,8 @@ def near_duplicate_groups(
     A repeated row is returned again, and a null id is passed over when a group is named. Other
     columns are ignored, and no rows give no rows. `search_options` go to `hamming_links`.
     """
-    texts = in_small_batches(spread(docs.select("doc_id", "text")))
-    prints = materialize(texts.select("doc_id", simhash("text", shingle_words).alias("node")))
-    distinct = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
-    components = connected_components(hamming_links(distinct.select("node"), max_distance, **search_options))
-    linked = distinct.join(components, "node")
-    names = materialize(linked.groupBy("component").agg(F.min("first_id").alias("smallest_id")))
-    groups = distinct.join(lookup(components, names, ["component"]), "node", "left").select(
-        "node", F.coalesce("smallest_id", "first_id").alias("component_id")
-    )
-    labelled = lookup(prints, materialize(groups), ["node"])
-    return labelled.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
+    groups = _groups(docs, F.col("doc_id"), shingle_words, max_distance, **search_options)
+    return groups.selectExpr("key AS doc_id", "node AS fingerprint", "first_key AS component_id")
 
 
 def drop_near_duplicates(
@@ -80,14 +71,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows that repeat an id are copies, of which one stays. Rows without an id cannot be told from
-    each other, and all stay.
+    Texts alone make the groups: rows that share an id all stay if their texts are unlike, and of a
+    repeated row one stays. A null id comes last, and ties go by a hash of the text.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    groups = near_duplicate_groups(named, shingle_words, max_distance)
-    surplus = materialize(groups.where("doc_id != component_id").select("doc_id").distinct())
-    kept = named.dropDuplicates(["doc_id"]).join(surplus, "doc_id", "left_anti")
-    return docs.where(F.col("doc_id").isNull()).unionByName(kept)
+    key = document_key(F.isnull("doc_id").alias("lacks_id"), "doc_id")
+    firsts = _groups(docs, key, shingle_words, max_distance).where("key = first_key")
+    return take_copies(docs, key, firsts.groupBy("key").agg(F.count("*").alias("rows"), F.lit(1).alias("copies")))
 
 
 def hamming_links(
@@ -126,6 +115,18 @@ def block_masks(max_distance: int, total: int) -> list[int]:
     return np.unique(np.array(masks, np.uint64)).view(np.int64).tolist()
 
 
+def _groups(docs: DataFrame, key: Column, shingle_words: int, max_distance: int, **search_options: int) -> DataFrame:
+    """For each row: its `key`, its fingerprint as `node`, and `first_key`, the smallest in its group."""
+    texts = in_small_batches(spread(docs.select("doc_id", "text")))
+    prints = materialize(texts.select(key.alias("key"), simhash("text", shingle_words).alias("node")))
+    distinct = materialize(prints.groupBy("node").agg(F.min("key").alias("key")))
+    components = connected_components(hamming_links(distinct.select("node"), max_distance, **search_options))
+    names = materialize(distinct.join(components, "node").groupBy("component").agg(F.min("key").alias("first_key")))
+    named = distinct.join(lookup(components, names, ["component"]), "node", "left")
+    firsts = materialize(named.select("node", F.coalesce("first_key", "key").alias("first_key")))
+    return lookup(prints, firsts, ["node"])
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
     width = min(shingle_words, len(words))
