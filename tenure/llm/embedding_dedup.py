@@ -44,7 +44,7 @@ def near_duplicate_vectors(
 
     A row with a null id or label, or a vector that is null, zero or not finite, links with nothing
     and is kept. Shorter vectors are padded with zeros. A repeated row is returned again and counts
-    as a copy. Other columns are ignored, and no rows give no rows.
+    as a copy; sharing only an id is no link. Other columns are ignored, and no rows give no rows.
     """
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite("embedding")
     usable &= F.exists("embedding", lambda component: component != 0)
@@ -52,21 +52,22 @@ def near_duplicate_vectors(
     distinct = materialize(
         embeddings.where(usable)
         .groupBy("label", "embedding")
-        .agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
-        .withColumn("digest", digest)
+        .agg(F.min("vec_id").cast("long").alias("first_id"), F.count("*").alias("copies"))
+        .withColumns({"digest": digest, "node": F.monotonically_increasing_id()})
     )
 
     codes = _fit(distinct, min_cosine, recall, sample_rows, cell_rows=part_rows / 2)
     links = materialize(_links(distinct, codes, min_cosine, part_rows))
     components = connected_components(links.select("node", "other"))
-    names = materialize(components.groupBy("component").agg(F.min("node").alias("smallest_id")))
+    linked = distinct.join(components, "node")
+    names = materialize(linked.groupBy("component").agg(F.min("first_id").alias("smallest_id")))
     outcomes = materialize(
         distinct.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(lookup(components, names, ["component"]), "node", "left")
         .select(
             "digest",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("smallest_id", "node").alias("component_id"),
+            F.coalesce("smallest_id", "first_id").alias("component_id"),
         )
     )
 
@@ -85,7 +86,7 @@ def _fit(distinct: DataFrame, min_cosine: float, recall: float, sample_rows: int
     total, largest, width = labels.agg(F.sum("rows"), F.max("rows"), F.max("width")).first()
     if not total:
         return BinaryCodes(np.zeros(1), np.zeros((1, 1)), key_bits=1)
-    sample = bounded_sample(distinct, "node", sample_rows, total).select("embedding").toArrow()
+    sample = bounded_sample(distinct, "digest", sample_rows, total).select("embedding").toArrow()
     key_bits = min(max(math.ceil(math.log2(largest / cell_rows)), 4), _MAX_KEY_BITS)
     return fit_codes(unit_rows(matrix(sample["embedding"], width)), key_bits, min_cosine, recall)
 

@@ -59,6 +59,12 @@ def test_odd_rows_link_with_nothing(spark):
     assert_same_rows(result, [*expected, (30, 2, 30, True), (30, 2, 30, True), (31, 2, 30, False)])
 
 
+def test_sharing_an_id_is_no_link(spark):
+    rows = [(1, [1.0, 0.0], 0), (5, [2.0, 0.0], 0), (5, [0.0, 1.0], 0), (7, [0.0, 2.0], 0)]
+    expected = [(1, 1, 1, True), (5, 1, 1, False), (5, 1, 5, True), (7, 1, 5, False)]
+    assert_same_rows(near_duplicate_vectors(embeddings(spark, rows)), expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(near_duplicate_vectors(embeddings(spark, []))) == []
 
