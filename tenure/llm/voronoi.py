@@ -53,9 +53,9 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, **routing_op
     cut off at the limits of a long, and ties go to the smaller id. A query does not answer itself,
     and gets all other rows if there are fewer than `k`.
 
-    Rows with a null id, vector or component take no part, and rows that repeat an id count once.
-    Shorter vectors are padded with zeros. Other columns are ignored, and an empty input gives no
-    rows. `routing_options` go to `route` and never change the result.
+    Rows with a null id, vector or component take no part. Rows that repeat an id count once, with
+    the vector that sorts first. Shorter vectors are padded with zeros. Other columns are ignored,
+    and an empty input gives no rows. `routing_options` go to `route` and never change the result.
     """
     asking, serving = route(queries, data, k, **routing_options)
     task = ["group", "block", "shard"]
@@ -109,7 +109,8 @@ def route(
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return rows.where(F.col("vec_id").isNotNull() & is_finite("vector")).dropDuplicates(["vec_id"])
+    rows = rows.where(F.col("vec_id").isNotNull() & is_finite("vector"))
+    return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:

@@ -54,6 +54,13 @@ def test_odd_rows(spark):
     assert_same_rows(top_inner_products(rows, rows, 5), brute_force(sound, sound, 5))
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_shared_id_has_the_same_vector_in_any_order_of_rows(spark, step):
+    counted = [(1, [1, 9]), (2, [3, 1])]
+    rows = vectors(spark, [*counted, (1, [2, 0])][::step])
+    assert_same_rows(top_inner_products(rows, rows, 5), brute_force(counted, counted, 5))
+
+
 def test_scores_beyond_a_long_are_cut_off(spark):
     rows = vectors(spark, [(1, [-(2**63)]), (2, [2**63 - 1]), (3, [-5])])
     assert_same_rows(top_inner_products(rows.where("vec_id = 1"), rows, 5), [(1, 1, 3, 2**63 - 1), (1, 2, 2, -(2**63))])
