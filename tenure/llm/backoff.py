@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from tenure.llm.frames import in_small_batches, readable
 from tenure.llm.ngram_blocks import count_blocks, explode_block, join_bucket, score_block, sum_counts
-from tenure.operators.skew import spread
+from tenure.operators.skew import lookup, spread
 from tenure.sources.scratch import materialize, short_lived_shuffles
 
 BLOCK_BYTES = 8 * 2**20
 
 _ID_BYTES = 8
-_SCORES = "doc_id long, words long, backoffs long, log10_score double"
+_MAX_REPEATS = 2**20
+_SCORES = "doc_id long, words long, backoffs long, log10_score double, repeats int"
 
 
 @dataclass(frozen=True)
@@ -74,9 +75,10 @@ def score_documents(
     ids are scored like any other. Other columns are ignored, and no rows give no rows. The
     documents are joined in several `passes`, so that only that share of the shuffle is on disk at once.
     """
+    docs = _merge_repeats(docs.select(F.col("doc_id").cast("long"), "text"))
     block_count = _block_count(docs, block_bytes)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)).alias("block")
-    texts = in_small_batches(docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"), block))
+    block = F.pmod(F.xxhash64("doc_id", "text", "bundle"), F.lit(block_count))
+    texts = in_small_batches(docs.select("doc_id", readable("text").alias("text"), "repeats", block.alias("block")))
     order, buckets = model.order, model.buckets
     add_up = partial(score_block, order, backoff, int(leave_one_out))
 
@@ -91,6 +93,7 @@ def score_documents(
 
     with short_lived_shuffles(docs.sparkSession):
         scores = reduce(DataFrame.union, map(score_pass, range(min(passes, block_count))))
+    scores = scores.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats"))).drop("repeats")
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "words")))
 
 
@@ -103,6 +106,23 @@ def score_against_corpus(docs: DataFrame, order: int = 3, block_bytes: int = BLO
     return score_documents(docs, model, leave_one_out=True, block_bytes=block_bytes)
 
 
+def _merge_repeats(docs: DataFrame) -> DataFrame:
+    """Let a row stand for a `bundle` of its `repeats`, which would otherwise all crowd into one block.
+
+    They are found by their ids alone, so a corpus without any is not shuffled for this.
+    """
+    alone = {"bundle": F.lit(0), "repeats": F.lit(1)}
+    keyed = docs.withColumn("key", F.struct("doc_id"))
+    shared_ids = materialize(keyed.groupBy("key").count().where("count > 1").select("key"))
+    if shared_ids.isEmpty():
+        return docs.withColumns(alone)
+    counted = lookup(keyed, shared_ids, ["key"], "inner").groupBy("doc_id", "text").count()
+    bundles = counted.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_MAX_REPEATS))))
+    merged = bundles.withColumn("repeats", F.least(F.col("count") - F.col("bundle"), F.lit(_MAX_REPEATS)).cast("int"))
+    unique = lookup(keyed, shared_ids, ["key"], "left_anti").withColumns(alone)
+    return materialize(unique.drop("key").unionByName(merged.drop("count")))
+
+
 def _block_count(docs: DataFrame, block_bytes: int) -> int:
     total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ID_BYTES)).first()[0]
     return math.ceil((total_bytes or 1) / block_bytes)

@@ -90,6 +90,7 @@ def score_block(order: int, backoff: float, left_out: int, block: pa.Table, join
             "words": per_document(None),
             "backoffs": per_document(backoffs).astype(np.int64),
             "log10_score": per_document(np.log10(ratios) + backoffs * math.log10(backoff)).astype(np.float64),
+            "repeats": block["repeats"],
         }
     )
 

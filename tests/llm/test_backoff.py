@@ -37,6 +37,21 @@ def test_leave_one_out_scores_equal_brute_force(spark, order, block_bytes):
     assert_same_rows(result, brute_force([text for _, text in rows], rows, order, left_out=1))
 
 
+def test_a_much_repeated_row_does_not_crowd_a_block(spark, monkeypatch):
+    explode_block = backoff.explode_block
+
+    def explode_small_block(order, buckets, block):
+        if block.num_rows > 20:
+            raise MemoryError(f"A block of {block.num_rows} rows")
+        return explode_block(order, buckets, block)
+
+    monkeypatch.setattr(backoff, "explode_block", explode_small_block)
+    monkeypatch.setattr(backoff, "_MAX_REPEATS", 64)
+    rows = [(1, prose(1, 30))] * 200 + [(None, None)] * 64 + [(1, "ba ce"), (2, prose(2, 30))]
+    result = backoff.score_against_corpus(documents(spark, rows))
+    assert_same_rows(result, brute_force([text for _, text in rows], rows, 3, left_out=1))
+
+
 def test_other_documents_back_off_step_by_step(spark):
     model = backoff.count_ngrams(documents(spark, [(1, "a b c a b d"), (2, "c d")]))
     assert model.table.count() == 1 + 4 + 5 + 4
