@@ -1,6 +1,9 @@
 """What the tasks of `tenure.llm.backoff` do with a block of documents or a bucket of n-grams.
 
 An n-gram is known by its bucket and by a 48-bit key within it, both taken from a 64-bit hash.
+
+Working on text takes many times its size, and a Python worker keeps the memory that it has once had.
+So a block is split, hashed, packed and scored slice by slice, and only its hashes are ever held whole.
 """
 
 from __future__ import annotations
@@ -23,15 +26,16 @@ _KEY_BYTES = 6
 _BLOCK_COUNT_BYTES = 4
 _TOTAL_BYTES = 6
 
+_SLICE_BYTES = 2**19
+_SLICE_NUMBERS = 2**16
+
 
 def count_blocks(
     order: int, buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each block of a task's texts and each bucket: the distinct n-grams and how often they occur."""
     for texts in _blocks_of(batches, block_bytes):
-        hashes, counts = _distinct_ngrams(texts, order)
-        numbers, starts, grams = _by_bucket(hashes, buckets)
-        yield pa.record_batch({"bucket": numbers, "grams": grams, "counts": _pack(counts, starts, _BLOCK_COUNT_BYTES)})
+        yield from _count_block(order, buckets, texts)
 
 
 def sum_counts(min_count: int, partial_counts: pa.Table) -> pa.Table:
@@ -48,7 +52,7 @@ def sum_counts(min_count: int, partial_counts: pa.Table) -> pa.Table:
 
 def explode_block(order: int, buckets: int, block: pa.Table) -> pa.Table:
     """For each bucket, the distinct n-grams of one block of documents."""
-    numbers, _, grams = _by_bucket(_distinct_ngrams(block["text"].combine_chunks(), order)[0], buckets)
+    numbers, _, grams = _by_bucket(_distinct_ngrams(block["text"], order)[0], buckets)
     return pa.table({"block": pa.repeat(block["block"][0], len(numbers)), "bucket": numbers, "grams": grams})
 
 
@@ -67,56 +71,90 @@ def join_bucket(exploded: pa.Table, table: pa.Table) -> pa.Table:
 
 def score_block(order: int, backoff: float, left_out: int, block: pa.Table, joined: pa.Table) -> pa.Table:
     """Score the words of one block from the counts of its n-grams, and sum them per document."""
-    owners, hashes = _ngrams(block["text"].combine_chunks(), order)
-    places = _ranks(hashes)[:, :-1]
+    lengths, hashes = _block_ngrams(block["text"], order)
+    places = _ranks(hashes)[1:]
     del hashes
-    counts = _unpack(joined.sort_by("bucket")["counts"], _TOTAL_BYTES) - left_out
+    counts = _unpack(joined["counts"], _TOTAL_BYTES, np.argsort(joined["bucket"].to_numpy()))
+    counts -= left_out
+
+    ends = np.cumsum([order * words.sum() for words in lengths])
+    scores = pa.concat_tables(
+        _score_slice(backoff, words, own.reshape(order, -1), counts)
+        for words, own in zip(lengths, np.split(places, ends[:-1]))
+    )
+    return scores.add_column(0, "doc_id", block["doc_id"]).append_column("repeats", block["repeats"])
+
 
+def _count_block(order: int, buckets: int, texts: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+    """Small batches, as the executor copies each several times. A bucket may get a row from more than one."""
+    hashes, counts = _distinct_ngrams(texts, order)
+    for part in _slices(len(hashes)):
+        numbers, starts, grams = _by_bucket(hashes[part], buckets)
+        packed_counts = _pack(counts[part], starts, _BLOCK_COUNT_BYTES)
+        yield pa.record_batch({"bucket": numbers, "grams": grams, "counts": packed_counts})
+
+
+def _score_slice(backoff: float, words: np.ndarray, places: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Score texts of so many `words` each. `places` are laid out as in `_ngrams`, and point into `counts`."""
+    owners = np.repeat(np.arange(len(words)), words)
     ratios = np.maximum(counts[places[0]], 1) / max(counts[0], 1)
     backoffs = np.zeros(len(owners), np.int8)
-    for extra in range(1, order):
+    for extra in range(1, len(places)):
         possible = places[extra] > 0
         known = np.flatnonzero(possible & (counts[places[extra]] > 0))
         ratios[known] = counts[places[extra, known]] / np.maximum(counts[places[extra - 1, known - 1]], 1)
         backoffs += possible
         backoffs[known] = 0
 
-    def per_document(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(owners, values, block.num_rows)
+    def per_document(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, values, len(words))
 
     return pa.table(
         {
-            "doc_id": block["doc_id"],
-            "words": per_document(None),
+            "words": words,
             "backoffs": per_document(backoffs).astype(np.int64),
             "log10_score": per_document(np.log10(ratios) + backoffs * math.log10(backoff)).astype(np.float64),
-            "repeats": block["repeats"],
         }
     )
 
 
-def _blocks_of(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Array]:
+def _blocks_of(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.ChunkedArray]:
     """The texts of a task in blocks of about `block_bytes`, whatever the size of its batches."""
     rest = []
     for batch in batches:
-        blocks = list(chunks_by_size(pa.concat_arrays([*rest, batch["text"]]), block_bytes))
+        pending = [chunk for block in rest for chunk in block.chunks]
+        blocks = list(chunks_by_size(pa.chunked_array([*pending, batch["text"]]), block_bytes))
         yield from blocks[:-1]
         rest = blocks[-1:]
     yield from rest
 
 
+def _block_ngrams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The words per text of each slice, and in a row the hashes of the empty n-gram and of each slice's `_ngrams`."""
+    # Room for texts of nothing but one-letter words. Pages that are never written take no memory.
+    most_words = (pc.sum(pc.binary_length(texts), min_count=0).as_py() + len(texts)) // 2
+    hashes = np.empty(1 + order * most_words, np.uint64)
+    hashes[0], end, lengths = _EMPTY_GRAM, 1, []
+    for some in chunks_by_size(texts, _SLICE_BYTES):
+        owners, own = _ngrams(some.combine_chunks(), order)
+        lengths.append(np.bincount(owners, minlength=len(some)))
+        hashes[end : end + own.size] = own.ravel()
+        end += own.size
+    return lengths, hashes[:end]
+
+
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """For each word: its text, and in row n - 1 the hash of the n words that it ends.
 
-    Where the text has too few words before it, and in one last column, the hash is that of the empty n-gram.
+    Where the text has too few words before it, the hash is that of the empty n-gram.
     """
     words = split_words(texts)
-    hashes = np.full((order, len(words.ids) + 1), _EMPTY_GRAM)
-    hashes[0, :-1] = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words.vocabulary)), np.uint64)[words.ids]
+    hashes = np.full((order, len(words.ids)), _EMPTY_GRAM)
+    hashes[0] = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words.vocabulary)), np.uint64)[words.ids]
     for extra in range(1, order):
-        hashes[extra, extra:-1] = _mixed(_mixed(hashes[extra - 1, extra - 1 : -2]) + hashes[0, extra:-1])
-        hashes[extra, extra:-1][words.owners[extra:] != words.owners[:-extra]] = _EMPTY_GRAM
-    return words.owners.astype(np.int32), hashes
+        hashes[extra, extra:] = _mixed(_mixed(hashes[extra - 1, extra - 1 : -1]) + hashes[0, extra:])
+        hashes[extra, extra:][words.owners[extra:] != words.owners[:-extra]] = _EMPTY_GRAM
+    return words.owners, hashes
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -125,43 +163,69 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> 32)
 
 
-def _distinct_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_ngrams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes, the empty n-gram's first, and how often each occurs."""
-    owners, hashes = _ngrams(texts, order)
-    hashes = hashes.ravel()
+    lengths, hashes = _block_ngrams(texts, order)
     hashes.sort()
-    starts = run_starts(hashes)
-    hashes, counts = hashes[starts], np.diff(starts.astype(np.int32), append=np.int32(len(hashes)))
-    counts[0] = len(owners)
-    return hashes, counts
+    is_first, counts, found = _is_first(hashes), np.empty(len(hashes) + 1, np.int32), 0
+    for part in _slices(len(hashes)):
+        starts = part.start + np.flatnonzero(is_first[part])
+        hashes[found : found + len(starts)], counts[found : found + len(starts)] = hashes[starts], starts
+        found += len(starts)
+    counts[found] = len(hashes)
+    for part in _slices(found):
+        counts[part] = np.diff(counts[part.start : part.stop + 1])
+    counts[0] = sum(words.sum() for words in lengths)
+    return hashes[:found], counts[:found]
 
 
 def _ranks(hashes: np.ndarray) -> np.ndarray:
-    """The place of each hash among the sorted distinct ones. Sorts `hashes` in place to save memory."""
-    flat = hashes.ravel()
-    by_hash = np.argsort(flat).astype(np.int32)
-    flat.sort()
-    ranks = np.zeros(len(flat), np.int32)
-    ranks[by_hash[1:]] = np.cumsum(flat[1:] != flat[:-1], dtype=np.int32)
-    return ranks.reshape(hashes.shape)
+    """The place of each hash among the sorted distinct ones. Overwrites `hashes` to save memory."""
+    by_hash = np.argsort(hashes)
+    hashes.sort()
+    is_first, last = _is_first(hashes), -1
+    for part in _slices(len(hashes)):
+        ranks = last + np.cumsum(is_first[part])
+        hashes[by_hash[part]], last = ranks, ranks[-1]
+    del by_hash
+    return hashes.astype(np.int32)
+
+
+def _is_first(sorted_hashes: np.ndarray) -> np.ndarray:
+    return np.append(True, sorted_hashes[1:] != sorted_hashes[:-1])
+
+
+def _slices(size: int) -> Iterator[slice]:
+    return (slice(start, min(start + _SLICE_NUMBERS, size)) for start in range(0, size, _SLICE_NUMBERS))
 
 
 def _by_bucket(sorted_hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The buckets that occur, where each starts, and their packed keys. Buckets are equal ranges of hashes."""
-    numbers = ((sorted_hashes >> 32) * buckets >> 32).view(np.int64)
-    starts = run_starts(numbers)
-    return numbers[starts], starts, _pack(sorted_hashes * buckets >> 8 * (8 - _KEY_BYTES), starts, _KEY_BYTES)
+    """The buckets that occur, where each starts, and their packed keys. Buckets are equal ranges of hashes.
+
+    Overwrites the hashes with their keys.
+    """
+    numbers, starts = [], []
+    for part in _slices(len(sorted_hashes)):
+        some = sorted_hashes[part]
+        own = ((some >> 32) * buckets >> 32).view(np.int64)
+        firsts = run_starts(own)
+        numbers.append(own[firsts])
+        starts.append(part.start + firsts)
+        some[:] = some * buckets >> 8 * (8 - _KEY_BYTES)
+    numbers, starts = np.concatenate(numbers), np.concatenate(starts)
+    firsts = run_starts(numbers)
+    return numbers[firsts], starts[firsts], _pack(sorted_hashes, starts[firsts], _KEY_BYTES)
 
 
 def _pack(numbers: np.ndarray, starts: np.ndarray, width: int) -> pa.Array:
     """The low `width` bytes of each number, in one binary value from each of the `starts` on."""
-    whole = numbers.astype("<i8")
+    whole = np.ascontiguousarray(numbers, numbers.dtype.newbyteorder("<"))
     low_bytes = np.ndarray(len(whole), f"V{width}", whole, strides=whole.strides).copy()
     offsets = (np.append(starts, len(whole)) * width).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(low_bytes)])
 
 
-def _unpack(packed: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The numbers of all values that `_pack` made, in a row."""
-    joined = b"".join([*packed.to_numpy(), bytes(8)])
+def _unpack(packed: pa.ChunkedArray, width: int, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The numbers of all values that `_pack` made, in a row; with `rows`, of these values in that order."""
+    joined = b"".join([*packed.to_numpy()[rows], bytes(8)])
     return np.ndarray((len(joined) - 8) // width, "<i8", joined, strides=(width,)) & (256**width - 1)

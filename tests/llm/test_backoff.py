@@ -1,9 +1,10 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from tenure.llm import backoff
+from tenure.llm import backoff, ngram_blocks
 from tests.llm.corpus import documents, prose
 from tests.tables import assert_same_rows, rows_of
 
@@ -65,3 +66,24 @@ def test_an_empty_corpus_gives_no_rows_and_a_model_that_knows_nothing(spark):
     assert rows_of(backoff.score_against_corpus(nothing)) == []
     scores = backoff.score_documents(documents(spark, [(1, "a b")]), backoff.count_ngrams(nothing))
     assert_same_rows(scores, brute_force([], [(1, "a b")], 3, left_out=0))
+
+
+def test_a_block_is_split_and_handed_back_in_small_pieces(monkeypatch):
+    rows = [(seed, prose(seed, 2000)) for seed in range(200)] + [(200, ""), (201, "a b c d e")]
+    block = pa.Table.from_pylist([{"doc_id": doc_id, "text": text, "repeats": 1, "block": 0} for doc_id, text in rows])
+    split_words, split_bytes = ngram_blocks.split_words, []
+
+    def noting_size(texts):
+        split_bytes.append(texts.nbytes)
+        return split_words(texts)
+
+    monkeypatch.setattr(ngram_blocks, "split_words", noting_size)
+    counted = list(ngram_blocks.count_blocks(3, 1, backoff.BLOCK_BYTES, iter(block.to_batches(50))))
+    table = ngram_blocks.sum_counts(2, pa.Table.from_batches(counted))
+    joined = ngram_blocks.join_bucket(ngram_blocks.explode_block(3, 1, block), table)
+    scores = ngram_blocks.score_block(3, 0.4, 1, block, joined).drop_columns("repeats")
+
+    assert max(split_bytes) < 2**20 < block.nbytes
+    assert max(batch.nbytes for batch in counted) < 2**20 < sum(batch.nbytes for batch in counted)
+    expected = brute_force([text for _, text in rows], rows, 3, left_out=1)
+    assert_same_rows([tuple(row.values()) for row in scores.to_pylist()], [row[:4] for row in expected])
