@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenure.functions.business import first_unmet
@@ -14,7 +14,7 @@ from tenure.functions.utc import JSON_TIME_OPTIONS
 from tenure.model.fields import Kind
 from tenure.model.tables import CUSTOMERS, DEAD_LETTERS, LEDGER, SUBSCRIPTIONS, TRAIL, Table, WarehouseTable
 from tenure.operators.quarantine import quarantine
-from tenure.operators.skew import lookup, only_keys_of
+from tenure.operators.skew import hash_of, is_batch_sized, lookup, split_keys
 from tenure.sources.scratch import materialize
 from tenure.sources.store import Commit, Store
 
@@ -32,6 +32,9 @@ _ROW_KEYS = {
     DEAD_LETTERS: "id",
 }
 
+# The column that says when a row came about, where that is not `created_at`.
+_CREATION_TIMES = {LEDGER: "processed_at"}
+
 
 class SyncError(RuntimeError):
     """The database, read back, does not hold what was written to it."""
@@ -44,6 +47,9 @@ class Database(Protocol):
     def read(self, table: WarehouseTable) -> DataFrame:
         """The table's rows, with its declared schema."""
 
+    def extract(self, table: WarehouseTable, *columns: Column) -> DataFrame:
+        """The id of each of the table's rows, and `columns` computed from that row."""
+
     def upsert(self, table: WarehouseTable, rows: DataFrame) -> None:
         """Insert or update rows by primary key, all or none."""
 
@@ -59,6 +65,9 @@ class FileDatabase:
     def read(self, table: WarehouseTable) -> DataFrame:
         return self._store.read(table)
 
+    def extract(self, table: WarehouseTable, *columns: Column) -> DataFrame:
+        return self._store.snapshot().extract(table, *columns)
+
     def upsert(self, table: WarehouseTable, rows: DataFrame) -> None:
         with self._store.commit() as commit:
             commit.upsert(table, rows)
@@ -78,15 +87,13 @@ def sync_database(warehouse: Commit, database: Database) -> None:
 
 def _sync_table(source: DataFrame, table: WarehouseTable, database: Database) -> DataFrame:
     compared = _compared_sql(table, database)
-    target = database.read(table)
-    of_interest = partial(only_keys_of, materialize(_differing_ids(source, target, compared)), keys=["id"])
-    changed = _changed_rows(of_interest(source), of_interest(target), compared)
-    rows = materialize(_with_refusal(changed, table, database))
+    rows = _with_refusal(_differing_rows(source, table, database, compared), table, database)
 
     accepted = rows.where("refusal IS NULL")
     if not accepted.isEmpty():
         database.upsert(table, accepted)
-        if missed := _differing_ids(accepted, of_interest(database.read(table)), compared).first():
+        written, held = accepted.select("id", _content_hash(compared)), database.extract(table, _content_hash(compared))
+        if missed := written.join(held.hint("merge"), ["id", "hash"], "left_anti").first():
             raise SyncError(f"The database does not hold row {missed.id} of {table.name} as it was written")
     return rows.select(
         F.lit(table.name).alias("table_name"),
@@ -105,10 +112,34 @@ def _compared_sql(table: WarehouseTable, database: Database) -> dict[str, str]:
     return compared | {name: f"to_json(try_parse_json({name}))" for name in documents}
 
 
-def _differing_ids(source: DataFrame, target: DataFrame, compared: dict[str, str]) -> DataFrame:
-    """Only ids and hashes are shuffled, as most rows are the same on both sides."""
-    source, target = (rows.select("id", row_hash(*compared.values()).alias("hash")) for rows in (source, target))
-    return source.join(target, ["id", "hash"], "left_anti").select("id")
+def _content_hash(compared: dict[str, str]) -> Column:
+    return row_hash(*compared.values()).alias("hash")
+
+
+def _differing_rows(
+    source: DataFrame, table: WarehouseTable, database: Database, compared: dict[str, str]
+) -> DataFrame:
+    """The source's `_changed_rows`, in a form that later writes to the database do not affect.
+
+    Rows are matched by id and hash alone. Most are either older than the database's newest and the
+    same on both sides, or younger and missing there, so that a filter on their time finds them again.
+    Only the exceptions are compared whole. The time thus decides the cost, and never the result.
+    """
+    created = F.unix_micros(_CREATION_TIMES.get(table, "created_at"))
+    newest = database.extract(table, created.alias("created")).agg(F.max("created")).first()[0]
+    is_younger = F.lit(True) if newest is None else F.coalesce(created > newest, F.lit(False))
+    held = database.extract(table, _content_hash(compared)).withColumnRenamed("hash", "held")
+    exceptions = (
+        source.select("id", _content_hash(compared), is_younger.alias("is_younger"))
+        .join(held.hint("merge"), "id", "left")
+        .where("IF(is_younger, held IS NOT NULL, NOT hash <=> held)")
+    )
+    target, split = database.read(table), split_keys(exceptions.select(hash_of(["id"])), ["id"])
+    if split is None:
+        return materialize(_changed_rows(source, target, compared))
+    changed = materialize(_changed_rows(split.picked(source), split.picked(target), compared))
+    added = split.others(source.where(is_younger))
+    return changed.unionByName(added.selectExpr("*", "true AS is_new", "array() AS changed_columns"))
 
 
 def _changed_rows(source: DataFrame, target: DataFrame, compared: dict[str, str]) -> DataFrame:
@@ -131,7 +162,14 @@ def _with_refusal(rows: DataFrame, table: WarehouseTable, database: Database) ->
         for field in table.fields
         if field.max_length
     }
+    marked = rows
     for column, parent in table.parents:
-        rows = lookup(rows, database.read(parent).selectExpr(f"id AS {column}", f"true AS has_{column}"), [column])
-        requirements[f"{column} is not in {parent.name}"] = f"has_{column}"
-    return rows.withColumn("refusal", first_unmet(requirements))
+        parents = database.extract(parent).withColumnRenamed("id", column)
+        missing = materialize(rows.select(column).distinct().join(parents.hint("merge"), column, "left_anti"))
+        missing = missing.withColumn(f"lacks_{column}", F.lit(True))
+        if is_batch_sized(missing):
+            marked = marked.join(F.broadcast(missing), column, "left")
+        else:
+            marked = lookup(marked, missing, [column])
+        requirements[f"{column} is not in {parent.name}"] = f"{column} IS NOT NULL AND lacks_{column} IS NULL"
+    return marked.withColumn("refusal", first_unmet(requirements))

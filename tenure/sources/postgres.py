@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 from uuid import UUID, uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tenure.model.tables import LEDGER, WarehouseTable
 from tenure.sources.exports import conform
@@ -40,6 +40,9 @@ class PostgresDatabase:
         rows = self.spark.read.jdbc(self.url, name, predicates=range_predicates(cuts), properties=properties)
         return conform(rows, table)
 
+    def extract(self, table: WarehouseTable, *columns: Column) -> DataFrame:
+        return self.read(table).select("id", *columns)
+
     def upsert(self, table: WarehouseTable, rows: DataFrame) -> None:
         """Load rows into a new staging table in parallel, and merge that into `table` in one transaction.
 
