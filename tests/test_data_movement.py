@@ -1,17 +1,19 @@
 """Large inputs take steps that move less data, and give the same results."""
 
+import json
 import random
 import re
 
 import pytest
 
-from tenure.model.tables import TRAIL
-from tenure.operators import sync
-from tenure.plans import transfers
+from tenure.model.tables import TOPIC_RECORDS, TRAIL
+from tenure.operators import consumer, sync
+from tenure.plans import streams, transfers
 from tenure.session import session_settings
+from tenure.sources.exports import read_table
 from tenure.sources.store import Store
 from tests import brute_force
-from tests.rows import CUSTOMER, subscription, subscription_id
+from tests.rows import CUSTOMER, event, records, subscription, subscription_id
 from tests.tables import assert_same_rows, at, rows_of, write_tables
 from tests.test_long_lived_store import event_log
 
@@ -52,3 +54,36 @@ def test_a_sync_does_not_shuffle_the_rows_that_it_adds(spark, tmp_path):
 
 def test_a_large_sync_gives_the_same_results(spark, odd):
     assert_same_rows(transfers.sync_database(spark, odd.folder), brute_force.expected_rows("sync_database", odd))
+
+
+def broadcast_rows(events):
+    """How many rows went through the driver to be broadcast, by Spark's event log."""
+    entries = list(map(json.loads, events.read_text().splitlines()))
+    nodes, counters = [entry["sparkPlanInfo"] for entry in entries if "sparkPlanInfo" in entry], set()
+    for node in nodes:
+        nodes += node["children"]
+        if node["nodeName"] == "BroadcastExchange":
+            counters |= {each["accumulatorId"] for each in node["metrics"] if each["name"] == "number of output rows"}
+    values = dict(update for entry in entries for update in entry.get("accumUpdates", []))
+    return sum(values.get(counter, 0) for counter in counters)
+
+
+def test_a_batch_broadcasts_each_of_its_keys_and_subscriptions_once(spark, tmp_path):
+    size, renewals = 50, 3
+    purchases = [event("new_subscription", number) for number in range(size)]
+    later = [
+        event("renewal", number, minute, idempotency_key=f"{number}/{minute}")
+        for minute in range(1, renewals + 1)
+        for number in range(size)
+    ]
+    log, store = records(*purchases, *later), Store(spark)
+    for name, rows in (("first", log[:size]), ("second", log[size:])):
+        batch = read_table(spark, write_tables(tmp_path / name, topic_records=rows).folder, TOPIC_RECORDS)
+        with event_log(spark, tmp_path / f"{name}-log") as events, store.commit() as commit:
+            assert consumer.consume_in_arrival_order(commit, batch).processed == len(rows)
+    assert 0 < broadcast_rows(events) <= len(later) + size
+
+
+def test_large_batches_of_a_stream_give_the_same_results(spark, odd):
+    expected = brute_force.expected_rows("stream_to_warehouse", odd)
+    assert_same_rows(streams.stream_to_warehouse(spark, odd.folder), expected)
